@@ -99,15 +99,15 @@ def load_history(tables: SalesTables) -> SalesHistory:
     return SalesHistory.of_totals(materialize(totals), tables.products)
 
 
-def load_history_from(tables: SalesTables, first_day: date) -> SalesHistory:
-    """The history from ``first_day`` on.
+def load_history_during(tables: SalesTables, period: Period) -> SalesHistory:
+    """The part of the history that lies in ``period``.
 
-    Older sales are joined only if the newer ones leave open whether the calendar had begun by then.
+    Older sales are joined only if the newer ones leave open when the calendar began.
     """
-    history = load_history(sales_since(tables, _days_before(first_day, LOOK_BACK_DAYS)))
-    if history.calendar.first > first_day:
+    history = load_history(sales_since(tables, _days_before(period.first, LOOK_BACK_DAYS)))
+    if history.calendar.first > period.first:
         history = load_history(tables)
-    return history.during(Period(first_day, date.max))
+    return history.during(period)
 
 
 def load_recent_history(tables: SalesTables, days: int = 1) -> SalesHistory:

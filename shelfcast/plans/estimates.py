@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.features import is_sale
-from shelfcast.models.forest import load_saved_forest
 from shelfcast.operators.daily import cataloged, dated_lines, net_totals
-from shelfcast.operators.forecast import forecast
-from shelfcast.operators.history import load_history, load_recent_history
+from shelfcast.operators.history import load_history
 from shelfcast.parameters import CURRENT_MODEL, HORIZON_DAYS
+from shelfcast.plans.saved_model import saved_model_forecast
 from shelfcast.sources.inputs import Source, read_sales
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -86,9 +85,8 @@ def approx_probability_cutoffs(
     model_name: str = CURRENT_MODEL,
 ) -> DataFrame:
     """Estimate per forecast day the minimums that keep half, a tenth or a hundredth of the catalog."""
-    forest = load_saved_forest(spark, data_dir, model_name)
     return (
-        forecast(load_recent_history(read_sales(spark, data_dir)), forest, horizon_days)
+        saved_model_forecast(spark, data_dir, horizon_days, model_name)
         .groupBy("day")
         .agg(F.count("*").alias("product_count"), *_quantiles("sale_probability"))
     )

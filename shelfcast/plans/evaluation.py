@@ -15,7 +15,7 @@ from shelfcast.functions.features import will_sell
 from shelfcast.functions.measures import OUTCOMES, outcome_counts, outcome_measures
 from shelfcast.models.calibration import Calibration
 from shelfcast.models.forest import load_saved_forest, saved_forest_names
-from shelfcast.operators.history import SalesHistory, load_history, load_history_from
+from shelfcast.operators.history import load_history, load_history_during
 from shelfcast.operators.metrics import (
     class_report,
     group_quality,
@@ -28,6 +28,7 @@ from shelfcast.operators.panel import feature_rows
 from shelfcast.operators.ranking import top_products
 from shelfcast.parameters import CURRENT_MODEL, HOLDOUT_YEAR
 from shelfcast.periods import Period
+from shelfcast.plans.saved_model import saved_model_scores
 from shelfcast.sources.inputs import read_sales
 from shelfcast.sources.scratch import materialize, output_folder
 
@@ -45,7 +46,7 @@ def classification_report(
 ) -> DataFrame:
     """Report a year's accuracy, and precision, recall and F1 per class with their means."""
     forest = load_saved_forest(spark, data_dir, model_name)
-    history = _history_during(spark, data_dir, Period.year(year))
+    history = load_history_during(read_sales(spark, data_dir), Period.year(year))
     if not history.panel_rows():
         raise InsufficientDataError(f"The holdout year {year} has no rows")
     return class_report(group_quality(forest.score(feature_rows(history))))
@@ -63,7 +64,7 @@ def baseline_comparison(
         "any_last_7": F.col("sold_last_7") > 0,
     }
     return (
-        _scored(spark, data_dir, Period.year(year), model_name)
+        saved_model_scores(spark, data_dir, Period.year(year), model_name)
         .groupBy(*(predicted.alias(method) for method, predicted in methods.items()))
         .agg(F.sum("sold").alias("sold_rows"), F.sum(1 - F.col("sold")).alias("unsold_rows"))
         .unpivot(["sold_rows", "unsold_rows"], list(methods), "method", "predicted")
@@ -78,7 +79,7 @@ def threshold_sweep(
     spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Show what each minimum probability, in whole percent, would keep and miss."""
-    return threshold_table(_scored(spark, data_dir, Period.year(year), model_name))
+    return threshold_table(saved_model_scores(spark, data_dir, Period.year(year), model_name))
 
 
 def calibration_table(
@@ -89,7 +90,8 @@ def calibration_table(
     model_name: str = CURRENT_MODEL,
 ) -> DataFrame:
     """Compare the model's probabilities with the sale rates really seen, bin by bin."""
-    return reliability_table(_scored(spark, data_dir, Period.year(year), model_name), bins)
+    scored = saved_model_scores(spark, data_dir, Period.year(year), model_name)
+    return reliability_table(scored, bins)
 
 
 def probability_calibration(
@@ -103,7 +105,7 @@ def probability_calibration(
 
     The mapping never reverses the order of two scores. Returns the year's rows with both values.
     """
-    scored = _scored(spark, data_dir, Period.year(year), model_name)
+    scored = saved_model_scores(spark, data_dir, Period.year(year), model_name)
     rows = materialize(scored.select("day", "product_id", "sold", "sale_probability"))
     if rows.isEmpty():
         return rows.withColumn("calibrated_probability", F.lit(None).cast("double"))
@@ -122,7 +124,7 @@ def model_comparison(
     """
     names = sorted({incumbent, *saved_forest_names(spark, data_dir)})
     forests = [load_saved_forest(spark, data_dir, name) for name in names]
-    rows = feature_rows(_history_during(spark, data_dir, Period.year(year)))
+    rows = feature_rows(load_history_during(read_sales(spark, data_dir), Period.year(year)))
     for number, forest in enumerate(forests):
         rows = forest.score(rows, name=f"probability_{number}")
     scores = {name: F.col(f"probability_{number}") for number, name in enumerate(names)}
@@ -148,7 +150,7 @@ def top_k_hit_rate(
     ``hit_rate`` is their share of the list, and ``coverage`` their share of all products sold.
     """
     forest = load_saved_forest(spark, data_dir, model_name)
-    history = _history_during(spark, data_dir, Period.year(year))
+    history = load_history_during(read_sales(spark, data_dir), Period.year(year))
     hits = (
         top_products(forest.score(feature_rows(history)), max(list_sizes))
         .withColumn("k", F.explode(F.lit(sorted(set(list_sizes)))))
@@ -169,8 +171,10 @@ def product_error_report(
     spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Find the products that the model forecasts too high or too low."""
-    quality = group_quality(_scored(spark, data_dir, Period.year(year), model_name), "product_id")
-    return quality.select("product_id", *OUTCOMES, "sale_rate", "mean_probability", "brier_score")
+    scored = saved_model_scores(spark, data_dir, Period.year(year), model_name)
+    return group_quality(scored, "product_id").select(
+        "product_id", *OUTCOMES, "sale_rate", "mean_probability", "brier_score"
+    )
 
 
 def monthly_model_quality(
@@ -180,7 +184,7 @@ def monthly_model_quality(
     model_name: str = CURRENT_MODEL,
 ) -> DataFrame:
     """Track the model month by month since its training years, to see when it needs retraining."""
-    scored = _scored(spark, data_dir, Period.from_year(first_year), model_name)
+    scored = saved_model_scores(spark, data_dir, Period.from_year(first_year), model_name)
     return group_quality(scored, month_start(F.col("day")).alias("month_start")).select(
         "month_start",
         "row_count",
@@ -190,13 +194,3 @@ def monthly_model_quality(
         "recall_score",
         "brier_score",
     )
-
-
-def _history_during(spark: SparkSession, data_dir: str, period: Period) -> SalesHistory:
-    return load_history_from(read_sales(spark, data_dir), period.first).during(period)
-
-
-def _scored(spark: SparkSession, data_dir: str, period: Period, model_name: str) -> DataFrame:
-    """The feature rows of ``period`` with the saved model's ``sale_probability``."""
-    forest = load_saved_forest(spark, data_dir, model_name)
-    return forest.score(feature_rows(_history_during(spark, data_dir, period)))

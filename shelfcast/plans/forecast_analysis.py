@@ -13,11 +13,12 @@ from shelfcast.functions.measures import outcome_counts
 from shelfcast.models.forest import load_saved_forest
 from shelfcast.operators.daily import PRODUCT_DAY
 from shelfcast.operators.forecast import forecast, roll_forward
-from shelfcast.operators.history import load_history_from, load_recent_history
+from shelfcast.operators.history import load_history_during, load_recent_history
 from shelfcast.operators.panel import first_forecast_rows, trails_on
 from shelfcast.operators.ranking import top_products
 from shelfcast.parameters import CURRENT_MODEL, HOLDOUT_YEAR, HORIZON_DAYS
 from shelfcast.periods import Period
+from shelfcast.plans.saved_model import saved_model_forecast
 from shelfcast.sources.inputs import read_sales
 from shelfcast.sources.scratch import materialize
 
@@ -56,10 +57,8 @@ def product_outlook(
     model_name: str = CURRENT_MODEL,
 ) -> DataFrame:
     """Sum up the forecast per product: how often and how soon it should sell, and its best day."""
-    forest = load_saved_forest(spark, data_dir, model_name)
-    history = load_recent_history(read_sales(spark, data_dir))
-    columns = (*PRODUCT_DAY, "step", "sale_probability", "sold", "sold_last_30")
-    rows = materialize(forecast(history, forest, horizon_days).select(*columns))
+    ahead = saved_model_forecast(spark, data_dir, horizon_days, model_name)
+    rows = materialize(ahead.select(*PRODUCT_DAY, "step", "sale_probability", "sold", "sold_last_30"))
     top_days = top_products(rows, _TOP_COUNT).select("product_id", "rank")
     earliest_best = F.when(F.isnotnull("step"), F.struct("sale_probability", -F.col("step")))
     return (
@@ -127,7 +126,7 @@ def rolling_origin_backtest(
     HORIZON_DAYS.check(horizon_days)
     forest = load_saved_forest(spark, data_dir, model_name)
     month_ends = [date(year, month, calendar.monthrange(year, month)[1]) for month in range(1, 13)]
-    history = load_history_from(read_sales(spark, data_dir), month_ends[0])
+    history = load_history_during(read_sales(spark, data_dir), Period.from_year(year))
     origins = [day for day in month_ends if day in history.calendar]
 
     # The true trail at a forecast's end holds what it starts from as well as what it should predict.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.requests import answers_by_day, parse_requests
 from shelfcast.parameters import CURRENT_MODEL, WIDEST_REQUEST
-from shelfcast.plans.forecasting import saved_model_lists
+from shelfcast.plans.saved_model import saved_model_lists
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.outputs import publish_table
 from shelfcast.sources.scratch import materialize, output_folder

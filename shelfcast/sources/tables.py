@@ -123,7 +123,8 @@ class KeyedTable(StoredTable):
         if self.has_reached(version):
             return
         with self._folder.commit(PART, version) as target:
-            marks = {"_deleted": F.lit(delete_where), "_version": F.lit(target.number)}
+            is_deleted = F.lit(delete_where).eqNullSafe(True)
+            marks = {"_deleted": is_deleted, "_version": F.lit(target.number)}
             rows.withColumns(marks).to(self._part_schema).write.parquet(target.path)
         if len(self._paths(target.number)[1]) >= self._max_parts:
             self._write_whole(self.read(), target.number)

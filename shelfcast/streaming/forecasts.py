@@ -17,7 +17,7 @@ from shelfcast.operators.panel import first_forecast_rows
 from shelfcast.operators.ranking import most_probable_first, with_position
 from shelfcast.operators.requests import answers_by_request, parse_requests
 from shelfcast.parameters import CURRENT_MODEL, WIDEST_REQUEST
-from shelfcast.plans.forecasting import saved_model_lists
+from shelfcast.plans.saved_model import saved_model_lists
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.scratch import materialize, output_folder
 from shelfcast.sources.tables import AppendTable, StoredTable

@@ -112,5 +112,6 @@ def stream_late_sales(
     )
     folder = f"{output_folder(spark, output_dir)}/late_sales"
     table = KeyedTable(spark, f"{folder}/delay_counts", counts.schema, ["day"])
-    run_stream(counts, table.upsert, folder, pace)
+    # A replayed batch is written again rather than skipped, as that is what rebuilds the state.
+    run_stream(counts, lambda changed_days, _: table.upsert(changed_days), folder, pace)
     return table.read()

@@ -1,14 +1,15 @@
-"""Comparing a job's result with its SQL definition."""
+"""Reading what a job returned or stored, and comparing it with its SQL definition."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.definitions import definition
+from shelfcast.sources.outputs import published_path
 
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
@@ -50,5 +51,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert not differences, f"{name} differs (row, actual, expected): {differences[:3]}"
 
 
+def published_text(spark: SparkSession, folder: Path) -> str:
+    """The content of the single file that was last published in ``folder``."""
+    [file] = Path(published_path(spark, str(folder))).glob("part-*")
+    return file.read_text(encoding="utf-8")
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file with its modification time, to tell whether a job wrote anything."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _types(table: pa.Table) -> str:
     return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
