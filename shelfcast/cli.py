@@ -30,7 +30,7 @@ from shelfcast.plans import (
 from shelfcast.session import build_session
 from shelfcast.sources.database import Database
 from shelfcast.sources.inputs import Source
-from shelfcast.sources.schemas import Layout
+from shelfcast.sources.layout import Layout
 from shelfcast.sources.scratch import scratch_scope
 from shelfcast.streaming import forecasts, sales
 

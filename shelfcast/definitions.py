@@ -1,11 +1,11 @@
 """What the jobs return, stated in plain SQL.
 
-The ``sql`` folders hold one DuckDB query per result, written the obvious way, with a dense panel and
-window functions. No job runs them. They are there to be read, and the tests compare the jobs with
-them.
+The ``sql`` folders hold one DuckDB query per result, written the obvious way, with a dense panel
+and window functions. No job runs them. They are there to be read, and the tests compare the jobs
+with them.
 
-A line ``-- uses: a, b`` names the other definitions that a query reads. ``NAME_after_changes`` is the
-definition NAME over the three sales tables as they stand after their change logs.
+A line ``-- uses: a, b`` names the other definitions that a query reads. ``NAME_after_changes`` is
+the definition NAME over the three sales tables as they stand after their change logs.
 """
 
 import re

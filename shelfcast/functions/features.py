@@ -36,6 +36,16 @@ def lag_features(trail: Column) -> dict[str, Column]:
     }
 
 
+def day_columns(day: Column, trail: Column) -> dict[str, Column]:
+    """A ``day``, a product's ``trail`` on it, and the features that follow from the two."""
+    return {"day": day, "trail": trail, **calendar_features(day), **lag_features(trail)}
+
+
+def next_day_columns() -> dict[str, Column]:
+    """``day_columns`` for the day after a row's ``day``, on which nothing has sold yet."""
+    return day_columns(F.date_add("day", 1), trails.later(F.col("trail"), 1))
+
+
 def is_sale(total_sold: Column) -> Column:
     """A day counts as a sale if its net quantity is above 0, so returns can cancel it."""
     return total_sold > 0

@@ -10,6 +10,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InsufficientDataError
 from shelfcast.sources.outputs import published_path
 from shelfcast.sources.versions import VersionedFolder
 
@@ -37,14 +38,18 @@ class Calibration:
             weightCol="row_count",
             predictionCol="calibrated_probability",
         )
-        return cls(regression.fit(points))
+        model = regression.fit(points)
+        if not len(model.boundaries):
+            raise InsufficientDataError("There are no rows to learn a calibration from")
+        return cls(model)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Calibration:
-        return cls(IsotonicRegressionModel.load(published_path(spark, folder)))
+    def load(cls, spark: SparkSession, output_dir: str) -> Calibration:
+        """The mapping that was last saved under an output folder."""
+        return cls(IsotonicRegressionModel.load(published_path(spark, f"{output_dir}/calibration")))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        with VersionedFolder(spark, folder).commit() as version:
+    def save(self, spark: SparkSession, output_dir: str) -> None:
+        with VersionedFolder(spark, f"{output_dir}/calibration").commit() as version:
             self._model.save(version.path)
 
     def apply(self, scored: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Fitting the class-balanced random forest with MLlib.
 
-MLlib splits a feature only between a limited number of ranges, so rows that fall into the same ranges
-are the same to it. They are merged first, into *cells* weighted by their row counts. Every row counts,
-yet the number of cells is bounded by the calendar and the settings rather than by the catalog, and
-only the one pass that counts them grows with the data. Each tree's bootstrap draws whole cells.
+MLlib splits a feature only between a limited number of ranges, so rows that fall into the same
+ranges are the same to it. They are merged first, into *cells* weighted by their row counts. Every
+row counts, yet the number of cells is bounded by the calendar and the settings rather than by the
+catalog, and only the one pass that counts them grows with the data. Each tree's bootstrap draws
+whole cells.
 """
 
 import calendar
@@ -72,7 +73,7 @@ def class_weight(sold: Column, labels: LabelCounts) -> Column:
 def fit_forest(
     history: SalesHistory, period: Period, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> FittedForest:
-    """Fit a forest that predicts ``sold`` from the nine features, on the panel rows of ``period``."""
+    """Fit a forest that predicts ``sold`` from the nine features, on the rows of ``period``."""
     if not history.panel_rows(period):
         raise InsufficientDataError("The training period has no rows")
     range_ends = {
@@ -131,7 +132,7 @@ def _estimator(
 
 
 def _product_range_ends(history: SalesHistory, ranges: int) -> list[int]:
-    """The highest ids of at most ``ranges`` equally full ranges of the catalog, but for the last."""
+    """The highest id of each of at most ``ranges`` equally full id ranges, except the last."""
     per_range = math.ceil(history.product_count / ranges)
     position = F.col("position")
     ends = with_position(history.catalog, ["product_id"], "position").where(

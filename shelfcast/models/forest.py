@@ -1,8 +1,8 @@
 """Scoring with a forest that is kept as a table of trees, whether trained here or brought in.
 
-A tree is a row with an array of ``nodes``, its root first. A row goes to ``left_child`` if its value
-of ``feature`` is at most ``threshold``, else to ``right_child``. The forest's probability is the mean
-``sale_share`` of the leaves that the row reaches.
+A tree is a row with an array of ``nodes``, its root first. A row goes to ``left_child`` if its
+value of ``feature`` is at most ``threshold``, else to ``right_child``. The forest's probability is
+the mean ``sale_share`` of the leaves that the row reaches.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class Forest(Scorer):
     def score(
         self, rows: DataFrame, name: str = "sale_probability", max_depth: int | None = None
     ) -> DataFrame:
-        """Add the probability as column ``name``, optionally with the trees cut at ``max_depth``."""
+        """Add the probability as column ``name``, optionally cutting trees at ``max_depth``."""
         summed = self._sum_over_trees(rows, name, _share_sums, lambda a, b: a + b, max_depth)
         return summed.withColumn(name, F.col(name) / self.tree_count)
 
@@ -119,7 +119,7 @@ def _saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranges_within(tree_ids: Sequence[int], sizes: Sequence[int], limit: int) -> list[list[int]]:
-    """The first and last id of runs of trees that have at most ``limit`` nodes, or just one tree."""
+    """The first and last id of runs of trees with at most ``limit`` nodes, or of single trees."""
     ranges, room = [], 0
     for tree_id, size in zip(tree_ids, sizes):
         if size > room:

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import trails
-from shelfcast.functions.features import will_sell
-from shelfcast.operators.panel import next_day_rows
+from shelfcast.functions.features import next_day_columns, will_sell
 from shelfcast.sources.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 10
@@ -35,10 +34,11 @@ class Scorer(ABC):
             "probabilities": F.concat("probabilities", F.array(probability)),
         }
         state = [fed_back.get(name, F.col(name)).alias(name) for name in rows.columns]
+        next_day = next_day_columns()
         for steps_done in range(horizon_days):
             if steps_done and steps_done % _STEPS_PER_CHECKPOINT == 0:
                 rows = materialize(rows)
-            rows = self.score(next_day_rows(rows)).select(*state)
+            rows = self.score(rows.withColumns(next_day)).select(*state)
         return rows
 
 

@@ -1,4 +1,4 @@
--- One row per leaf. A row reaches it if its Nth feature is above low_N and at most high_N, for all N.
+-- One row per leaf. A row reaches it if each Nth feature is above low_N and at most high_N.
 -- uses: tree_nodes
 WITH RECURSIVE paths AS (
     SELECT

@@ -98,7 +98,7 @@ class ModelStore:
         return StoredRun(self._spark, version.number, version.path)
 
     def try_update(self, training: Callable[[], TrainingRun]) -> bool:
-        """Run ``training`` and store its result, or log why that failed and keep the model in use."""
+        """Run ``training`` and store the result, or log the failure and keep the model in use."""
         try:
             self.save(training())
         except Exception as error:

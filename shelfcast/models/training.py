@@ -24,7 +24,7 @@ BASELINE_FEATURE = "sold_last_30"
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A fitted forest, the history behind it, and the ``score_quality`` rows of its holdout year."""
+    """A fitted forest, its history, and the ``score_quality`` rows of its holdout year."""
 
     history: SalesHistory
     fitted: FittedForest

@@ -83,8 +83,8 @@ class _LeafMasks:
     """Finds leaves without branching, after QuickScorer (Lucchese et al., SIGIR 2015).
 
     A feature's thresholds cut its values into intervals, and each interval has a bit mask of the
-    leaves that admit it. ANDing a row's masks leaves one bit per tree. A word holds up to 64 leaves,
-    all of one tree.
+    leaves that admit it. ANDing a row's masks leaves one bit per tree. A word holds up to 64
+    leaves, all of one tree.
     """
 
     @classmethod
@@ -125,7 +125,7 @@ class _LeafMasks:
         return np.column_stack([np.searchsorted(*pair) for pair in zip(self._cuts, rows.T)])
 
     def leaves(self, intervals: np.ndarray) -> np.ndarray:
-        """The leaf of each row in each word, or -1 where its leaf is in another word of the tree."""
+        """Each row's leaf in each word, or -1 where its leaf is in another word of the tree."""
         masks = self._tables[0].take(intervals[:, 0], axis=0)
         for table, interval in zip(self._tables[1:], intervals.T[1:]):
             masks &= table.take(interval, axis=0)

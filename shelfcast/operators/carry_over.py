@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions import trails
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.features import LOOK_BACK_DAYS
+from shelfcast.operators.blocks import catalog_blocks
 from shelfcast.operators.history import SalesHistory
-from shelfcast.operators.panel import expand_blocks, panel_blocks, trails_on
+from shelfcast.operators.panel import expand_blocks, trails_on
 from shelfcast.operators.ranking import with_position
 
 _WINDOWS = (7, 30)
@@ -24,7 +25,7 @@ _CARRIED_ROWS = LOOK_BACK_DAYS - 1
 
 def carry_over_rows(history: SalesHistory) -> DataFrame:
     """Feature rows with ``carry_last_N`` and the part of it that is ``leak_N``, for 7 and 30."""
-    blocks = panel_blocks(history, history.calendar).join(_carried_lags(history), "product_id")
+    blocks = catalog_blocks(history, history.calendar).join(_carried_lags(history), "product_id")
     rows = expand_blocks(blocks, history.calendar)
     own_rows = F.date_diff("day", day_literal(history.calendar.first)) + 1
     for window in _WINDOWS:

@@ -1,28 +1,23 @@
-"""Applying change logs, and working out what they do to daily totals and to features.
+"""Applying change logs, and working out what they do to daily totals.
 
 Per key the change with the highest ``change_id`` wins. A ``delete`` removes the row; any other
-operation replaces or adds it whole. So neither the order of a log's rows nor repeats of them matter.
+operation replaces or adds it whole. So neither the order of a log's rows nor repeats of them
+matter.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.features import LAG_FEATURES, LOOK_BACK_DAYS
 from shelfcast.functions.numeric import sum_or_zero
-from shelfcast.operators.daily import PRODUCT_DAY, dated_lines
-from shelfcast.operators.history import SalesHistory
-from shelfcast.operators.panel import block_ends, chosen_blocks, expand_blocks, period_block_ends
-from shelfcast.periods import Period
+from shelfcast.operators.daily import PRODUCT_DAY
 from shelfcast.sources.schemas import TABLE_KEYS, SalesTables
 from shelfcast.sources.scratch import materialize
 
 DELETE = "delete"
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
-# The columns of the feature table that depend on the sales.
-FEATURE_VALUES = ("total_sold", "sold", *LAG_FEATURES)
+_SALE_TIME = ["sale_id", "sold_at"]
 
 
 def latest_changes(log: DataFrame, *key: str) -> DataFrame:
@@ -49,9 +44,22 @@ def apply_changes(
 
 
 def apply_change_logs(tables: SalesTables, logs: SalesTables) -> SalesTables:
+    """The three tables after their logs, with all their columns."""
     return SalesTables(*map(apply_changes, tables, logs, TABLE_KEYS))
 
 
+def latest_sales(tables: SalesTables, logs: SalesTables) -> SalesTables:
+    """What a history needs of the three tables after their logs.
+
+    The merged headers are stored first. They are read more than once, and the join to the lines can
+    split a hot sale only if they come from a plain scan.
+    """
+    products, headers, lines = tables
+    needed = SalesTables(products.select("product_id"), headers.select(_SALE_TIME), lines)
+    merged = apply_change_logs(needed, logs)
+    return SalesTables(materialize(merged.products), materialize(merged.headers), merged.lines)
+
+
 def change_kind(existed: Column, exists: Column) -> Column:
     """What happened to a row that differs between two states."""
     return F.when(~existed, ADDED).when(~exists, REMOVED).otherwise(CHANGED)
@@ -71,31 +79,44 @@ def total_increments(base: SalesTables, applied: SalesTables, fresh: SalesTables
 
     old_lines = materialize(apply_changes(base.lines, applied.lines, "line_id", touched))
     new_lines = apply_changes(old_lines, fresh.lines, "line_id")
+    sales = old_lines.select("sale_id").union(fresh.lines.select("sale_id")).distinct()
+    days = materialize(_old_and_new_days(sales, base.headers, applied.headers, fresh.headers))
 
-    def of_touched_lines(headers: DataFrame) -> DataFrame:
-        sales = old_lines.select("sale_id").union(fresh.lines.select("sale_id")).distinct()
-        return headers.join(sales, "sale_id", "left_semi")
-
-    base_headers = base.headers.select("sale_id", "sold_at")
-    old_headers = materialize(
-        apply_changes(base_headers, applied.headers, "sale_id", of_touched_lines)
-    )
-    new_headers = apply_changes(old_headers, fresh.headers, "sale_id")
-
-    taken_off = dated_lines(old_lines, old_headers).withColumn("sign", F.lit(-1))
-    added = dated_lines(new_lines, new_headers).withColumn("sign", F.lit(1))
+    sign = F.col("sign")
     return (
-        taken_off.unionByName(added)
+        old_lines.withColumn("sign", F.lit(-1))
+        .unionByName(new_lines.withColumn("sign", F.lit(1)))
+        .join(days, "sale_id")
+        .withColumn("day", F.when(sign < 0, F.col("old_day")).otherwise(F.col("new_day")))
         .where(F.col("day").isNotNull())
         .groupBy(PRODUCT_DAY)
         .agg(
-            F.sum("sign").alias("line_count"),
-            sum_or_zero(F.col("sign") * F.col("quantity").cast("bigint")).alias("total_sold"),
+            F.sum(sign).alias("line_count"),
+            sum_or_zero(sign * F.col("quantity").cast("bigint")).alias("total_sold"),
         )
         .where((F.col("line_count") != 0) | (F.col("total_sold") != 0))
     )
 
 
+def _old_and_new_days(
+    sales: DataFrame, headers: DataFrame, applied: DataFrame, fresh: DataFrame
+) -> DataFrame:
+    """The days of ``sales`` before and after the fresh changes; null without a dated header."""
+
+    def of_these_sales(rows: DataFrame) -> DataFrame:
+        return rows.join(sales, "sale_id", "left_semi")
+
+    day, op = F.col("sold_at").cast("date"), F.col("op")
+    old = apply_changes(headers.select(_SALE_TIME), applied, "sale_id", of_these_sales)
+    changes = latest_changes(fresh.select("change_id", "op", *_SALE_TIME), "sale_id")
+    new_day = F.when(op.isNull(), F.col("old_day")).when(op != DELETE, day)
+    return (
+        old.select("sale_id", day.alias("old_day"))
+        .join(changes, "sale_id", "full")
+        .select("sale_id", "old_day", new_day.alias("new_day"))
+    )
+
+
 def total_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The product days whose totals differ, with the ``change`` and both totals."""
     old_total, new_total = F.col("old_total"), F.col("new_total")
@@ -106,55 +127,3 @@ def total_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(~old_total.eqNullSafe(new_total))
         .select(*PRODUCT_DAY, change.alias("change"), old_total, new_total)
     )
-
-
-def feature_differences(old: SalesHistory, new: SalesHistory, changed_days: DataFrame) -> DataFrame:
-    """The feature rows that differ between two histories, with the ``change`` and the new values.
-
-    ``changed_days`` lists at least the product days whose totals differ. Only the blocks of the
-    panel that a change can reach are built.
-    """
-    stale = materialize(_stale_blocks(old, new, changed_days))
-    stale_count = stale.count()
-
-    def values(history: SalesHistory, name: str) -> DataFrame:
-        rows = expand_blocks(chosen_blocks(history, stale, stale_count), history.calendar)
-        return rows.select(*PRODUCT_DAY, F.struct(*FEATURE_VALUES).alias(name))
-
-    before, after = F.col("before"), F.col("after")
-    change = change_kind(before.isNotNull(), after.isNotNull())
-    return (
-        values(old, "before")
-        .join(values(new, "after"), PRODUCT_DAY, "full")
-        .where(~before.eqNullSafe(after))
-        .select("day", "product_id", change.alias("change"), "after.*")
-    )
-
-
-def _stale_blocks(old: SalesHistory, new: SalesHistory, changed_days: DataFrame) -> DataFrame:
-    """The blocks reached by a changed total, a listed or withdrawn product, or a moved calendar."""
-    reach = block_ends(F.col("day"), F.date_add("day", LOOK_BACK_DAYS))
-    by_total = changed_days.select("product_id", F.explode(reach).alias("block_end"))
-
-    moved_days = [*_outside(old.calendar, new.calendar), *_outside(new.calendar, old.calendar)]
-    ends = (
-        F.when(F.isnull("was_listed"), period_block_ends(new.calendar))
-        .when(F.isnull("is_listed"), period_block_ends(old.calendar))
-        .otherwise(F.concat(*map(period_block_ends, moved_days)))
-    )
-    by_listing = (
-        old.catalog.withColumn("was_listed", F.lit(True))
-        .join(new.catalog.withColumn("is_listed", F.lit(True)), "product_id", "full")
-        .select("product_id", F.explode(ends).alias("block_end"))
-    )
-    return by_total.union(by_listing).distinct()
-
-
-def _outside(days: Period, other: Period) -> tuple[Period, Period]:
-    """The parts of ``days`` before and after ``other``."""
-    before = after = Period.empty()
-    if days.first < other.first:
-        before = days & Period(days.first, other.first - timedelta(1))
-    if days.last > other.last:
-        after = days & Period(other.last + timedelta(1), days.last)
-    return before, after

@@ -1,7 +1,8 @@
 """From sale lines to daily totals.
 
-Both sides of every join here are plain scans. That is the shape in which adaptive execution can
-split a hot sale or product over many tasks, so do not aggregate or repartition a side first.
+Adaptive execution splits a hot sale or product over many tasks, but only in a join that shuffles
+both sides itself. So pass headers and products as plain scans, not already partitioned by their
+key.
 """
 
 from datetime import date
@@ -70,13 +71,14 @@ def resolved_lines(tables: SalesTables) -> DataFrame:
 def sales_since(tables: SalesTables, first_day: date) -> SalesTables:
     """Tables whose join holds exactly the lines sold on ``first_day`` or later."""
     headers = tables.headers.where(F.col("sold_at") >= day_literal(first_day).cast("timestamp_ntz"))
-    return tables._replace(headers=headers, lines=within_id_range(tables.lines, of=headers))
+    return tables._replace(headers=headers, lines=within_range(tables.lines, of=headers))
 
 
-def within_id_range(rows: DataFrame, of: DataFrame, key: str = "sale_id") -> DataFrame:
+def within_range(rows: DataFrame, of: DataFrame, key: str = "sale_id") -> DataFrame:
     """Drop the rows that cannot join ``of`` because their ``key`` lies outside its range.
 
-    This never changes the join. Where ids rise with time it lets the scan skip most of the files.
+    This never changes the join. Where rows are stored in key order, as ids that rise with time
+    are, it lets the scan skip most of them.
     """
     lowest, highest = of.agg(F.min(key), F.max(key)).first()
     return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))

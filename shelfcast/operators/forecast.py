@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import trails
-from shelfcast.functions.features import will_sell
+from shelfcast.functions.dates import day_literal
+from shelfcast.functions.features import day_columns, will_sell
 from shelfcast.models.scorers import Scorer
 from shelfcast.operators.history import SalesHistory
-from shelfcast.operators.panel import trails_on, with_features
+from shelfcast.operators.panel import trails_on
 from shelfcast.operators.ranking import top_products
 from shelfcast.parameters import HORIZON_DAYS, ForecastRequest
 from shelfcast.periods import Period
@@ -35,8 +36,8 @@ def roll_forward(starts: DataFrame, scorer: Scorer, horizon_days: int) -> DataFr
     """Forecast from rows with a ``product_id``, a ``day`` and that day's ``trail``.
 
     Each start gives one row per ``step``, with its ``origin_day``, the forecast ``day``, the
-    features used, ``sale_probability``, the decision ``sold`` and the new ``trail``. So any forecast
-    row can be the start of a further forecast. Other columns of ``starts`` are repeated.
+    features used, ``sale_probability``, the decision ``sold`` and the new ``trail``. So any
+    forecast row can be the start of a further forecast. Other columns of ``starts`` are repeated.
     """
     HORIZON_DAYS.check(horizon_days)
     origins = starts.withColumns({"origin_day": F.col("day"), "origin_trail": F.col("trail")})
@@ -45,27 +46,22 @@ def roll_forward(starts: DataFrame, scorer: Scorer, horizon_days: int) -> DataFr
         "origin_trail",
         lambda trail, probability: trails.mark(trails.later(trail, 1), will_sell(probability)),
     )
-    step = F.col("position") + 1
-    # A plain posexplode makes Spark test the array for emptiness first, by scoring it a second time.
+    # With a plain posexplode, Spark would first test the array for emptiness by scoring it again.
     days = F.posexplode_outer("probabilities").alias("position", "sale_probability")
-    rows = (
+    step = F.col("position") + 1
+    trail = trails.earlier(F.col("trail"), horizon_days - step)
+    columns = day_columns(F.date_add("origin_day", step), trail)
+    return (
         scorer.look_ahead(origins, horizon_days)
         .withColumn("trail", final_trail)
         .select("*", days)
-        .withColumns(
-            {
-                "step": step,
-                "day": F.date_add("origin_day", step),
-                "sold": will_sell(F.col("sale_probability")).cast("int"),
-                "trail": trails.earlier(F.col("trail"), horizon_days - step),
-            }
-        )
+        .withColumns({"step": step, "sold": trails.sold(trail), **columns})
+        .drop("position", "probabilities", "origin_trail")
     )
-    return with_features(rows.drop("position", "probabilities", "origin_trail"))
 
 
 def daily_lists(history: SalesHistory, scorer: Scorer, request: ForecastRequest) -> DataFrame:
-    """One row per forecast ``day`` with its best ``products``, most probable first and unrounded.
+    """Each forecast ``day`` and ``step`` with its ``products``, most probable first, unrounded.
 
     Products are filtered and ranked only after all days are forecast, because those left off a list
     still feed their own later days. A day on which none qualifies stays, with an empty list. The
@@ -82,4 +78,5 @@ def daily_lists(history: SalesHistory, scorer: Scorer, request: ForecastRequest)
         .unionByName(days, allowMissingColumns=True)
         .groupBy("day")
         .agg(F.sort_array(F.collect_list("entry"))["product"].alias("products"))
+        .withColumn("step", F.date_diff("day", day_literal(history.last_day)))
     )

@@ -104,7 +104,7 @@ def load_history_during(tables: SalesTables, period: Period) -> SalesHistory:
 
     Older sales are joined only if the newer ones leave open when the calendar began.
     """
-    history = load_history(sales_since(tables, _days_before(period.first, LOOK_BACK_DAYS)))
+    history = load_history(sales_since(tables, period.with_earlier(LOOK_BACK_DAYS).first))
     if history.calendar.first > period.first:
         history = load_history(tables)
     return history.during(period)
@@ -117,12 +117,8 @@ def load_recent_history(tables: SalesTables, days: int = 1) -> SalesHistory:
     """
     needed_days = days + LOOK_BACK_DAYS
     newest = tables.headers.agg(F.max("sold_at").cast("date")).first()[0] or date.min
-    since = _days_before(newest, needed_days + _RECENT_MARGIN_DAYS)
-    history = load_history(sales_since(tables, since))
+    recent = Period(date.min, newest).tail(needed_days + _RECENT_MARGIN_DAYS)
+    history = load_history(sales_since(tables, recent.first))
     if history.calendar.days < needed_days:
         history = load_history(tables)
     return history.during(history.calendar.tail(days))
-
-
-def _days_before(day: date, days: int) -> date:
-    return date.fromordinal(max(day.toordinal() - days, 1))

@@ -1,7 +1,7 @@
 """Judging scores against the true ``sold`` label.
 
-Everything here first counts rows per bin or per distinct score within each task, so the scored panel
-itself is never shuffled and a score that a third of the rows share is one row like any other.
+Everything here first counts rows per bin or per distinct score within each task, so the scored
+panel itself is never shuffled and a score that a third of the rows share is one row like any other.
 """
 
 from collections.abc import Mapping
@@ -28,7 +28,7 @@ def predictions(scored: DataFrame) -> DataFrame:
 
 
 def group_quality(scored: DataFrame, *groups: Column | str) -> DataFrame:
-    """Per group, the outcome counts and their measures, ``mean_probability`` and ``brier_score``."""
+    """Per group: outcome counts, their measures, ``mean_probability`` and ``brier_score``."""
     sold, probability = F.col("sold"), F.col("sale_probability")
     return (
         scored.groupBy(*groups)
@@ -145,7 +145,7 @@ def threshold_table(scored: DataFrame) -> DataFrame:
 
 
 def reliability_table(scored: DataFrame, bins: int) -> DataFrame:
-    """The mean probability and the real sale rate in each of ``bins`` equal ranges of probability."""
+    """The mean probability and the real sale rate in ``bins`` equal ranges of probability."""
     bin_number = F.least(F.floor(F.col("sale_probability") * bins), F.lit(bins - 1))
     return _histogram(scored, "bin", bin_number, bins).select(
         "bin",

@@ -1,28 +1,25 @@
 """The dense panel of every product on every day, and the model's features on it.
 
-The panel is many times larger than the sales, so it is never shuffled, sorted or joined. What is
-shuffled is *blocks*: one row per product and 32 days, holding the sale trail of the block's last day.
-That trail covers the block and the 30 days before it, so a block turns into its panel rows, features
-included, without looking at any other row. No group exceeds 63 rows, however hot a product is.
+The panel is many times larger than the sales. Its rows are therefore made last, from ``blocks``,
+and need no shuffle, join or window of their own.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import trails
-from shelfcast.functions.dates import day_literal, day_number
+from shelfcast.functions.dates import day_literal
 from shelfcast.functions.features import (
     CALENDAR_FEATURES,
     LAG_FEATURES,
     LOOK_BACK_DAYS,
     calendar_features,
-    is_sale,
-    lag_features,
+    next_day_columns,
 )
+from shelfcast.operators.blocks import block_days, blocks_ending_on, catalog_blocks, day_values
 from shelfcast.operators.history import SalesHistory
 from shelfcast.periods import ALL_TIME, Period
 
@@ -30,15 +27,6 @@ PANEL_COLUMNS = ("day", "product_id", "total_sold", "sold")
 FEATURE_TABLE_COLUMNS = (*PANEL_COLUMNS, *CALENDAR_FEATURES, *LAG_FEATURES)
 RECENT_DAYS = LOOK_BACK_DAYS + 1
 
-# ``block_end`` is the block's last day, in days since 1970-01-01.
-BLOCK_KEY = ["product_id", "block_end"]
-_BLOCK_DAYS = 32
-_TRAIL_DAYS = _BLOCK_DAYS + LOOK_BACK_DAYS
-
-_FEWEST_BLOCKS_PER_TASK = 500
-_MOST_BLOCKS_PER_TASK = 250_000
-_MOST_TASKS = 100_000
-
 
 def panel_rows(history: SalesHistory, period: Period = ALL_TIME) -> DataFrame:
     """One row per cataloged product and calendar day in ``period``, with its total and label."""
@@ -48,7 +36,18 @@ def panel_rows(history: SalesHistory, period: Period = ALL_TIME) -> DataFrame:
 def feature_rows(history: SalesHistory, period: Period = ALL_TIME) -> DataFrame:
     """The panel rows of ``period`` with their features and their ``trail``."""
     days = history.calendar & period
-    return expand_blocks(panel_blocks(history, days), days)
+    return expand_blocks(catalog_blocks(history, days), days)
+
+
+def expand_blocks(blocks: DataFrame, days: Period) -> DataFrame:
+    """Turn blocks into their feature rows within ``days``. Other columns are repeated."""
+    trail, age = F.col("trail"), F.col("age")
+    columns = {
+        **day_values(F.col("totals"), trail, age),
+        **calendar_features(F.col("day")),
+        "trail": trails.earlier(trail, age),
+    }
+    return block_days(blocks, days).withColumns(columns).drop("block_end", "totals", "age")
 
 
 def recent_rows(history: SalesHistory) -> DataFrame:
@@ -58,131 +57,13 @@ def recent_rows(history: SalesHistory) -> DataFrame:
     return panel_rows(history, days).select("day", "product_id", days_back, "total_sold", "sold")
 
 
-def first_forecast_rows(history: SalesHistory) -> DataFrame:
-    """Every cataloged product's features for the ``day`` after the calendar, if there is one."""
-    last_days = [history.calendar.last] if history.calendar.days else []
-    return next_day_rows(trails_on(history, last_days)).drop("trail")
-
-
 def trails_on(history: SalesHistory, days: Sequence[date]) -> DataFrame:
-    """Every cataloged product's ``trail`` on each ``day`` of a short list, 62 days deep."""
-    ends = F.lit([day_number(day) for day in days]).cast("array<int>")
-    tasks = _task_count(history.totals.sparkSession, history.product_count * len(days))
-    earliest = F.date_sub(day_literal(min(days, default=date.max)), _TRAIL_DAYS)
-    sales = history.totals.where(F.col("day") > earliest).withColumn("block_end", F.explode(ends))
-    in_trail = (F.col("block_end") - F.unix_date("day")).between(0, _TRAIL_DAYS - 1)
-    blocks = _pack(sales.where(in_trail), _catalog_blocks(history, ends, tasks), tasks)
-    return blocks.select("product_id", F.date_from_unix_date("block_end").alias("day"), "trail")
-
-
-def next_day_rows(rows: DataFrame) -> DataFrame:
-    """Move rows with a ``day`` and a ``trail`` on by one day, and give them that day's features."""
-    moved = {"day": F.date_add("day", 1), "trail": trails.later(F.col("trail"), 1)}
-    return with_features(rows.withColumns(moved))
-
+    """Every cataloged product's ``trail``, 62 days deep, on each ``day`` of a short list."""
+    day = F.date_from_unix_date("block_end").alias("day")
+    return blocks_ending_on(history, days).select("product_id", day, "trail")
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Add the calendar and lag features to rows with a ``day`` and a ``trail``."""
-    return rows.withColumns(calendar_features(F.col("day")) | lag_features(F.col("trail")))
 
-
-def block_ends(first_day: Column, last_day: Column) -> Column:
-    """The ends of the blocks that overlap a non-empty span of days."""
-    first_end, last_end = (
-        F.unix_date(day).bitwiseOR(_BLOCK_DAYS - 1) for day in (first_day, last_day)
-    )
-    return F.sequence(first_end, last_end, F.lit(_BLOCK_DAYS))
-
-
-def period_block_ends(days: Period) -> Column:
-    """The ends of the blocks that overlap ``days``."""
-    if not days.days:
-        return F.array().cast("array<int>")
-    return block_ends(day_literal(days.first), day_literal(days.last))
-
-
-def panel_blocks(history: SalesHistory, days: Period) -> DataFrame:
-    """Every cataloged product's blocks over ``days``."""
-    block_count = history.product_count * math.ceil(days.days / _BLOCK_DAYS)
-    tasks = _task_count(history.totals.sparkSession, block_count)
-    wanted = _catalog_blocks(history, period_block_ends(days), tasks)
-    return _pack(_sales_by_block(history, days), wanted, tasks)
-
-
-def chosen_blocks(history: SalesHistory, keys: DataFrame, key_count: int) -> DataFrame:
-    """The blocks that ``keys`` names by ``BLOCK_KEY``, as far as their products are cataloged."""
-    sales = _sales_by_block(history, history.calendar).join(keys, BLOCK_KEY, "left_semi")
-    wanted = keys.join(history.catalog, "product_id", "left_semi")
-    return _pack(sales, wanted, _task_count(keys.sparkSession, key_count))
-
-
-def expand_blocks(blocks: DataFrame, days: Period) -> DataFrame:
-    """Turn blocks into their feature rows within ``days``. Other columns are repeated."""
-    age = F.col("age")
-    block_end = F.col("block_end")
-    oldest = F.least(block_end - day_number(days.first), F.lit(_BLOCK_DAYS - 1))
-    newest = F.greatest(block_end - day_number(days.last), F.lit(0))
-    trail = trails.earlier(F.col("trail"), age)
-    rows = (
-        blocks.where(oldest >= newest)
-        .withColumn("age", F.explode(F.sequence(oldest, newest)))
-        .withColumns(
-            {
-                "day": F.date_from_unix_date(block_end - age),
-                "total_sold": F.coalesce(F.try_element_at("totals", age), F.lit(0)),
-                "sold": trails.sold(trail),
-                "trail": trail,
-            }
-        )
-    )
-    return with_features(rows.drop("block_end", "totals", "age"))
-
-
-def _catalog_blocks(history: SalesHistory, ends: Column, tasks: int) -> DataFrame:
-    """The keys of every cataloged product's blocks. A small catalog file makes many of them."""
-    catalog = history.catalog.repartition(tasks, "product_id")
-    return catalog.withColumn("block_end", F.explode(ends))
-
-
-def _sales_by_block(history: SalesHistory, days: Period) -> DataFrame:
-    """Each total that matters to ``days``, once for each block whose features it reaches."""
-    day = F.col("day")
-    earliest = F.date_sub(day_literal(days.first), LOOK_BACK_DAYS)
-    reached = block_ends(day, F.date_add(day, LOOK_BACK_DAYS))
-    sales = history.totals.where(day.between(earliest, day_literal(days.last)))
-    return sales.withColumn("block_end", F.explode(reached))
-
-
-def _pack(sales: DataFrame, wanted: DataFrame, tasks: int) -> DataFrame:
-    """Fold sales into the ``wanted`` blocks, which stay even if they have none.
-
-    ``totals`` maps a day's age in the block to its total. Spark prunes it from the plan when a job
-    needs only labels and features.
-    """
-    age, total = F.col("age"), F.col("total_sold")
-    aged = sales.select(*BLOCK_KEY, (F.col("block_end") - F.unix_date("day")).alias("age"), total)
-    own_totals = F.collect_list(F.when(age < _BLOCK_DAYS, F.struct(age, total)))
-    return (
-        aged.unionByName(wanted, allowMissingColumns=True)
-        .repartition(tasks, *BLOCK_KEY)
-        .groupBy(BLOCK_KEY)
-        .agg(
-            F.bit_or(F.when(is_sale(total), trails.sale_bit(age)).otherwise(0)).alias("trail"),
-            F.map_from_entries(own_totals).alias("totals"),
-            F.bool_or(age.isNull()).alias("is_wanted"),
-        )
-        .where("is_wanted")
-        .drop("is_wanted")
-    )
-
-
-def _task_count(spark: SparkSession, block_count: int) -> int:
-    """How many tasks to spread blocks over.
-
-    Left to itself, adaptive execution would size the tasks by the blocks' bytes, just before those
-    grow 32-fold and are scored.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    to_use_cores = min(math.ceil(block_count / _FEWEST_BLOCKS_PER_TASK), cores)
-    to_fit = min(math.ceil(block_count / _MOST_BLOCKS_PER_TASK), _MOST_TASKS)
-    return max(to_use_cores, to_fit, 1)
+def first_forecast_rows(history: SalesHistory) -> DataFrame:
+    """Every cataloged product's features for the ``day`` after the calendar, if there is one."""
+    last_days = [history.calendar.last] if history.calendar.days else []
+    return trails_on(history, last_days).withColumns(next_day_columns()).drop("trail")

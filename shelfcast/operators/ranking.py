@@ -39,7 +39,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 def with_running_total(
     rows: DataFrame, order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
-    """Add up a whole, non-null ``value`` over all rows up to each row, in an ``order`` without ties.
+    """Add up a whole, non-null ``value`` over the rows up to each, in an ``order`` without ties.
 
     The order is cut into ranges. Each range is added up on its own and starts from the sum of the
     ranges before it, so only one number per range is collected.

@@ -1,7 +1,8 @@
 """Checking and answering many forecast requests at once.
 
-A shorter forecast is the start of a longer one, and a shorter list the start of a longer one. So one
-forecast for the widest request serves them all, and each answer is cut out of its daily lists.
+A shorter forecast is the start of a longer one, and a shorter list the start of a longer one. So
+one forecast for the widest request serves them all, and each answer is cut out of its daily lists.
+Those go to every task, which is safe because they hold at most 30 days of 50 products.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,42 +27,39 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def answers_by_day(parsed: DataFrame, widest_lists: DataFrame) -> DataFrame:
     """One row per valid request and forecast day, with its published products."""
-    products = _cut_to_request(F.col("list"), "products")
+    lists = widest_lists.select(
+        "step",
+        "day",
+        F.col("products.sale_probability").alias("probabilities"),
+        published_products(F.col("products")).alias("products"),
+    )
+    products = F.slice("products", 1, F.col("product_count"))
     return (
-        _with_lists(parsed.where("is_valid"), widest_lists)
-        .withColumn("list", F.explode(F.slice("lists", 1, F.col("horizon_days"))))
-        .select("request_id", "list.day", products.alias("products"))
-        .select("request_id", "day", F.size("products").alias("product_count"), "products")
+        parsed.where("is_valid")
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "horizon_days")))
+        .join(F.broadcast(lists), "step")
+        .withColumn("product_count", _list_length(F.col("probabilities")))
+        .select("request_id", "day", "product_count", products.alias("products"))
     )
 
 
 def answers_by_request(parsed: DataFrame, widest_lists: DataFrame) -> DataFrame:
     """One row per request: rejected, or with one list of product ids for each forecast day."""
-    is_valid = F.col("is_valid")
+    lists = widest_lists.select("step", "products.sale_probability", "products.product_id")
+    all_lists = lists.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
     product_ids = F.transform(
-        F.slice("lists", 1, F.col("horizon_days")), lambda day: _cut_to_request(day, "product_ids")
+        "lists", lambda day: F.slice(day["product_id"], 1, _list_length(day["sale_probability"]))
     )
-    return _with_lists(parsed, widest_lists).select(
+    own_lists = F.when(F.col("is_valid"), F.slice(all_lists, 1, F.col("horizon_days")))
+    return parsed.withColumn("lists", own_lists).select(
         "request_id",
-        F.when(is_valid, "ok").otherwise("rejected").alias("status"),
-        F.when(is_valid, F.col("horizon_days")).alias("day_count"),
-        F.when(is_valid, product_ids).alias("product_ids"),
-    )
-
-
-def _with_lists(parsed: DataFrame, widest_lists: DataFrame) -> DataFrame:
-    """Give every request all ``lists`` in date order, as one constant of at most 1,500 products."""
-    day = F.struct(
-        "day",
-        F.col("products.sale_probability").alias("probabilities"),
-        F.col("products.product_id").alias("product_ids"),
-        published_products(F.col("products")).alias("products"),
+        F.when(F.col("is_valid"), "ok").otherwise("rejected").alias("status"),
+        F.array_size("lists").alias("day_count"),
+        product_ids.alias("product_ids"),
     )
-    return parsed.withColumn("lists", widest_lists.agg(F.sort_array(F.collect_list(day))).scalar())
 
 
-def _cut_to_request(day: Column, field: str) -> Column:
-    """The start of one of a day's lists that the request's top count and minimum allow."""
-    best = F.slice(day["probabilities"], 1, F.col("top_products"))
-    qualifying = F.filter(best, lambda probability: probability >= F.col("min_probability"))
-    return F.slice(day[field], 1, F.size(qualifying))
+def _list_length(probabilities: Column) -> Column:
+    """How much of a day's list the request's top count and minimum probability allow."""
+    best = F.slice(probabilities, 1, F.col("top_products"))
+    return F.size(F.filter(best, lambda probability: probability >= F.col("min_probability")))

@@ -47,6 +47,19 @@ class Period:
         """The last ``days`` days, or all of them if there are fewer."""
         return self if self.days <= days else Period(self.last - timedelta(days - 1), self.last)
 
+    def with_earlier(self, days: int) -> Period:
+        """The period and the ``days`` days before it, as far back as dates go."""
+        return Period(date.fromordinal(max(self.first.toordinal() - days, 1)), self.last)
+
+    def outside(self, other: Period) -> tuple[Period, Period]:
+        """The parts of the period that lie before and after ``other``."""
+        before = after = Period.empty()
+        if self.first < other.first:
+            before = self & Period(date.min, other.first - timedelta(1))
+        if self.last > other.last:
+            after = self & Period(other.last + timedelta(1), date.max)
+        return before, after
+
     def covers(self, day: Column) -> Column:
         """Whether ``day`` lies in the period, as a predicate that scans can push down."""
         return day.between(day_literal(self.first), day_literal(self.last))

@@ -1,6 +1,7 @@
 """The batch jobs.
 
-Each job is a function of a Spark session and a data folder that returns a DataFrame. Where the second
-parameter is called ``source``, a ``Database`` can take the folder's place. Jobs that store something
-do so under ``output_dir``, or in a new folder under ``spark.checkpoint.dir`` if none is given.
+Each job is a function of a Spark session and a data folder that returns a DataFrame. Where the
+second parameter is called ``source``, a ``Database`` can take the folder's place. Jobs that store
+something do so under ``output_dir``, or in a new folder under ``spark.checkpoint.dir`` if none is
+given.
 """

@@ -7,7 +7,7 @@ from shelfcast.operators.forecast import forecast
 from shelfcast.operators.history import load_recent_history
 from shelfcast.parameters import HORIZON_DAYS
 from shelfcast.sources.inputs import read_sales_with_layout
-from shelfcast.sources.schemas import Layout
+from shelfcast.sources.layout import Layout
 
 # A wholesaler whose tables follow the TPC-H naming.
 WHOLESALE_LAYOUT = Layout(

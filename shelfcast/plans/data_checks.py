@@ -84,7 +84,7 @@ def excluded_lines(spark: SparkSession, source: Source, output_dir: str | None =
 
 
 def cancelled_sale_days(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the product days that are labelled as no sale because returns cancelled what was sold."""
+    """Find the product days labelled as no sale because returns cancelled what was sold."""
     tables = read_sales(spark, source)
     quantity = F.col("quantity")
     days = (
@@ -101,7 +101,7 @@ def cancelled_sale_days(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def late_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how sales recorded on a later day change the totals and labels known at the day's end."""
+    """Show how late-recorded sales change the totals and labels known at the day's end."""
     tables = read_sales(spark, data_dir)
     delay = recording_delay(F.col("day"), F.col("recorded_at"))
     is_late = delay > 0

@@ -84,7 +84,7 @@ def approx_probability_cutoffs(
     horizon_days: int = HORIZON_DAYS.highest,
     model_name: str = CURRENT_MODEL,
 ) -> DataFrame:
-    """Estimate per forecast day the minimums that keep half, a tenth or a hundredth of the catalog."""
+    """Estimate per forecast day the minimums that keep half, a tenth or 1% of the catalog."""
     return (
         saved_model_forecast(spark, data_dir, horizon_days, model_name)
         .groupBy("day")
@@ -93,6 +93,6 @@ def approx_probability_cutoffs(
 
 
 def _quantiles(column: str) -> list[Column]:
-    """Aggregates for ``QUANTILES`` that share one sketch and give values that occur in the column."""
+    """Aggregates for ``QUANTILES`` that share one sketch and give values from the column."""
     values = F.percentile_approx(column, list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return [values[position].alias(name) for position, name in enumerate(QUANTILES)]

@@ -110,7 +110,7 @@ def probability_calibration(
     if rows.isEmpty():
         return rows.withColumn("calibrated_probability", F.lit(None).cast("double"))
     calibration = Calibration.fit(rows)
-    calibration.save(spark, f"{output_folder(spark, output_dir)}/calibration")
+    calibration.save(spark, output_folder(spark, output_dir))
     return calibration.apply(rows)
 
 

@@ -11,15 +11,16 @@ from shelfcast.functions.dates import day_literal
 from shelfcast.functions.features import FEATURES, will_sell
 from shelfcast.functions.measures import outcome_counts
 from shelfcast.models.forest import load_saved_forest
+from shelfcast.operators.changes import latest_sales
 from shelfcast.operators.daily import PRODUCT_DAY
 from shelfcast.operators.forecast import forecast, roll_forward
 from shelfcast.operators.history import load_history_during, load_recent_history
-from shelfcast.operators.panel import first_forecast_rows, trails_on
+from shelfcast.operators.panel import first_forecast_rows, panel_rows, trails_on
 from shelfcast.operators.ranking import top_products
 from shelfcast.parameters import CURRENT_MODEL, HOLDOUT_YEAR, HORIZON_DAYS
 from shelfcast.periods import Period
 from shelfcast.plans.saved_model import saved_model_forecast
-from shelfcast.sources.inputs import read_sales
+from shelfcast.sources.inputs import read_change_logs, read_sales
 from shelfcast.sources.scratch import materialize
 
 _TOP_COUNT = 5
@@ -58,7 +59,8 @@ def product_outlook(
 ) -> DataFrame:
     """Sum up the forecast per product: how often and how soon it should sell, and its best day."""
     ahead = saved_model_forecast(spark, data_dir, horizon_days, model_name)
-    rows = materialize(ahead.select(*PRODUCT_DAY, "step", "sale_probability", "sold", "sold_last_30"))
+    columns = (*PRODUCT_DAY, "step", "sale_probability", "sold", "sold_last_30")
+    rows = materialize(ahead.select(*columns))
     top_days = top_products(rows, _TOP_COUNT).select("product_id", "rank")
     earliest_best = F.when(F.isnotnull("step"), F.struct("sale_probability", -F.col("step")))
     return (
@@ -112,6 +114,29 @@ def forecast_stability(
     )
 
 
+def forecast_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    horizon_days: int = HORIZON_DAYS.highest,
+    model_name: str = CURRENT_MODEL,
+) -> DataFrame:
+    """Compare the forecast made from the tables with the sales that their logs brought since.
+
+    Unlike a backtest, the forecast here lacks the late sales and corrections that came afterwards,
+    as a live one does. Days that have not come yet and products since withdrawn are left out.
+    """
+    HORIZON_DAYS.check(horizon_days)
+    forest = load_saved_forest(spark, data_dir, model_name)
+    tables = read_sales(spark, data_dir)
+    then = load_recent_history(tables)
+    now = load_history_during(
+        latest_sales(tables, read_change_logs(spark, data_dir)),
+        Period.after(then.last_day, horizon_days),
+    )
+    ahead = forecast(then, forest, horizon_days).drop("sold")
+    return _outcomes_by_step(ahead.join(panel_rows(now), PRODUCT_DAY))
+
+
 def rolling_origin_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -119,7 +144,7 @@ def rolling_origin_backtest(
     horizon_days: int = HORIZON_DAYS.default,
     model_name: str = CURRENT_MODEL,
 ) -> DataFrame:
-    """Replay the forecast from each month end of a year, to see its quality fall with each day ahead.
+    """Replay the forecast from a year's month ends, to see its quality fall day by day.
 
     Unlike the holdout measures, later days here depend on the model's own earlier decisions.
     """
@@ -129,7 +154,7 @@ def rolling_origin_backtest(
     history = load_history_during(read_sales(spark, data_dir), Period.from_year(year))
     origins = [day for day in month_ends if day in history.calendar]
 
-    # The true trail at a forecast's end holds what it starts from as well as what it should predict.
+    # The true trail at a forecast's end holds both what it starts from and what it should predict.
     starts = trails_on(history, [origin + timedelta(horizon_days) for origin in origins]).select(
         "product_id",
         F.date_sub("day", horizon_days).alias("day"),
@@ -137,12 +162,14 @@ def rolling_origin_backtest(
         F.col("trail").alias("true_trail"),
     )
     truly_sold = trails.sold(trails.earlier(F.col("true_trail"), horizon_days - F.col("step")))
+    rows = roll_forward(starts, forest, horizon_days).where(history.calendar.covers(F.col("day")))
+    return _outcomes_by_step(rows.withColumn("sold", truly_sold))
+
+
+def _outcomes_by_step(judged: DataFrame) -> DataFrame:
+    """Outcome counts and top-list hits per origin and step, of forecasts with the true ``sold``."""
     key = ["origin_day", "step", "day"]
-    rows = materialize(
-        roll_forward(starts, forest, horizon_days)
-        .where(history.calendar.covers(F.col("day")))
-        .select(*key, "product_id", "sale_probability", truly_sold.alias("sold"))
-    )
+    rows = materialize(judged.select(*key, "product_id", "sale_probability", "sold"))
     predicted = will_sell(F.col("sale_probability"))
     outcomes = rows.groupBy(key).agg(*outcome_counts(F.col("sold"), predicted))
     top = top_products(rows, _TOP_COUNT, per=key)

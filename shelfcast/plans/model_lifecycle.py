@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.fitting import DEFAULT_SETTINGS, ForestSettings
 from shelfcast.models.store import ModelStore
 from shelfcast.models.training import train
-from shelfcast.operators.changes import apply_change_logs
+from shelfcast.operators.changes import latest_sales
 from shelfcast.operators.forecast import daily_lists
 from shelfcast.operators.history import load_history
 from shelfcast.operators.reports import response_document
@@ -41,7 +41,7 @@ def retrain_model(
     """
     tables = read_sales(spark, source)
     if not isinstance(source, Database):
-        tables = apply_change_logs(tables, read_change_logs(spark, source))
+        tables = latest_sales(tables, read_change_logs(spark, source))
     run = train(load_history(tables), holdout_year, settings)
     stored = ModelStore.under(spark, output_folder(spark, output_dir)).save(run)
     return stored.record().select(

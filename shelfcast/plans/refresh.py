@@ -7,7 +7,7 @@ journal under ``output_dir``, so it can be run again on the same or on newer log
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.forest import load_saved_forest
-from shelfcast.operators.changes import apply_change_logs
+from shelfcast.operators.changes import apply_change_logs, latest_sales
 from shelfcast.operators.daily import resolved_lines
 from shelfcast.operators.forecast import daily_lists
 from shelfcast.operators.history import load_recent_history
@@ -31,7 +31,7 @@ def merge_source_changes(
     Returns the merged lines, each with its sale time and whether its header and product exist.
     """
     folder = output_folder(spark, output_dir)
-    merged = _tables_with_changes(spark, data_dir, folder)
+    merged = apply_change_logs(read_sales(spark, data_dir), _all_changes(spark, data_dir, folder))
     stored = (publish_table(rows, f"{folder}/{name}") for rows, name in zip(merged, TABLE_NAMES))
     return resolved_lines(SalesTables(*stored))
 
@@ -39,7 +39,7 @@ def merge_source_changes(
 def daily_sales_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring stored daily totals up to date with new, late and corrected sales, and list what changed."""
+    """Update stored daily totals with new, late and corrected sales, and list what changed."""
     totals = MaintainedTotals(read_sales(spark, data_dir), output_folder(spark, output_dir))
     before = totals.table.version
     totals.apply(combine_logs(read_change_logs(spark, data_dir)))
@@ -74,13 +74,15 @@ def nightly_forecast_refresh(
     request = ForecastRequest(horizon_days, top_products)
     forest = load_saved_forest(spark, data_dir, model_name)
     folder = output_folder(spark, output_dir)
-    history = load_recent_history(_tables_with_changes(spark, data_dir, folder), RECENT_DAYS)
+    tables = latest_sales(read_sales(spark, data_dir), _all_changes(spark, data_dir, folder))
+    history = load_recent_history(tables, RECENT_DAYS)
     top_list = ranked_rows(daily_lists(history, forest, request))
     publish_table(recent_rows(history), f"{folder}/recent_history")
     return publish_table(top_list, f"{folder}/published_forecast")
 
 
-def _tables_with_changes(spark: SparkSession, data_dir: str, folder: str) -> SalesTables:
+def _all_changes(spark: SparkSession, data_dir: str, folder: str) -> SalesTables:
+    """Add the data folder's logs to the journal under ``folder``, and return all that it holds."""
     journal = ChangeJournal(spark, f"{folder}/change_journal")
     journal.record(combine_logs(read_change_logs(spark, data_dir)))
-    return apply_change_logs(read_sales(spark, data_dir), journal.changes())
+    return journal.changes()

@@ -12,7 +12,7 @@ from shelfcast.sources.scratch import materialize, output_folder
 
 
 def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse raw requests, fill in defaults, and name the parameters that are malformed or out of range."""
+    """Parse raw requests, fill in defaults, and name malformed or out-of-range parameters."""
     return parse_requests(read_table(spark, data_dir, "forecast_requests"))
 
 

@@ -1,4 +1,4 @@
-"""The first steps that the jobs on a saved model share: load it, load what history it needs, apply it."""
+"""What the jobs on a saved model share: load it and the history that it needs, and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -10,5 +10,6 @@ SELECT
     (sum(sold) FILTER (place <= 5))::INT AS top_5_hits
 FROM forecasts_by_origin JOIN daily_panel USING (day, product_id)
 WHERE step <= 10
-    AND origin_day IN (SELECT day FROM sales_calendar WHERE year(day) = 2024 AND day = last_day(day))
+    AND year(origin_day) = 2024 AND origin_day = last_day(origin_day)
+    AND origin_day IN (SELECT day FROM sales_calendar)
 GROUP BY origin_day, step, day

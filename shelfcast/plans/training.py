@@ -145,4 +145,5 @@ def forest_feature_importance(
         (name, number, fitted.importances[name], ranking.index(name) + 1)
         for number, name in enumerate(fitted.feature_names, start=1)
     ]
-    return small_table(spark, results, "feature string, feature_no int, importance double, rank int")
+    schema = "feature string, feature_no int, importance double, rank int"
+    return small_table(spark, results, schema)

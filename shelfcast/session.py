@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark tracks only the average block size, which would hide that key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -16,6 +18,6 @@ _SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. The master and the sizing are left to ``settings`` or the cluster."""
+    """Get or create a session. Master and sizing are left to ``settings`` or the cluster."""
     builder = SparkSession.builder.appName("shelfcast")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

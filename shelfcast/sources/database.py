@@ -17,7 +17,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfcast.errors import DatabaseUnavailableError
-from shelfcast.sources.schemas import Layout, SalesTables
+from shelfcast.sources.layout import Layout
+from shelfcast.sources.schemas import SalesTables
 
 
 @dataclass(frozen=True)

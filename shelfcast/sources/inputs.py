@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.database import Database
-from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_NAMES, Layout, SalesTables
+from shelfcast.sources.layout import Layout
+from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_NAMES, SalesTables
 
 # Where the sales come from: a data folder or the shop's database.
 Source = str | Database

@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job stores its results: the caller's folder, or else a new one in the shared folder."""
+    """Where a job stores its results: the caller's folder, or a new one in the shared folder."""
     return str(output_dir or f"{shared_folder(spark)}/shelfcast-output-{uuid.uuid4().hex}")
 
 
@@ -68,8 +68,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for plans that read them more than once.
 
-    Parquet rather than a checkpoint, because readers can then skip columns and row groups, and Spark
-    chooses how to join them by their real size.
+    Parquet rather than a checkpoint, because readers can then skip columns and row groups, and
+    Spark chooses how to join them by their real size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)

@@ -16,7 +16,7 @@ from shelfcast.sources.versions import PART, WHOLE, VersionedFolder
 
 
 class StoredTable:
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole. Its files can be laid out so that filters skip most."""
 
     def __init__(
         self,
@@ -24,11 +24,13 @@ class StoredTable:
         folder: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, folder)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
 
     @property
     def version(self) -> int | None:
@@ -49,6 +51,8 @@ class StoredTable:
         return self._read_whole(self._paths(version)[0])
 
     def _write_whole(self, rows: DataFrame, version: int | None) -> None:
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         with self._folder.commit(WHOLE, version) as target:
             rows.to(self._schema).write.parquet(target.path, partitionBy=self._partition_by)
 
@@ -107,9 +111,10 @@ class KeyedTable(StoredTable):
         schema: StructType | str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         max_parts: int = 50,
     ) -> None:
-        super().__init__(spark, folder, schema, partition_by)
+        super().__init__(spark, folder, schema, partition_by, sort_by)
         self._keys = list(keys)
         self._max_parts = max_parts
         self._part_schema = (

@@ -1,9 +1,9 @@
 """Numbered versions of a result, each of which appears whole or not at all.
 
 A version is written to a new subfolder and counts only once an empty file of the same name exists
-in ``_committed``. Nothing is overwritten, renamed or removed, so a job can die at any point, readers
-of an older version are never disturbed, and object stores work as well as HDFS. A folder has one
-writer at a time.
+in ``_committed``. Nothing is overwritten, renamed or removed, so a job can die at any point,
+readers of an older version are never disturbed, and object stores work as well as HDFS. A folder
+has one writer at a time.
 """
 
 import uuid

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.features import calendar_features
-from shelfcast.operators.changes import REMOVED, feature_differences
+from shelfcast.operators.changes import REMOVED
 from shelfcast.operators.daily import PRODUCT_DAY
+from shelfcast.operators.feature_changes import feature_differences
 from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.panel import feature_rows
 from shelfcast.sources.scratch import materialize

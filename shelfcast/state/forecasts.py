@@ -32,7 +32,8 @@ class LatestForecasts(KeyedTable):
 
     def publish(self, run: DataFrame, origin_day: date) -> None:
         """Upsert the forecast made from ``origin_day``, except where a later one is stored."""
-        newer = self.read().where(F.col("origin_day") > day_literal(origin_day))
+        origin = day_literal(origin_day)
+        newer = self.read().where((F.col("day") > origin) & (F.col("origin_day") > origin))
         rows = run.withColumn("will_sell", will_sell(F.col("sale_probability")))
         self.upsert(rows.join(newer, PRODUCT_DAY, "left_anti"))
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.changes import apply_changes, total_differences, total_increments
-from shelfcast.operators.daily import PRODUCT_DAY, TOTALS_SCHEMA, add_totals, net_totals
+from shelfcast.operators.daily import (
+    PRODUCT_DAY,
+    TOTALS_SCHEMA,
+    add_totals,
+    net_totals,
+    within_range,
+)
 from shelfcast.operators.history import SalesHistory
 from shelfcast.sources.schemas import SalesTables
 from shelfcast.sources.scratch import materialize
@@ -19,7 +25,7 @@ class TotalsTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, TOTALS_SCHEMA, PRODUCT_DAY)
+        super().__init__(spark, folder, TOTALS_SCHEMA, PRODUCT_DAY, sort_by=["day"])
 
     def add(self, increments: DataFrame, version: int) -> None:
         """Add to the counts and totals, once per version. A row left without lines is deleted."""
@@ -27,8 +33,9 @@ class TotalsTable(KeyedTable):
             self.replace(increments, version)
         elif not self.has_reached(version):
             increments = materialize(increments)
-            updated = add_totals(self.lookup(increments), increments)
-            self.upsert(updated, version, delete_where=F.col("line_count") == 0)
+            stored = within_range(self.lookup(increments), of=increments, key="day")
+            is_empty = F.col("line_count") == 0
+            self.upsert(add_totals(stored, increments), version, delete_where=is_empty)
 
     def of_products(self) -> DataFrame:
         """The current totals of the lines that name a product."""

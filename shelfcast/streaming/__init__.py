@@ -1,8 +1,8 @@
 """The streaming jobs.
 
-Each job treats one or two input tables as folders into which Parquet files keep arriving, and keeps a
-table under ``output_dir`` current. By default it takes in what has arrived, stops, and returns that
-table; started again on the same ``output_dir``, it goes on without losing or repeating input.
+Each job treats one or two input tables as folders into which Parquet files keep arriving, and keeps
+a table under ``output_dir`` current. By default it takes in what has arrived, stops, and returns
+that table; started again on the same ``output_dir``, it goes on without losing or repeating input.
 
 Sales can come any time late, so no watermark could ever release state. Whatever would grow with the
 data is therefore kept in stored tables rather than in the executors' state store.

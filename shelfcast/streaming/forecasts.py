@@ -10,7 +10,7 @@ from shelfcast.operators.daily import (
     TOTALS_SCHEMA,
     add_totals,
     net_totals,
-    within_id_range,
+    within_range,
 )
 from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.panel import first_forecast_rows
@@ -27,7 +27,9 @@ _SCORES_SCHEMA = """
     product_id bigint, day date, sold_lag_1 int, sold_last_7 bigint, sold_last_30 bigint,
     sale_probability double, rank bigint
 """
-_ANSWERS_SCHEMA = "request_id bigint, status string, day_count int, product_ids array<array<bigint>>"
+_ANSWERS_SCHEMA = """
+    request_id bigint, status string, day_count int, product_ids array<array<bigint>>
+"""
 
 
 def stream_next_day_scores(
@@ -50,7 +52,7 @@ def stream_next_day_scores(
     scores = StoredTable(spark, f"{folder}/scores", _SCORES_SCHEMA)
 
     def rescore(lines: DataFrame, number: int) -> None:
-        increments = net_totals(lines, within_id_range(headers, of=lines))
+        increments = net_totals(lines, within_range(headers, of=lines))
         totals = materialize(add_totals(recent.read(number - 1), increments))
         history = SalesHistory.of_totals(totals, products)
         still_needed = history.calendar.tail(LOOK_BACK_DAYS).covers(F.col("day"))
@@ -80,7 +82,7 @@ def stream_request_answers(
     answers = AppendTable(spark, f"{folder}/answers", _ANSWERS_SCHEMA)
 
     def answer(requests: DataFrame, number: int) -> None:
-        answered = within_id_range(answers.read(), of=requests, key="request_id")
+        answered = within_range(answers.read(), of=requests, key="request_id")
         unanswered = parse_requests(requests).join(answered, "request_id", "left_anti")
         answers.append(answers_by_request(unanswered, lists), number)
 

@@ -29,9 +29,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     """An input table as a stream of its files, with its declared schema."""
     # A file stream takes a folder or a pattern. As a pattern, the table may also be a single file.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default, a file that is moved in with an old modification time would be passed over.
-    return reader.option("maxFileAge", "36500d").parquet(f"{literal_dir}/{{{name}.parquet}}")
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
+    return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")
 
 
 def run_stream(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import recording_delay
 from shelfcast.functions.features import is_sale
-from shelfcast.operators.daily import dated_lines, net_totals, within_id_range
+from shelfcast.operators.daily import dated_lines, net_totals, within_range
 from shelfcast.sources.inputs import read_sales, read_table
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.scratch import output_folder
@@ -35,7 +35,7 @@ def stream_sales_join(
         seen.append(batch.where("is_header"), number)
         new_lines = batch.where(~F.col("is_header")).drop("is_header", "sold_at")
         lines = waiting.read(number - 1).unionByName(new_lines)
-        earlier_headers = within_id_range(seen.read(number - 1), of=new_lines)
+        earlier_headers = within_range(seen.read(number - 1), of=new_lines)
         headers = earlier_headers.union(seen.appended_after(number - 1))
         matched.append(dated_lines(lines, headers), number)
         waiting.replace(lines.join(headers, "sale_id", "left_anti"), number)
@@ -65,7 +65,7 @@ def stream_daily_sales(
     totals = TotalsTable(spark, f"{folder}/daily_totals")
 
     def add_lines(lines: DataFrame, number: int) -> None:
-        totals.add(net_totals(lines, within_id_range(headers, of=lines)), number)
+        totals.add(net_totals(lines, within_range(headers, of=lines)), number)
 
     lines = read_stream(spark, data_dir, "sale_details", pace).drop("line_id")
     run_stream(lines, add_lines, folder, pace)

@@ -7,7 +7,7 @@ from itertools import groupby
 import numpy as np
 
 
-def path_through(nodes: Sequence[tuple], row: Mapping[str, float], max_depth: int | None = None) -> list:
+def path_through(nodes: Sequence[tuple], row: Mapping[str, float], max_depth: int | None) -> list:
     """The nodes that a row visits, from the root on."""
     path = [nodes[0]]
     while path[-1][0] is not None and len(path) - 1 != max_depth:

@@ -11,14 +11,15 @@ import pyarrow.parquet as pq
 
 Tables = Mapping[str, Sequence[tuple]]
 
-_ID, _INT, _TEXT, _TIME, _REAL = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us"), pa.float64()
+_ID, _INT, _REAL = pa.int64(), pa.int32(), pa.float64()
+_TEXT, _TIME = pa.string(), pa.timestamp("us")
 _PRODUCT = {"product_id": _ID, "product_name": _TEXT, "description": _TEXT}
 _HEADER = {"sale_id": _ID, "sold_at": _TIME, "recorded_at": _TIME, "note": _TEXT}
 _LINE = {"line_id": _ID, "sale_id": _ID, "product_id": _ID, "quantity": _INT}
 _CHANGE = {"change_id": _ID, "changed_at": _TIME, "op": _TEXT}
 _PARAMETERS = dict.fromkeys(["horizon_days", "top_products", "min_probability"], _TEXT)
-_CHILDREN = {"left_child": _INT, "right_child": _INT}
-NODES = pa.list_(pa.struct({"feature": _TEXT, "threshold": _REAL, **_CHILDREN, "sale_share": _REAL}))
+_FORK = {"feature": _TEXT, "threshold": _REAL, "left_child": _INT, "right_child": _INT}
+NODES = pa.list_(pa.struct(_FORK | {"sale_share": _REAL}))
 _COLUMNS = {
     "products": _PRODUCT,
     "sale_headers": _HEADER,
@@ -51,7 +52,8 @@ CHANGED_AT = datetime(2025, 3, 1)
 
 def write_shop(folder: Path, tables: Tables) -> str:
     """Write a data folder. It gets ``saved_models`` if it has none, and other tables are empty."""
-    for name, rows in {**dict.fromkeys(_COLUMNS, ()), "forest_trees": saved_models(), **tables}.items():
+    defaults = dict.fromkeys(_COLUMNS, ()) | {"forest_trees": saved_models()}
+    for name, rows in (defaults | tables).items():
         add_file(folder, name, rows)
     return str(folder)
 
@@ -61,8 +63,8 @@ def add_file(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(_COLUMNS[name], row)) for row in rows]
-    number = len(list(table.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(_COLUMNS[name])), table / f"{number}.parquet")
+    file = table / f"{len(list(table.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, pa.schema(_COLUMNS[name])), file)
 
 
 def tables_of_sales(products: Iterable[int], sales: Iterable[tuple[int, date]]) -> Tables:
@@ -110,7 +112,7 @@ def patterned_tables() -> Tables:
     """From 2022 to 2024, product 1 sells daily, 2 on weekends, 3 on Mondays and 4 never."""
     weekdays = {1: range(7), 2: (5, 6), 3: (0,), 4: ()}
     days = days_between(date(2022, 1, 1), date(2024, 12, 31))
-    sales = [(product, day) for product, own in weekdays.items() for day in days if day.weekday() in own]
+    sales = [(p, day) for p in weekdays for day in days if day.weekday() in weekdays[p]]
     return tables_of_sales(weekdays, sales)
 
 
@@ -144,6 +146,7 @@ def awkward_tables() -> Tables:
     """Fifteen months of a shop with every kind of odd row, a hot sale and a hot product."""
     rng = random.Random(7)
     catalog = [-3, 0, *range(5, 60), 2**33, 2**62]
+    on_sale = [*catalog[:40], *catalog[45:], 61, 62]
     days = days_between(date(2023, 10, 20), date(2025, 1, 12))
     open_days = [day for day in days if day.weekday() != 2 and day.month != 8]
     clock_times = [time.min, time.max, time(4, 30), time(13)]
@@ -159,14 +162,14 @@ def awkward_tables() -> Tables:
 
     def line(line_id: int) -> tuple:
         sale_id = 4 if line_id % 3 == 0 else rng.randrange(1, 740)
-        product_id = 7 if rng.random() < 1 / 3 else rng.choice([*catalog[:40], *catalog[45:], 61, 62])
+        product_id = 7 if rng.random() < 1 / 3 else rng.choice(on_sale)
         quantity = rng.choice([1, 1, 1, 2, 5, 0, -1, -2, 2**31 - 1, -(2**31)])
         return line_id, or_null(sale_id), or_null(product_id), or_null(quantity)
 
     def log(rows: Sequence[tuple], last: Sequence[tuple] = ()) -> list[tuple]:
         operations = rng.choices(["insert", "update", "delete", "DELETE"], k=len(rows))
         changes = [(op, *(row[:1] if op == "delete" else row)) for op, row in zip(operations, rows)]
-        numbered = [(n, CHANGED_AT - timedelta(minutes=n), *c) for n, c in enumerate([*changes, *last])]
+        numbered = [(n, CHANGED_AT - timedelta(n), *c) for n, c in enumerate([*changes, *last])]
         delivered = numbered + numbered[::7]
         return rng.sample(delivered, len(delivered))
 

@@ -26,7 +26,7 @@ TOLERANT_JOBS = [
 ]
 BARE_SHOPS = {
     "no catalog": {**shops.FIVE_DAY_TABLES, "products": []},
-    "no dated line": {**shops.FIVE_DAY_TABLES, "sale_headers": [(1, None), (9, datetime(2024, 1, 1))]},
+    "no dated line": {**shops.FIVE_DAY_TABLES, "sale_headers": [(1,), (9, datetime(2024, 1, 1))]},
     "one day": shops.tables_of_sales([1, 5, 9], [(5, date(2023, 6, 1))]),
 }
 

@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,10 @@ from shelfcast.models.calibration import Calibration
 from shelfcast.operators.metrics import class_report, group_quality, score_quality
 from shelfcast.operators.ranking import with_running_total
 from shelfcast.plans import evaluation
+from shelfcast.plans.forecasting import calibrated_forecast, recursive_forecast
 from shelfcast.sources.scratch import small_table
 from tests import brute_force
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -86,7 +89,11 @@ def test_no_classification_report_without_a_holdout_year(spark, five_day_shop):
 
 @pytest.mark.parametrize(
     "job",
-    [evaluation.model_comparison, evaluation.probability_calibration, evaluation.product_error_report],
+    [
+        evaluation.model_comparison,
+        evaluation.probability_calibration,
+        evaluation.product_error_report,
+    ],
 )
 def test_other_measures_are_empty_without_a_holdout_year(spark, five_day_shop, job):
     assert job(spark, five_day_shop, year=2030).collect() == []
@@ -97,8 +104,23 @@ def test_calibration_is_the_isotonic_fit_and_is_stored(spark, request, shop, tmp
     result = evaluation.probability_calibration(spark, request.getfixturevalue(shop), tmp_path)
     rows = result.toPandas()
     fit = brute_force.isotonic_fit(rows.sale_probability, rows.sold)
-    assert list(rows.calibrated_probability) == pytest.approx([fit[p] for p in rows.sale_probability])
+    assert list(rows.calibrated_probability) == pytest.approx(list(rows.sale_probability.map(fit)))
 
-    stored = Calibration.load(spark, f"{tmp_path}/calibration")
+    stored = Calibration.load(spark, tmp_path)
     scores = result.select("sale_probability").distinct()
     assert dict(stored.apply(scores).collect()) == pytest.approx(fit)
+
+
+def test_a_forecast_is_calibrated_by_the_stored_or_a_new_mapping(spark, sample_shop, tmp_path):
+    holdout = evaluation.probability_calibration(spark, sample_shop, tmp_path).toPandas()
+    fit = brute_force.isotonic_fit(holdout.sale_probability, holdout.sold)
+    result = calibrated_forecast(spark, sample_shop)
+    rows = result.toPandas()
+    expected = np.interp(rows.sale_probability, list(fit), list(fit.values()))
+    assert list(rows.calibrated_probability) == pytest.approx(list(expected))
+
+    uncalibrated = result.drop("calibrated_probability")
+    assert_same_rows(uncalibrated, recursive_forecast(spark, sample_shop).to(uncalibrated.schema))
+    assert_same_rows(calibrated_forecast(spark, sample_shop, tmp_path, year=2030), result)
+    with pytest.raises(InsufficientDataError):
+        calibrated_forecast(spark, sample_shop, year=2030)

@@ -57,7 +57,8 @@ def test_a_run_that_dies_while_it_is_stored_changes_nothing(spark, run, tmp_path
 
 def test_start_up_stays_untrained_if_training_fails(spark, tmp_path):
     data_dir = shops.write_shop(tmp_path, {**shops.FIVE_DAY_TABLES, "products": []})
-    assert {row[1:] for row in model_lifecycle.model_status(spark, data_dir).collect()} == {UNTRAINED}
+    stages = model_lifecycle.model_status(spark, data_dir).collect()
+    assert {row[1:] for row in stages} == {UNTRAINED}
 
 
 def test_retraining_replaces_the_start_up_model_and_its_history(spark, tmp_path):
@@ -80,4 +81,4 @@ def test_retraining_replaces_the_start_up_model_and_its_history(spark, tmp_path)
     status = model_lifecycle.stored_model_status(spark, tmp_path).first()
     assert status == ("ok", True, retrained.updated_at, 48, retrained.accuracy)
     served = model_lifecycle.stored_model_forecast(spark, tmp_path, horizon_days=2).first()
-    assert [(day.day, day.product_count) for day in served.days] == [("2024-01-10", 4), ("2024-01-11", 4)]
+    assert {day.day: day.product_count for day in served.days} == {"2024-01-10": 4, "2024-01-11": 4}

@@ -40,7 +40,8 @@ def test_carry_over_reaches_across_several_products(spark, five_day_shop):
 
 
 def test_training_weights_balance_the_classes(spark, five_day_shop):
-    counts = preparation.training_sets(spark, five_day_shop).groupBy("split", "sold", "weight").count()
+    sets = preparation.training_sets(spark, five_day_shop)
+    counts = sets.groupBy("split", "sold", "weight").count()
     assert set(map(tuple, counts.collect())) == {
         ("train", 0, 9 / 14, 7),
         ("train", 1, 9 / 4, 2),
@@ -58,7 +59,8 @@ def test_a_sale_counts_for_exactly_the_next_1_7_and_30_days(spark, tmp_path):
 
 def test_a_calendar_may_start_before_1970(spark, tmp_path):
     days = shops.days_between(date(1969, 10, 1), date(1970, 2, 20))
-    data_dir = shops.write_shop(tmp_path, shops.tables_of_sales([1, 2], [(1, d) for d in days[::3]]))
+    tables = shops.tables_of_sales([1, 2], [(1, day) for day in days[::3]])
+    data_dir = shops.write_shop(tmp_path, tables)
     assert_as_defined(preparation.feature_table(spark, data_dir), "feature_table", data_dir)
 
 

@@ -38,7 +38,7 @@ def test_ranks_and_decisions_go_by_the_unrounded_probability(weekend_lists):
     ]
 
 
-def test_the_document_keeps_accents_the_minimum_itself_and_empty_days(spark, weekend_lists, tmp_path):
+def test_the_document_keeps_accents_the_minimum_and_empty_days(spark, weekend_lists, tmp_path):
     publish_json(response_document(weekend_lists(0.5)), str(tmp_path))
     text = published_text(spark, tmp_path)
     assert "Sábado" in text
@@ -61,7 +61,7 @@ def test_the_document_keeps_accents_the_minimum_itself_and_empty_days(spark, wee
 
 
 def test_json_keeps_null_fields(spark, tmp_path):
-    publish_json(small_table(spark, [("ok", None)], "status string, first_day string"), str(tmp_path))
+    publish_json(small_table(spark, [("ok", None)], "status string, first_day string"), tmp_path)
     assert json.loads(published_text(spark, tmp_path)) == {"status": "ok", "first_day": None}
 
 

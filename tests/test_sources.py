@@ -1,4 +1,4 @@
-"""Other shops' layouts, and a database as the source. The database is embedded and needs no server."""
+"""Other shops' layouts, and a database as the source. The database is an embedded one."""
 
 import uuid
 from dataclasses import replace
@@ -13,7 +13,7 @@ from shelfcast.operators.daily import daily_totals, dated_lines
 from shelfcast.plans import preparation
 from shelfcast.sources.database import Database
 from shelfcast.sources.inputs import read_sales, read_sales_with_layout
-from shelfcast.sources.schemas import Layout
+from shelfcast.sources.layout import Layout
 from tests.comparing import assert_as_defined
 
 TILL_LAYOUT = Layout(
