@@ -81,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             if save_to:
                 result.write.parquet(save_to)
             else:
-                result.show(shown_rows, truncate=False)
+                result.orderBy(result.columns[:2]).show(shown_rows, truncate=False)
     except ShelfcastError as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1

@@ -10,7 +10,7 @@ whole cells.
 import calendar
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import accumulate
 
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +24,7 @@ from shelfcast.models.forest import Forest
 from shelfcast.operators.history import LabelCounts, SalesHistory
 from shelfcast.operators.panel import feature_rows
 from shelfcast.operators.ranking import with_position
+from shelfcast.parameters import Parameter
 from shelfcast.periods import Period
 from shelfcast.sources.scratch import materialize, scratch_folder
 
@@ -32,6 +33,14 @@ from shelfcast.sources.scratch import materialize, scratch_folder
 _PARTITION_STEP = 8
 _CELLS_PER_PARTITION = 100_000
 
+_SETTING_RANGES = {
+    "trees": (1, 10_000),
+    "max_depth": (1, 30),
+    "min_leaf_share": (0.0, 0.25),
+    "product_ranges": (1, 1_024),
+    "ranges_per_month": (1, 31),
+}
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -49,6 +58,12 @@ class ForestSettings:
     product_ranges: int = 16
     ranges_per_month: int = 2
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            if field.name in _SETTING_RANGES:
+                setting = Parameter(field.name, field.default, *_SETTING_RANGES[field.name])
+                setting.check(getattr(self, field.name))
+
 
 DEFAULT_SETTINGS = ForestSettings()
 

@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 # The score that a model has to keep up with: how often the product sold lately.
 BASELINE_FEATURE = "sold_last_30"
+_ROC_AREA_MARGIN = 0.1
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,11 @@ def train(
     holdout = fitted.forest.score(feature_rows(history, Period.year(holdout_year)))
     scores = {"model": F.col("sale_probability"), "baseline": F.col(BASELINE_FEATURE)}
     quality = {row.score_name: row for row in score_quality(holdout, scores).collect()}
-    logger.info("Trained a model with accuracy %.3f on %d", quality["model"].accuracy, holdout_year)
-    return TrainingRun(history, fitted, quality["model"], quality["baseline"])
+    model, baseline = quality["model"], quality["baseline"]
+    logger.info("Trained a model with accuracy %.3f on %d", model.accuracy, holdout_year)
+    if model.roc_area is not None and model.roc_area < baseline.roc_area - _ROC_AREA_MARGIN:
+        logger.warning("The model ranks products clearly worse than %s alone", BASELINE_FEATURE)
+    return TrainingRun(history, fitted, model, baseline)
 
 
 def require_split(history: SalesHistory, holdout_year: int) -> None:

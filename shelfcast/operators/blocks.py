@@ -26,7 +26,6 @@ from shelfcast.periods import Period
 BLOCK_KEY = ["product_id", "block_end"]
 BLOCK_DAYS = 32
 
-_FEWEST_BLOCKS_PER_TASK = 500
 _MOST_BLOCKS_PER_TASK = 250_000
 _MOST_TASKS = 100_000
 
@@ -112,10 +111,9 @@ def _by_product(sales: DataFrame, wanted: DataFrame, block_count: int) -> DataFr
     them by the sparse rows, just before those grow into the dense panel and are scored.
     """
     cores = sales.sparkSession.sparkContext.defaultParallelism
-    to_use_cores = min(math.ceil(block_count / _FEWEST_BLOCKS_PER_TASK), cores)
     to_fit = min(math.ceil(block_count / _MOST_BLOCKS_PER_TASK), _MOST_TASKS)
     rows = sales.unionByName(wanted, allowMissingColumns=True)
-    return rows.repartition(max(to_use_cores, to_fit, 1), "product_id")
+    return rows.repartition(max(cores, to_fit), "product_id")
 
 
 def _pack(rows: DataFrame, sale_ends: Column, wanted_ends: Column) -> DataFrame:

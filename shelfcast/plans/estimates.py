@@ -21,6 +21,7 @@ _DISTINCT_PRECISION = 14
 _TRACKED_PRODUCTS = 10_000
 _BEST_SELLER_SHARE = 0.0015
 _MOST_BEST_SELLERS = 1_000
+_SKETCH_SHARDS = 256
 
 
 def approx_active_products(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,13 +57,18 @@ def approx_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """Find the products that are on about 0.2% or more of a year's lines, with estimated counts."""
     tables = read_sales(spark, source)
     lines = dated_lines(tables.lines, tables.headers).dropna(subset=["product_id", "day"])
-    frequent = F.call_function(
-        "approx_top_k", F.col("product_id"), F.lit(_MOST_BEST_SELLERS), F.lit(_TRACKED_PRODUCTS)
-    )
+    tracked, listed = F.lit(_TRACKED_PRODUCTS), F.lit(_MOST_BEST_SELLERS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
+    # A year's sketches are merged in two steps, so that no task receives one from every other task.
     return (
-        lines.groupBy(F.year("day").alias("year"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("year_lines"))
-        .select("year", F.inline("frequent").alias("product_id", "line_count"), "year_lines")
+        lines.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
+        .groupBy(F.year("day").alias("year"), "shard")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        .groupBy("year")
+        .agg(merged.alias("sketch"), F.sum("lines").alias("year_lines"))
+        .select("year", F.inline(frequent).alias("product_id", "line_count"), "year_lines")
         .where(F.col("line_count") >= _BEST_SELLER_SHARE * F.col("year_lines"))
     )
 

@@ -26,7 +26,7 @@ from shelfcast.operators.metrics import (
 )
 from shelfcast.operators.panel import feature_rows
 from shelfcast.operators.ranking import top_products
-from shelfcast.parameters import CURRENT_MODEL, HOLDOUT_YEAR
+from shelfcast.parameters import CURRENT_MODEL, HOLDOUT_YEAR, TOP_PRODUCTS
 from shelfcast.periods import Period
 from shelfcast.plans.saved_model import saved_model_scores
 from shelfcast.sources.inputs import read_sales
@@ -149,6 +149,8 @@ def top_k_hit_rate(
 
     ``hit_rate`` is their share of the list, and ``coverage`` their share of all products sold.
     """
+    for size in list_sizes:
+        TOP_PRODUCTS.check(size)
     forest = load_saved_forest(spark, data_dir, model_name)
     history = load_history_during(read_sales(spark, data_dir), Period.year(year))
     hits = (

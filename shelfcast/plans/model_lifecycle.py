@@ -19,8 +19,7 @@ from shelfcast.parameters import (
     TOP_PRODUCTS,
     ForecastRequest,
 )
-from shelfcast.sources.database import Database
-from shelfcast.sources.inputs import Source, read_change_logs, read_sales
+from shelfcast.sources.inputs import Source, has_change_logs, read_change_logs, read_sales
 from shelfcast.sources.outputs import publish_json
 from shelfcast.sources.scratch import output_folder
 
@@ -36,11 +35,10 @@ def retrain_model(
 ) -> DataFrame:
     """Reload the latest data, refit the forest and make it the model in use.
 
-    The latest data is a database as it is, or a data folder's tables after their change logs.
-    Returns one row that describes the stored run.
+    If the source has change logs, they are applied first. Returns one row that describes the stored run.
     """
     tables = read_sales(spark, source)
-    if not isinstance(source, Database):
+    if has_change_logs(spark, source):
         tables = latest_sales(tables, read_change_logs(spark, source))
     run = train(load_history(tables), holdout_year, settings)
     stored = ModelStore.under(spark, output_folder(spark, output_dir)).save(run)

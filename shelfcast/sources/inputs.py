@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.database import Database
+from shelfcast.sources.folders import list_names
 from shelfcast.sources.layout import Layout
 from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_NAMES, SalesTables
 
@@ -21,6 +22,12 @@ def read_sales(spark: SparkSession, source: Source) -> SalesTables:
     return SalesTables(*(read_table(spark, source, name) for name in TABLE_NAMES))
 
 
+def has_change_logs(spark: SparkSession, source: Source) -> bool:
+    """Whether the source is a data folder with change logs. A database is always up to date."""
+    names = [] if isinstance(source, Database) else list_names(spark, str(source))
+    return any(f"{log}.parquet" in names for log in LOG_NAMES)
+
+
 def read_change_logs(spark: SparkSession, data_dir: str) -> SalesTables:
     return SalesTables(*(read_table(spark, data_dir, name) for name in LOG_NAMES))
 

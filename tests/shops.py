@@ -63,8 +63,9 @@ def add_file(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(_COLUMNS[name], row)) for row in rows]
-    file = table / f"{len(list(table.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(_COLUMNS[name])), file)
+    file, hidden = table / f"{len(list(table.iterdir()))}.parquet", table / "_incoming"
+    pq.write_table(pa.Table.from_pylist(records, pa.schema(_COLUMNS[name])), hidden)
+    hidden.rename(file)
 
 
 def tables_of_sales(products: Iterable[int], sales: Iterable[tuple[int, date]]) -> Tables:

@@ -2,11 +2,16 @@
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InsufficientDataError
+from shelfcast.functions.features import FEATURES
+from shelfcast.models import fitting
 from shelfcast.models.fitting import ForestSettings, fit_forest, training_cells
 from shelfcast.models.training import train
 from shelfcast.operators.history import SalesHistory, load_history
@@ -65,6 +70,21 @@ def test_fitted_trees_are_well_formed_and_split_on_real_ids(history, fitted):
     assert id_thresholds <= ids and max(id_thresholds) > FEW_TREES.product_ranges
 
 
+def test_the_tree_table_scores_real_values_as_mllib_scores_their_ranges(history, monkeypatch):
+    export = Mock(wraps=fitting._tree_table)
+    monkeypatch.setattr(fitting, "_tree_table", export)
+    forest = fit_forest(history, Period.before_year(2025), FEW_TREES).forest
+    _, model, range_ends = export.call_args.args
+
+    rows = forest.score(feature_rows(history)).select(*FEATURES, "sale_probability").toPandas()
+    for name, ends in range_ends.items():
+        rows[name] = np.searchsorted(ends, rows[name])
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    scored = model.transform(assembler.transform(history.totals.sparkSession.createDataFrame(rows)))
+    difference = F.abs(F.col("prediction") - F.col("sale_probability"))
+    assert scored.agg(F.max(difference)).first()[0] < 1e-12
+
+
 def test_the_fit_depends_on_neither_later_years_nor_partitioning(history, fitted, configure):
     configure({"spark.sql.shuffle.partitions": "3"})
     flipped = F.when(F.year("day") >= 2024, -F.col("total_sold")).otherwise(F.col("total_sold"))

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from shelfcast.errors import InvalidParameterError
+from shelfcast.models.fitting import ForestSettings
 from shelfcast.parameters import ForecastRequest
 from shelfcast.periods import ALL_TIME, Period
 from shelfcast.plans.end_to_end import forecast_top_products
@@ -36,6 +37,12 @@ def test_a_horizon_beyond_30_days_is_rejected(job):
         job(None, "no/such/folder", horizon_days=31)
 
 
+@pytest.mark.parametrize("setting", [{"trees": 0}, {"max_depth": 31}, {"ranges_per_month": 0}])
+def test_impossible_forest_settings_are_rejected(setting):
+    with pytest.raises(InvalidParameterError):
+        ForestSettings(**setting)
+
+
 def test_periods_intersect_and_count_their_days():
     assert Period.year(2024).days == 366
     assert (Period.year(2024) & Period.before_year(2024)).days == 0

@@ -1,6 +1,8 @@
 """Streams give the batch result, however they are ordered, cut and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -52,3 +54,20 @@ def test_a_stream_without_rows(spark, tmp_path, name):
     tables = shops.FIVE_DAY_TABLES | dict.fromkeys(STREAMS[name][0], [])
     data_dir = shops.write_shop(tmp_path, tables)
     assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
+
+
+def test_with_an_interval_a_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    lines = shops.FIVE_DAY_TABLES["sale_details"]
+    data_dir = shops.write_shop(tmp_path, shops.FIVE_DAY_TABLES | {"sale_details": lines[:4]})
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_daily_sales"], spark, data_dir, pace=Pace(1, "1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            shops.add_file(data_dir, "sale_details", lines[4:])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_defined(job.result(), "stream_daily_sales", data_dir)
