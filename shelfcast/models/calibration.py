@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InsufficientDataError
 from shelfcast.sources.outputs import published_path
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.versions import VersionedFolder
 
 
@@ -38,7 +39,7 @@ class Calibration:
             weightCol="row_count",
             predictionCol="calibrated_probability",
         )
-        model = regression.fit(points)
+        model = regression.fit(materialize(points))
         if not len(model.boundaries):
             raise InsufficientDataError("There are no rows to learn a calibration from")
         return cls(model)

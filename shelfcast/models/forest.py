@@ -106,9 +106,14 @@ def load_saved_forest(spark: SparkSession, data_dir: str, name: str = CURRENT_MO
         raise ModelUnavailableError(f"There is no saved model named {name!r}") from None
 
 
-def saved_forest_names(spark: SparkSession, data_dir: str) -> list[str]:
-    names = _saved_trees(spark, data_dir).select("model_name").distinct()
-    return sorted(row.model_name for row in names.collect())
+def load_saved_forests(spark: SparkSession, data_dir: str) -> dict[str, Forest]:
+    """All saved models by name. To be used side by side, they share the limit on nodes sent."""
+    trees = _saved_trees(spark, data_dir)
+    names = sorted(row.model_name for row in trees.select("model_name").distinct().collect())
+    return {
+        name: Forest(trees.where(F.col("model_name") == name), MAX_SHIPPED_NODES // len(names))
+        for name in names
+    }
 
 
 def _saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:

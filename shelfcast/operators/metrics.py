@@ -147,21 +147,21 @@ def threshold_table(scored: DataFrame) -> DataFrame:
 def reliability_table(scored: DataFrame, bins: int) -> DataFrame:
     """The mean probability and the real sale rate in ``bins`` equal ranges of probability."""
     bin_number = F.least(F.floor(F.col("sale_probability") * bins), F.lit(bins - 1))
-    return _histogram(scored, "bin", bin_number, bins).select(
-        "bin",
-        "row_count",
-        "sold_rows",
-        F.try_divide("probability_sum", "row_count").alias("mean_probability"),
-        F.try_divide("sold_rows", "row_count").alias("sale_rate"),
-    )
+    histogram = _histogram(scored, "bin", bin_number, bins)
+    return histogram.withColumn("sale_rate", F.try_divide("sold_rows", "row_count"))
 
 
 def _histogram(scored: DataFrame, name: str, bin_number: Column, bins: int) -> DataFrame:
     """Totals of the scored rows for every bin from 0 to ``bins - 1``, empty ones included."""
-    filled = scored.groupBy(bin_number.cast("int").alias(name)).agg(
-        F.count("*").alias("row_count"),
-        F.sum("sold").alias("sold_rows"),
-        F.sum("sale_probability").alias("probability_sum"),
+    all_bins = scored.sparkSession.range(bins, numPartitions=1).toDF(name)
+    # Not a join: Spark would first test the bin for null, by scoring every row a second time.
+    return (
+        scored.withColumn(name, bin_number)
+        .unionByName(all_bins, allowMissingColumns=True)
+        .groupBy(F.col(name).cast("int").alias(name))
+        .agg(
+            F.count("sold").alias("row_count"),
+            sum_or_zero("sold").alias("sold_rows"),
+            F.avg("sale_probability").alias("mean_probability"),
+        )
     )
-    all_bins = scored.sparkSession.range(bins, numPartitions=1)
-    return all_bins.select(F.col("id").cast("int").alias(name)).join(filled, name, "left").fillna(0)

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.errors import InsufficientDataError
+from shelfcast.errors import InsufficientDataError, ModelUnavailableError
 from shelfcast.functions import trails
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.features import will_sell
 from shelfcast.functions.measures import OUTCOMES, outcome_counts, outcome_measures
 from shelfcast.models.calibration import Calibration
-from shelfcast.models.forest import load_saved_forest, saved_forest_names
+from shelfcast.models.forest import load_saved_forest, load_saved_forests
 from shelfcast.operators.history import load_history, load_history_during
 from shelfcast.operators.metrics import (
     class_report,
@@ -122,12 +122,14 @@ def model_comparison(
     ``gained_rows`` are those that a model gets right and the ``incumbent`` wrong; ``lost_rows`` the
     reverse.
     """
-    names = sorted({incumbent, *saved_forest_names(spark, data_dir)})
-    forests = [load_saved_forest(spark, data_dir, name) for name in names]
+    forests = load_saved_forests(spark, data_dir)
+    if incumbent not in forests:
+        raise ModelUnavailableError(f"There is no saved model named {incumbent!r} to compare with")
     rows = feature_rows(load_history_during(read_sales(spark, data_dir), Period.year(year)))
-    for number, forest in enumerate(forests):
+    scores = {}
+    for number, (name, forest) in enumerate(forests.items()):
         rows = forest.score(rows, name=f"probability_{number}")
-    scores = {name: F.col(f"probability_{number}") for number, name in enumerate(names)}
+        scores[name] = F.col(f"probability_{number}")
     return score_quality(rows, scores, incumbent).select(
         F.col("score_name").alias("model_name"),
         "accuracy",

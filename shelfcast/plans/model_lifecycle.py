@@ -35,7 +35,8 @@ def retrain_model(
 ) -> DataFrame:
     """Reload the latest data, refit the forest and make it the model in use.
 
-    If the source has change logs, they are applied first. Returns one row that describes the stored run.
+    If the source has change logs, they are applied first. Returns one row that describes the stored
+    run.
     """
     tables = read_sales(spark, source)
     if has_change_logs(spark, source):

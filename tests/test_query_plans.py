@@ -69,9 +69,11 @@ def test_only_daily_totals_are_shuffled(spark, hot_shop, name, scoring_passes):
     assert not re.search("Window|Join|Sort", plan)
 
 
-@pytest.mark.parametrize("name", ["product_error_report", "monthly_model_quality"])
-def test_scored_rows_are_added_up_before_they_are_shuffled(spark, hot_shop, name):
-    after_scoring = final_plan(JOBS[name](spark, hot_shop)).split("ArrowEvalPython")[0]
+@pytest.mark.parametrize(
+    "name", ["product_error_report", "threshold_sweep", "calibration_table", "baseline_comparison"]
+)
+def test_rows_are_scored_once_and_added_up_before_the_shuffle(spark, hot_shop, name):
+    after_scoring, _ = final_plan(JOBS[name](spark, hot_shop)).split("ArrowEvalPython")
     assert "partial_sum" in after_scoring.split("Exchange")[-1]
 
 
