@@ -1,8 +1,9 @@
--- uses: validate_forecast_requests, latest_forecast
+-- uses: validate_forecast_requests, forecast_days, latest_forecast
 WITH candidates AS (
-    SELECT *, sale_probability >= min_probability AS is_listed
+    SELECT *, place <= top_products AND sale_probability >= min_probability AS is_listed
     FROM validate_forecast_requests
-    JOIN latest_forecast ON step <= horizon_days AND place <= top_products
+    JOIN forecast_days ON step <= horizon_days
+    LEFT JOIN (SELECT * FROM latest_forecast WHERE place <= 50) USING (step, day)
     WHERE is_valid
 )
 SELECT

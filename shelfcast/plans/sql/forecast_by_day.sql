@@ -1,9 +1,13 @@
--- uses: latest_forecast, weekday_names
+-- uses: forecast_days, latest_forecast
+WITH listed AS (
+    SELECT step, list(published ORDER BY place) AS products
+    FROM latest_forecast
+    WHERE place <= 50 AND sale_probability >= 0.9::DOUBLE
+    GROUP BY step
+)
 SELECT
     day::VARCHAR AS day,
     day_name,
-    (count(*) FILTER (is_listed))::INT AS product_count,
-    coalesce(list(published ORDER BY place) FILTER (is_listed), []) AS products
-FROM (SELECT *, place <= 50 AND sale_probability >= 0.9::DOUBLE AS is_listed FROM latest_forecast)
-JOIN weekday_names ON iso_weekday = isodow(day)
-GROUP BY day, day_name
+    coalesce(len(listed.products), 0)::INT AS product_count,
+    coalesce(listed.products, []) AS products
+FROM forecast_days LEFT JOIN listed USING (step)

@@ -1,12 +1,12 @@
--- uses: latest_forecast, weekday_names
+-- uses: forecast_days, latest_forecast
 WITH nested AS (
     SELECT
         day::VARCHAR AS day,
         day_name,
-        count(*)::INT AS product_count,
-        list(published ORDER BY place) AS products
-    FROM latest_forecast JOIN weekday_names ON iso_weekday = isodow(day)
-    WHERE step <= 10 AND place <= 5
+        (count(*) FILTER (place <= 5))::INT AS product_count,
+        coalesce(list(published ORDER BY place) FILTER (place <= 5), []) AS products
+    FROM forecast_days LEFT JOIN latest_forecast USING (step, day)
+    WHERE step <= 10
     GROUP BY day, day_name
 )
 SELECT

@@ -1,6 +1,10 @@
--- uses: latest_forecast
-SELECT DISTINCT day, 0 AS line_no, strftime(day, '--- %Y-%m-%d (%A) ---') AS line
-FROM latest_forecast
+-- uses: forecast_days, latest_forecast
+SELECT day, 0 AS line_no, strftime(day, '--- %Y-%m-%d (%A) ---') AS line
+FROM forecast_days
+WHERE step <= 10
+UNION ALL
+SELECT day, 1, ' (No se esperan ventas significativas)'
+FROM forecast_days ANTI JOIN latest_forecast USING (step)
 WHERE step <= 10
 UNION ALL
 SELECT

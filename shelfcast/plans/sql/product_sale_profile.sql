@@ -8,13 +8,13 @@ lengths AS (
 )
 SELECT
     product_id,
-    sum(sold)::INT AS sale_days,
-    sum(sold) / count(*) AS sale_rate,
+    coalesce(sum(sold), 0)::INT AS sale_days,
+    coalesce(avg(sold), 0) AS sale_rate,
     min(day) FILTER (sold = 1) AS first_sale_day,
     max(day) FILTER (sold = 1) AS last_sale_day,
-    coalesce(first_sale_day - min(day), count(*))::INT AS days_before_first,
-    coalesce(max(day) - last_sale_day, count(*))::INT AS days_since_last,
-    max(stretch_days * sold)::INT AS longest_run,
-    max(stretch_days * (1 - sold))::INT AS longest_gap
-FROM lengths
+    coalesce(first_sale_day - min(day), count(day))::INT AS days_before_first,
+    coalesce(max(day) - last_sale_day, count(day))::INT AS days_since_last,
+    coalesce(max(stretch_days * sold), 0)::INT AS longest_run,
+    coalesce(max(stretch_days * (1 - sold)), 0)::INT AS longest_gap
+FROM products LEFT JOIN lengths USING (product_id)
 GROUP BY product_id

@@ -17,6 +17,7 @@ DEFINED_JOBS = [name for name in JOBS if name in DEFINED]
 TOLERANT_JOBS = [
     "input_check",
     "calendar_days",
+    "product_sale_profile",
     "rolling_carry_over",
     "recent_history",
     "next_day_features",
@@ -53,3 +54,13 @@ def test_job_on_less_history_than_it_looks_back_on(spark, five_day_shop, name):
 def test_job_on_bare_shop(spark, tmp_path, name, shop):
     data_dir = shops.write_shop(tmp_path, BARE_SHOPS[shop])
     assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["forecast_by_day", "forecast_response_json", "forecast_text_report", "stream_request_answers"],
+)
+def test_forecast_days_stay_without_a_catalog(spark, tmp_path, name):
+    tables = BARE_SHOPS["no catalog"] | {"forecast_requests": [(1, shops.CHANGED_AT, "3")]}
+    data_dir = shops.write_shop(tmp_path, tables)
+    assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
