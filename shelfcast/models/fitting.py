@@ -9,11 +9,12 @@ whole cells.
 
 import calendar
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from itertools import accumulate
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ from shelfcast.sources.scratch import materialize, scratch_folder
 _PARTITION_STEP = 8
 _CELLS_PER_PARTITION = 100_000
 
+_COMMON_YEAR = 2023
+
+# For each feature that is cut into ranges, the highest value of every range but the last.
+RangeEnds = Mapping[str, Sequence[float]]
+
 _SETTING_RANGES = {
     "trees": (1, 10_000),
     "max_depth": (1, 30),
@@ -116,15 +122,17 @@ def fit_forest(
     return FittedForest(forest, labels, importances)
 
 
-def training_cells(rows: DataFrame, range_ends: Mapping[str, Sequence[int]]) -> DataFrame:
+def training_cells(rows: DataFrame, range_ends: RangeEnds) -> DataFrame:
     """``row_count`` per label and features, those in ``range_ends`` given as range numbers."""
-    numbers = {name: _range_number(F.col(name), ends) for name, ends in range_ends.items()}
-    return rows.withColumns(numbers).groupBy(*FEATURES, "sold").agg(F.count("*").alias("row_count"))
+    for name, ends in range_ends.items():
+        # A bucket leaves out its upper bound, and there must be at least two buckets.
+        starts = [math.nextafter(end, math.inf) for end in ends] or [sys.float_info.max]
+        ranges = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol=name, outputCol="range")
+        rows = ranges.transform(rows).withColumn(name, F.col("range").cast("int")).drop("range")
+    return rows.groupBy(*FEATURES, "sold").agg(F.count("*").alias("row_count"))
 
 
-def _estimator(
-    settings: ForestSettings, range_ends: Mapping[str, Sequence[int]]
-) -> RandomForestRegressor:
+def _estimator(settings: ForestSettings, range_ends: RangeEnds) -> RandomForestRegressor:
     """A forest of probability trees.
 
     The variance of a 0/1 label is half its Gini impurity, so the regressor picks the classifier's
@@ -146,19 +154,19 @@ def _estimator(
     )
 
 
-def _product_range_ends(history: SalesHistory, ranges: int) -> list[int]:
+def _product_range_ends(history: SalesHistory, ranges: int) -> list[float]:
     """The highest id of each of at most ``ranges`` equally full id ranges, except the last."""
     per_range = math.ceil(history.product_count / ranges)
     position = F.col("position")
     ends = with_position(history.catalog, ["product_id"], "position").where(
         (position % per_range == 0) & (position < history.product_count)
     )
-    return sorted(row.product_id for row in ends.collect())
+    return sorted({float(row.product_id) for row in ends.collect()})
 
 
 def _day_range_ends(ranges_per_month: int) -> list[int]:
     """The days of a common year on which the parts of its months end."""
-    lengths = calendar.mdays[1:]
+    lengths = [calendar.monthrange(_COMMON_YEAR, month)[1] for month in range(1, 13)]
     return sorted(
         {
             days_before + math.ceil(length * part / ranges_per_month)
@@ -168,18 +176,8 @@ def _day_range_ends(ranges_per_month: int) -> list[int]:
     )
 
 
-def _range_number(value: Column, ends: Sequence[int], first_number: int = 0) -> Column:
-    """How many of the sorted ``ends`` lie below ``value``, as a binary search."""
-    if not ends:
-        return F.lit(first_number)
-    middle = len(ends) // 2
-    lower = _range_number(value, ends[:middle], first_number)
-    upper = _range_number(value, ends[middle + 1 :], first_number + middle + 1)
-    return F.when(value <= ends[middle], lower).otherwise(upper)
-
-
 def _tree_table(
-    spark: SparkSession, model: RandomForestRegressionModel, range_ends: Mapping[str, Sequence[int]]
+    spark: SparkSession, model: RandomForestRegressionModel, range_ends: RangeEnds
 ) -> DataFrame:
     """The model as a table of trees, with splits on range numbers turned back into real values."""
     folder = scratch_folder(spark)

@@ -41,6 +41,19 @@ def test_the_default_forest_learns_a_weekly_pattern(spark, patterned_shop):
     assert run.quality.accuracy >= 0.95
 
 
+@pytest.mark.parametrize("catalog", [[5], [-(2**63), 5, 2**53, 2**53 + 1, 2**63 - 1]])
+def test_the_finest_settings_single_out_one_product_and_day(spark, tmp_path, catalog):
+    sale_days = [date(year, 1, 6) for year in range(2016, 2025)]
+    tables = shops.tables_of_sales(catalog, [(5, day) for day in sale_days])
+    history = load_history(read_sales(spark, shops.write_shop(tmp_path, tables)))
+    finest = ForestSettings(20, max_depth=30, min_leaf_share=0, ranges_per_month=31)
+    forest = fit_forest(history, TRAINING_YEARS, finest).forest
+    scored = forest.score(feature_rows(history, Period.year(2024)))
+    best, second = scored.orderBy(F.desc("sale_probability")).take(2)
+    assert (best.product_id, best.day) == (5, sale_days[-1])
+    assert best.sale_probability > second.sale_probability
+
+
 def test_the_classes_weigh_the_same_however_rare_sales_are(history, fitted):
     assert fitted.labels == history.count_labels(TRAINING_YEARS)
     assert fitted.labels.sold < 0.1 * fitted.labels.rows

@@ -67,6 +67,8 @@ def test_with_an_interval_a_stream_takes_in_new_files_until_it_is_stopped(spark,
         try:
             query.processAllAvailable()
             shops.add_file(data_dir, "sale_details", lines[4:])
+            # Twice, as the first wait can end on a listing that began before the file was there.
+            query.processAllAvailable()
             query.processAllAvailable()
         finally:
             query.stop()
