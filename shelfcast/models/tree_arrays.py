@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 _WORD_BITS = 64
 # Beyond these sizes, leaf masks are slower or bulkier than walking down the trees.
-_MOST_MASK_WORDS_PER_TREE = 8
+_MOST_MASK_WORDS_PER_TREE = 16
 _MOST_MASK_BYTES = 16 << 20
 # Rows times trees handled at once, few enough to stay in the processor's cache.
 _CHUNK_CELLS = 32_768
@@ -135,7 +135,10 @@ class _LeafMasks:
 def forecast_probabilities(
     trees: TreeArrays, products: np.ndarray, days: np.ndarray, trails: np.ndarray, horizon_days: int
 ) -> np.ndarray:
-    """Per product, the probabilities of the days after its day, each decision feeding the next."""
+    """Per product, the probabilities of the days after its day, each decision feeding the next.
+
+    The features and the decision are those of ``functions.features``, and must be kept in step.
+    """
     probabilities = np.empty((len(products), horizon_days))
     origins, origin_of_row = np.unique(days, return_inverse=True)
     for step in range(horizon_days):
