@@ -7,18 +7,16 @@ then use them.
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfcast.errors import InvalidParameterError
 from shelfcast.functions.features import FEATURES
-from shelfcast.parameters import CURRENT_MODEL
+from shelfcast.models.forest import Forest
 from shelfcast.sources.schemas import SCHEMAS
 
 
-def import_forest(
-    spark: SparkSession, classifier: Any, model_name: str = CURRENT_MODEL, first_tree_id: int = 0
-) -> DataFrame:
-    """Rows for the ``forest_trees`` table from a fitted ``RandomForestClassifier``.
+def import_forest(spark: SparkSession, classifier: Any) -> Forest:
+    """A fitted ``RandomForestClassifier`` as a forest to score with or to pass to ``save_forest``.
 
     It must have been fitted on the nine features in model order, with the labels 0 and 1. Results
     can differ for product ids above 2^24, which scikit-learn rounds to single precision.
@@ -26,10 +24,10 @@ def import_forest(
     if classifier.n_features_in_ != len(FEATURES) or list(classifier.classes_) != [0, 1]:
         raise InvalidParameterError("The forest must predict 0 or 1 from the nine features")
     trees = [
-        (tree_id, model_name, _nodes(estimator.tree_))
-        for tree_id, estimator in enumerate(classifier.estimators_, start=first_tree_id)
+        (tree_id, "imported", _nodes(estimator.tree_))
+        for tree_id, estimator in enumerate(classifier.estimators_)
     ]
-    return spark.createDataFrame(trees, SCHEMAS["forest_trees"])
+    return Forest(spark.createDataFrame(trees, SCHEMAS["forest_trees"]))
 
 
 def _nodes(tree: Any) -> list[tuple]:

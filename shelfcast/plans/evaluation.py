@@ -14,7 +14,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.functions.features import will_sell
 from shelfcast.functions.measures import OUTCOMES, outcome_counts, outcome_measures
 from shelfcast.models.calibration import Calibration
-from shelfcast.models.forest import load_saved_forest, load_saved_forests
+from shelfcast.models.saved import load_saved_forest, load_saved_forests
 from shelfcast.operators.history import load_history, load_history_during
 from shelfcast.operators.metrics import (
     class_report,

@@ -10,7 +10,7 @@ from shelfcast.functions import trails
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.features import FEATURES, will_sell
 from shelfcast.functions.measures import outcome_counts
-from shelfcast.models.forest import load_saved_forest
+from shelfcast.models.saved import load_saved_forest
 from shelfcast.operators.changes import latest_sales
 from shelfcast.operators.daily import PRODUCT_DAY
 from shelfcast.operators.forecast import forecast, roll_forward

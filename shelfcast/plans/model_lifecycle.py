@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.fitting import DEFAULT_SETTINGS, ForestSettings
+from shelfcast.models.saved import save_forest
 from shelfcast.models.store import ModelStore
 from shelfcast.models.training import train
 from shelfcast.operators.changes import latest_sales
@@ -13,6 +14,7 @@ from shelfcast.operators.forecast import daily_lists
 from shelfcast.operators.history import load_history
 from shelfcast.operators.reports import response_document
 from shelfcast.parameters import (
+    CURRENT_MODEL,
     HOLDOUT_YEAR,
     HORIZON_DAYS,
     MIN_PROBABILITY,
@@ -92,3 +94,15 @@ def stored_model_forecast(
     run = ModelStore.under(spark, output_dir).current()
     document = response_document(daily_lists(run.history(), run.forest(), request))
     return publish_json(document, f"{output_dir}/forecast_json")
+
+
+def stored_model_export(
+    spark: SparkSession, output_dir: str, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
+    """Add the model in use to a data folder's saved models, and return its run's record.
+
+    Every job on a saved model can then use it by ``model_name``, which must not be taken yet.
+    """
+    run = ModelStore.under(spark, output_dir).current()
+    save_forest(run.forest(), data_dir, model_name)
+    return run.record()

@@ -1,12 +1,12 @@
 """Jobs that take in the logs of changes to the catalog, the headers and the lines.
 
-The data folder's three tables stay as they are. Each job notes the changes that it has seen in a
-journal under ``output_dir``, so it can be run again on the same or on newer logs at any time.
+The data folder's three tables must stay as they are. Each job notes the changes that it has seen in
+a journal under ``output_dir``, so it can be run again on the same or on newer logs at any time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.forest import load_saved_forest
+from shelfcast.models.saved import load_saved_forest
 from shelfcast.operators.changes import apply_change_logs, latest_sales
 from shelfcast.operators.daily import resolved_lines
 from shelfcast.operators.forecast import daily_lists
@@ -40,7 +40,7 @@ def daily_sales_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update stored daily totals with new, late and corrected sales, and list what changed."""
-    totals = MaintainedTotals(read_sales(spark, data_dir), output_folder(spark, output_dir))
+    totals = MaintainedTotals(spark, data_dir, output_folder(spark, output_dir))
     before = totals.table.version
     totals.apply(combine_logs(read_change_logs(spark, data_dir)))
     return totals.table.differences_since(before)
@@ -54,7 +54,7 @@ def feature_table_refresh(
     A correction also reaches the product's next 30 days, and a new product gets every calendar day.
     """
     folder = output_folder(spark, output_dir)
-    totals = MaintainedTotals(read_sales(spark, data_dir), folder)
+    totals = MaintainedTotals(spark, data_dir, folder)
     totals.apply(combine_logs(read_change_logs(spark, data_dir)))
     return FeatureTable(spark, f"{folder}/maintained_features").catch_up(totals)
 
@@ -83,6 +83,6 @@ def nightly_forecast_refresh(
 
 def _all_changes(spark: SparkSession, data_dir: str, folder: str) -> SalesTables:
     """Add the data folder's logs to the journal under ``folder``, and return all that it holds."""
-    journal = ChangeJournal(spark, f"{folder}/change_journal")
+    journal = ChangeJournal(spark, data_dir, folder)
     journal.record(combine_logs(read_change_logs(spark, data_dir)))
     return journal.changes()

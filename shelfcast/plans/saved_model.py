@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.forest import load_saved_forest
+from shelfcast.models.saved import load_saved_forest
 from shelfcast.operators.forecast import daily_lists, forecast
 from shelfcast.operators.history import load_history_during, load_recent_history
 from shelfcast.operators.panel import feature_rows

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.database import Database
-from shelfcast.sources.folders import list_names
+from shelfcast.sources.folders import exists
 from shelfcast.sources.layout import Layout
 from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_NAMES, SalesTables
 
@@ -11,9 +11,17 @@ from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_NAMES, SalesTabl
 Source = str | Database
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_sales(spark: SparkSession, source: Source) -> SalesTables:
@@ -24,8 +32,9 @@ def read_sales(spark: SparkSession, source: Source) -> SalesTables:
 
 def has_change_logs(spark: SparkSession, source: Source) -> bool:
     """Whether the source is a data folder with change logs. A database is always up to date."""
-    names = [] if isinstance(source, Database) else list_names(spark, str(source))
-    return any(f"{log}.parquet" in names for log in LOG_NAMES)
+    return not isinstance(source, Database) and any(
+        has_table(spark, source, name) for name in LOG_NAMES
+    )
 
 
 def read_change_logs(spark: SparkSession, data_dir: str) -> SalesTables:
@@ -35,7 +44,7 @@ def read_change_logs(spark: SparkSession, data_dir: str) -> SalesTables:
 def read_sales_with_layout(spark: SparkSession, data_dir: str, layout: Layout) -> SalesTables:
     """Another shop's Parquet tables, under our column names."""
     tables = (
-        spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns.values()).toDF(*columns)
+        spark.read.parquet(table_path(data_dir, name)).select(*columns.values()).toDF(*columns)
         for name, columns in layout.columns()
     )
     return layout.standardize(*tables)

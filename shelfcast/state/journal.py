@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.errors import StaleStateError
 from shelfcast.operators.changes import latest_changes
-from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_KEYS, SalesTables
+from shelfcast.sources.folders import create_marker, list_names, size_in_bytes
+from shelfcast.sources.inputs import table_path
+from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_KEYS, TABLE_NAMES, SalesTables
 from shelfcast.sources.tables import AppendTable
 
 
@@ -29,7 +32,10 @@ class ChangeJournal:
     Logs may therefore be cumulative or rotated, overlap, repeat or arrive out of order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
+        """Open the journal in ``output_dir`` of the changes to the tables in ``data_dir``."""
+        folder = f"{output_dir}/change_journal"
+        _require_same_base(spark, data_dir, folder)
         self._log_schemas = {name: StructType.fromDDL(SCHEMAS[name]) for name in LOG_NAMES}
         fields = {field.name: field for schema in self._log_schemas.values() for field in schema}
         schema = StructType(list(fields.values())).add("log", "string").add("row_key", "long")
@@ -66,3 +72,18 @@ class ChangeJournal:
                 for name, schema in self._log_schemas.items()
             )
         )
+
+
+def _require_same_base(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Note the base tables' sizes on first use, and stop if they are ever found to differ.
+
+    Old changes laid over a newer copy of the tables would silently give wrong results.
+    """
+    sizes = "-".join(str(size_in_bytes(spark, table_path(data_dir, name))) for name in TABLE_NAMES)
+    noted = list_names(spark, f"{folder}/_base")
+    if not noted:
+        create_marker(spark, f"{folder}/_base/{sizes}")
+    elif sizes not in noted:
+        raise StaleStateError(
+            f"The tables in {data_dir} have changed since {folder} began. Use a new output folder."
+        )

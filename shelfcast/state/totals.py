@@ -12,7 +12,7 @@ from shelfcast.operators.daily import (
     within_range,
 )
 from shelfcast.operators.history import SalesHistory
-from shelfcast.sources.schemas import SalesTables
+from shelfcast.sources.inputs import read_sales
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import KeyedTable
 from shelfcast.state.journal import ChangeJournal
@@ -50,13 +50,12 @@ class TotalsTable(KeyedTable):
 class MaintainedTotals:
     """The daily totals of fixed base tables and a growing journal of changes to them."""
 
-    def __init__(self, base: SalesTables, folder: str) -> None:
-        """Open the tables under ``folder``, storing the base tables' totals on first use."""
-        spark = base.lines.sparkSession
-        self._base = base
-        self.journal = ChangeJournal(spark, f"{folder}/change_journal")
-        self.table = TotalsTable(spark, f"{folder}/daily_totals")
-        self.table.add(net_totals(base.lines, base.headers), version=0)
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
+        """Open the tables in ``output_dir``, storing the totals of ``data_dir`` on first use."""
+        self._base = read_sales(spark, data_dir)
+        self.journal = ChangeJournal(spark, data_dir, output_dir)
+        self.table = TotalsTable(spark, f"{output_dir}/daily_totals")
+        self.table.add(net_totals(self._base.lines, self._base.headers), version=0)
 
     def apply(self, changes: DataFrame) -> None:
         """Record combined change logs, and upsert and delete the totals that they alter."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.features import LAG_FEATURES, LOOK_BACK_DAYS
-from shelfcast.models.forest import load_saved_forest
+from shelfcast.models.saved import load_saved_forest
 from shelfcast.operators.daily import (
     PRODUCT_DAY,
     TOTALS_SCHEMA,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import recording_delay
 from shelfcast.functions.features import is_sale
 from shelfcast.operators.daily import dated_lines, net_totals, within_range
-from shelfcast.sources.inputs import read_sales, read_table
+from shelfcast.sources.inputs import read_table
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.tables import AppendTable, KeyedTable, StoredTable
@@ -58,7 +58,8 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep daily product totals and sale labels current as sale lines stream in.
 
-    A line counts however late it comes, so a return can turn an old day's label back to 0.
+    A line counts however late it comes, so a return can turn an old day's label back to 0. The
+    headers are those present when the job starts; ``stream_sales_join`` waits for later ones.
     """
     folder = f"{output_folder(spark, output_dir)}/daily_sales"
     headers = read_table(spark, data_dir, "sale_headers")
@@ -80,7 +81,7 @@ def stream_change_totals(
     Changes may come out of order and more than once. An older one never undoes a newer one.
     """
     folder = f"{output_folder(spark, output_dir)}/change_totals"
-    totals = MaintainedTotals(read_sales(spark, data_dir), folder)
+    totals = MaintainedTotals(spark, data_dir, folder)
     names = ("header_changes", "detail_changes")
     logs = [read_stream(spark, data_dir, name, pace) for name in names]
     run_stream(combine_logs(logs, names), lambda changes, _: totals.apply(changes), folder, pace)

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from shelfcast.functions.features import FEATURES
-from shelfcast.models.forest import load_saved_forest
+from shelfcast.models.saved import load_saved_forest
 from shelfcast.models.scorers import PipelineScorer, RuleScorer
 from shelfcast.operators.forecast import forecast
 from shelfcast.operators.history import load_history

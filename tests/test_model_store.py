@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.errors import ModelUnavailableError
+from shelfcast.errors import InvalidParameterError, ModelUnavailableError
 from shelfcast.models.fitting import ForestSettings
+from shelfcast.models.saved import load_saved_forest
 from shelfcast.models.store import ModelStore
 from shelfcast.models.training import train
 from shelfcast.operators.forecast import forecast
@@ -41,6 +42,22 @@ def test_a_stored_run_forecasts_exactly_as_the_fitted_one(spark, run, tmp_path):
     )
 
 
+def test_an_exported_run_is_a_saved_model_like_any(spark, run, tmp_path):
+    ModelStore.under(spark, tmp_path).save(run)
+    data_dir = tmp_path / "data"
+    for name in ("current", "again"):
+        model_lifecycle.stored_model_export(spark, tmp_path, data_dir, name)
+    with pytest.raises(InvalidParameterError, match="already"):
+        model_lifecycle.stored_model_export(spark, tmp_path, data_dir, "again")
+    (tmp_path / "forest_trees.parquet").touch()
+    with pytest.raises(InvalidParameterError, match="must be a folder"):
+        model_lifecycle.stored_model_export(spark, tmp_path, tmp_path)
+
+    current, again = (load_saved_forest(spark, data_dir, name) for name in ("current", "again"))
+    assert current.trees.union(again.trees).select("tree_id").distinct().count() == 10
+    assert_same_rows(forecast(run.history, again, 3), forecast(run.history, run.fitted.forest, 3))
+
+
 def test_a_run_that_dies_while_it_is_stored_changes_nothing(spark, run, tmp_path, caplog):
     store = ModelStore(spark, tmp_path)
     unreadable = run.history.totals.where(F.assert_true(F.isnull("day"), "disk lost").isNull())

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from shelfcast.errors import StaleStateError
 from shelfcast.plans import refresh
 from shelfcast.sources.outputs import published_path
 from shelfcast.sources.schemas import LOG_NAMES, TABLE_NAMES
@@ -79,3 +80,12 @@ def test_the_nightly_run_gives_the_same_result_after_a_stop(spark, awkward_shop,
     assert_as_defined(top_list, "nightly_forecast_refresh", awkward_shop)
     recent = spark.read.parquet(published_path(spark, tmp_path / "recent_history"))
     assert_as_defined(recent, "recent_history_after_changes", awkward_shop)
+
+
+def test_a_refresh_stops_if_the_base_tables_were_changed_under_it(spark, tmp_path):
+    data_dir = shops.write_shop(tmp_path / "data", shops.FIVE_DAY_TABLES)
+    assert refresh.daily_sales_refresh(spark, data_dir, tmp_path).collect() == []
+    shops.add_file(data_dir, "sale_details", [(12, 1, 1, 1)])
+    for job in (refresh.daily_sales_refresh, refresh.merge_source_changes):
+        with pytest.raises(StaleStateError):
+            job(spark, data_dir, tmp_path)
