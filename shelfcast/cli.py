@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from pathlib import Path
 
@@ -64,14 +64,16 @@ JOBS: dict[str, Job] = {
 _HELP = {
     "source": "a data folder, or a .json file that describes a database",
     "data_dir": "a data folder",
+    "store_dir": "the folder of a model store, which is the output folder of a training job",
+    "model": 'which model to use, as in {"name": "candidate"} or {"store": "FOLDER"}',
     "output_dir": "the folder in which the job keeps what it stores",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job, and show or save its result. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    job, save_to, shown_rows = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, save_to, shown_rows = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     spark = build_session()
@@ -88,10 +90,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Forecast daily product sales.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

@@ -21,5 +21,5 @@ class DatabaseUnavailableError(ShelfcastError, ConnectionError):
     """The shop's database cannot be reached or read."""
 
 
-class StaleStateError(ShelfcastError, RuntimeError):
-    """What an output folder holds was derived from other input than the job has been given."""
+class WeakModelError(ShelfcastError, RuntimeError):
+    """A newly trained model ranks products too poorly to be put to use."""

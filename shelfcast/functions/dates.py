@@ -45,6 +45,12 @@ def utc_clock(instant: Column) -> Column:
     )
 
 
+def utc_instant(utc_time: Column) -> Column:
+    """The zoned timestamp at which a UTC clock shows ``utc_time``."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_micros(((utc_time - epoch).cast("decimal(24, 6)") * 10**6).cast("bigint"))
+
+
 def local_clock(utc_time: Column, zone: str) -> Column:
     """What a clock in ``zone`` shows when a UTC clock shows ``utc_time``."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)

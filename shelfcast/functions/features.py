@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions import trails
 
 CALENDAR_FEATURES = ("year", "month", "day_of_year", "day_of_week", "is_weekend")
-LAG_FEATURES = ("sold_lag_1", "sold_last_7", "sold_last_30")
+# Each lag feature counts the sale days among so many previous days.
+LAG_WINDOWS = {"sold_lag_1": 1, "sold_last_7": 7, "sold_last_30": 30}
+LAG_FEATURES = tuple(LAG_WINDOWS)
 # The model's inputs, in model order.
 FEATURES = ("product_id", *CALENDAR_FEATURES, *LAG_FEATURES)
 
-LOOK_BACK_DAYS = 30
+LOOK_BACK_DAYS = max(LAG_WINDOWS.values())
 SALE_THRESHOLD = 0.5
 SATURDAY = 5
 
@@ -30,9 +32,8 @@ def lag_features(trail: Column) -> dict[str, Column]:
     """Sale days among the 1, 7 and 30 days before the trail's day, never that day itself."""
     yesterday = trails.earlier(trail, 1)
     return {
-        "sold_lag_1": trails.sold(yesterday),
-        "sold_last_7": trails.sale_days(yesterday, 7),
-        "sold_last_30": trails.sale_days(yesterday, 30),
+        name: trails.sale_days(yesterday, days) if days > 1 else trails.sold(yesterday)
+        for name, days in LAG_WINDOWS.items()
     }
 
 

@@ -1,50 +1,42 @@
-"""Fitting the class-balanced random forest with MLlib.
+"""Fitting the class-balanced random forest with MLlib, on the nine features as they are."""
 
-MLlib splits a feature only between a limited number of ranges, so rows that fall into the same
-ranges are the same to it. They are merged first, into *cells* weighted by their row counts. Every
-row counts, yet the number of cells is bounded by the calendar and the settings rather than by the
-catalog, and only the one pass that counts them grows with the data. Each tree's bootstrap draws
-whole cells.
-"""
-
-import calendar
 import math
-import sys
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
-from itertools import accumulate
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InsufficientDataError
-from shelfcast.functions.features import FEATURES, LOOK_BACK_DAYS
+from shelfcast.functions.features import FEATURES
 from shelfcast.models.forest import Forest
 from shelfcast.operators.history import LabelCounts, SalesHistory
 from shelfcast.operators.panel import feature_rows
-from shelfcast.operators.ranking import with_position
 from shelfcast.parameters import Parameter
 from shelfcast.periods import Period
 from shelfcast.sources.scratch import materialize, scratch_folder
 
-# The fit's partitions depend only on the number of cells, never on the cluster, because the
+# The fit's partitions depend only on the number of rows, never on the cluster, because the
 # bootstrap is drawn per partition and the same data and seed should give the same forest.
-_PARTITION_STEP = 8
-_CELLS_PER_PARTITION = 100_000
-
-_COMMON_YEAR = 2023
-
-# For each feature that is cut into ranges, the highest value of every range but the last.
-RangeEnds = Mapping[str, Sequence[float]]
+_ROWS_PER_PARTITION = 500_000
+# Every partition sends a histogram for every node. Deep trees therefore grow faster as several
+# small forests side by side on few partitions than as one forest on many.
+_SMALL_FORESTS = 8
+_LEAST_TREES_PER_FOREST = 10
+_HEAP_BYTES_PER_FOREST = 450 << 20
 
 _SETTING_RANGES = {
     "trees": (1, 10_000),
     "max_depth": (1, 30),
+    "max_bins": (2, 100_000),
     "min_leaf_share": (0.0, 0.25),
-    "product_ranges": (1, 1_024),
-    "ranges_per_month": (1, 31),
+    "max_training_rows": (1_000, math.inf),
 }
 
 
@@ -52,23 +44,24 @@ _SETTING_RANGES = {
 class ForestSettings:
     """How the forest is grown.
 
-    ``min_leaf_share`` is the least share of the training weight in a leaf, which also bounds the
-    size of a tree. ``product_ranges`` is how many equally full ranges of product ids the trees can
-    tell apart, and ``ranges_per_month`` how many parts of a month (31 for single days).
+    ``max_bins`` is how many thresholds MLlib tries per feature, by default enough for every day of
+    the year. ``min_leaf_share`` is the least share of the training weight in a leaf.
+    ``max_training_rows`` bounds the labelled rows that the trees learn from, as described at
+    ``training_rows``; ``None`` takes all. Counts, measures and forecasts always cover every row.
     """
 
     trees: int = 100
     seed: int = 42
-    max_depth: int = 8
-    min_leaf_share: float = 0.001
-    product_ranges: int = 16
-    ranges_per_month: int = 2
+    max_depth: int = 15
+    max_bins: int = 400
+    min_leaf_share: float = 0.0
+    max_training_rows: int | None = 100_000
 
     def __post_init__(self) -> None:
         for field in fields(self):
-            if field.name in _SETTING_RANGES:
-                setting = Parameter(field.name, field.default, *_SETTING_RANGES[field.name])
-                setting.check(getattr(self, field.name))
+            value = getattr(self, field.name)
+            if field.name in _SETTING_RANGES and (field.name, value) != ("max_training_rows", None):
+                Parameter(field.name, field.default, *_SETTING_RANGES[field.name]).check(value)
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -76,7 +69,7 @@ DEFAULT_SETTINGS = ForestSettings()
 
 @dataclass(frozen=True)
 class FittedForest:
-    """A forest with what it was fitted on, and each feature's share of the Gini decrease."""
+    """A forest with its training period's labels, and each feature's share of the Gini decrease."""
 
     forest: Forest
     labels: LabelCounts
@@ -97,42 +90,70 @@ def fit_forest(
     """Fit a forest that predicts ``sold`` from the nine features, on the rows of ``period``."""
     if not history.panel_rows(period):
         raise InsufficientDataError("The training period has no rows")
-    range_ends = {
-        "product_id": _product_range_ends(history, settings.product_ranges),
-        "day_of_year": _day_range_ends(settings.ranges_per_month),
-    }
-    cells = materialize(training_cells(feature_rows(history, period), range_ends))
-    cell_count, *counts = cells.agg(
-        F.count("*"), F.sum("row_count"), F.sum(F.col("row_count") * F.col("sold"))
-    ).first()
-    labels = LabelCounts(*counts)
+    labels = history.count_labels(period)
     if not labels.has_both_classes:
         raise InsufficientDataError("The training rows have only one class")
 
-    partitions = _PARTITION_STEP * math.ceil(cell_count / (_PARTITION_STEP * _CELLS_PER_PARTITION))
+    rows = materialize(training_rows(feature_rows(history, period), labels, settings))
+    taken = LabelCounts(*rows.agg(F.count("*"), F.sum("sold")).first())
     weighted = (
-        cells.repartition(partitions, *FEATURES)
-        .sortWithinPartitions(*reversed(FEATURES), "sold")
-        .withColumn("weight", F.col("row_count") * class_weight(F.col("sold"), labels))
+        rows.repartition(math.ceil(taken.rows / _ROWS_PER_PARTITION), *FEATURES)
+        .sortWithinPartitions(*reversed(FEATURES))
+        .withColumn("weight", class_weight(F.col("sold"), taken))
     )
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(weighted)
-    model = _estimator(settings, range_ends).fit(vectors)
-    forest = Forest(materialize(_tree_table(cells.sparkSession, model, range_ends)))
-    importances = dict(zip(FEATURES, model.featureImportances.toArray().tolist()))
-    return FittedForest(forest, labels, importances)
+    vectors = vectors.select("features", "sold", "weight").persist()
+    try:
+        trees, importances = _grow(vectors, settings)
+    finally:
+        vectors.unpersist()
+    return FittedForest(Forest(trees), labels, dict(zip(FEATURES, importances.tolist())))
 
 
-def training_cells(rows: DataFrame, range_ends: RangeEnds) -> DataFrame:
-    """``row_count`` per label and features, those in ``range_ends`` given as range numbers."""
-    for name, ends in range_ends.items():
-        # A bucket leaves out its upper bound, and there must be at least two buckets.
-        starts = [math.nextafter(end, math.inf) for end in ends] or [sys.float_info.max]
-        ranges = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol=name, outputCol="range")
-        rows = ranges.transform(rows).withColumn(name, F.col("range").cast("int")).drop("range")
-    return rows.groupBy(*FEATURES, "sold").agg(F.count("*").alias("row_count"))
+def training_rows(rows: DataFrame, labels: LabelCounts, settings: ForestSettings) -> DataFrame:
+    """The features and labels to learn from: all, or a sample within ``max_training_rows``.
 
-
-def _estimator(settings: ForestSettings, range_ends: RangeEnds) -> RandomForestRegressor:
+    Each class gets half of the bound, and what the rarer one cannot fill goes to the other. Rows
+    are picked by a hash of the product, the day and the seed, so partitioning plays no part.
+    """
+    bound = settings.max_training_rows
+    if bound is not None and labels.rows > bound:
+
+        def chance(own_rows: int) -> float:
+            quota = max(bound // 2, bound - (labels.rows - own_rows))
+            # Aiming six standard deviations short keeps the draw within the quota.
+            return 1.0 if own_rows <= quota else (quota - 6 * math.sqrt(quota)) / own_rows
+
+        draw = F.shiftrightunsigned(F.xxhash64("product_id", "day", F.lit(settings.seed)), 11)
+        of_unsold, of_sold = chance(labels.rows - labels.sold), chance(labels.sold)
+        rows = rows.where(draw < F.when(F.col("sold") == 1, of_sold).otherwise(of_unsold) * 2**53)
+    return rows.select(*FEATURES, "sold")
+
+
+def _grow(vectors: DataFrame, settings: ForestSettings) -> tuple[DataFrame, np.ndarray]:
+    """The table of all trees, and the importance of each feature in them."""
+    spark = vectors.sparkSession
+    count = min(_SMALL_FORESTS, math.ceil(settings.trees / _LEAST_TREES_PER_FOREST))
+    groups = np.array_split(np.arange(settings.trees), count)
+
+    @inheritable_thread_target(spark)
+    def grow(tree_ids: np.ndarray, folder: str) -> tuple[DataFrame, np.ndarray]:
+        first_id = int(tree_ids[0])
+        # MLlib adds each partition's number to the seed, so the forests' seeds lie far apart.
+        estimator = _estimator(settings).setSeed(settings.seed + (first_id << 32))
+        model = estimator.setNumTrees(len(tree_ids)).fit(vectors)
+        importances = len(tree_ids) * model.featureImportances.toArray()
+        return _tree_table(spark, model, folder, first_id), importances
+
+    # MLlib holds the growing trees in this process, so its heap decides how many grow at once.
+    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    with ThreadPoolExecutor(max(heap_bytes // _HEAP_BYTES_PER_FOREST, 1)) as pool:
+        tables, parts = zip(*pool.map(grow, groups, [scratch_folder(spark) for _ in groups]))
+    importances = sum(parts)
+    return materialize(reduce(DataFrame.union, tables)), importances / (importances.sum() or 1)
+
+
+def _estimator(settings: ForestSettings) -> RandomForestRegressor:
     """A forest of probability trees.
 
     The variance of a 0/1 label is half its Gini impurity, so the regressor picks the classifier's
@@ -143,60 +164,30 @@ def _estimator(settings: ForestSettings, range_ends: RangeEnds) -> RandomForestR
     return RandomForestRegressor(
         labelCol="sold",
         weightCol="weight",
-        numTrees=settings.trees,
-        seed=settings.seed,
         maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
         minWeightFractionPerNode=settings.min_leaf_share,
         minInfoGain=1e-12,
-        maxBins=max(LOOK_BACK_DAYS, *map(len, range_ends.values())) + 1,
         featureSubsetStrategy="sqrt",
+        maxMemoryInMB=48,
         cacheNodeIds=True,
     )
 
 
-def _product_range_ends(history: SalesHistory, ranges: int) -> list[float]:
-    """The highest id of each of at most ``ranges`` equally full id ranges, except the last."""
-    per_range = math.ceil(history.product_count / ranges)
-    position = F.col("position")
-    ends = with_position(history.catalog, ["product_id"], "position").where(
-        (position % per_range == 0) & (position < history.product_count)
-    )
-    return sorted({float(row.product_id) for row in ends.collect()})
-
-
-def _day_range_ends(ranges_per_month: int) -> list[int]:
-    """The days of a common year on which the parts of its months end."""
-    lengths = [calendar.monthrange(_COMMON_YEAR, month)[1] for month in range(1, 13)]
-    return sorted(
-        {
-            days_before + math.ceil(length * part / ranges_per_month)
-            for days_before, length in zip(accumulate(lengths, initial=0), lengths)
-            for part in range(1, ranges_per_month + 1)
-        }
-    )
-
-
 def _tree_table(
-    spark: SparkSession, model: RandomForestRegressionModel, range_ends: RangeEnds
+    spark: SparkSession, model: RandomForestRegressionModel, folder: str, first_id: int
 ) -> DataFrame:
-    """The model as a table of trees, with splits on range numbers turned back into real values."""
-    folder = scratch_folder(spark)
+    """The model as a table of trees numbered from ``first_id``, by way of a new ``folder``."""
     model.save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-
     is_fork = F.col("leftChild") >= 0
-    feature = F.get(F.lit(list(FEATURES)), F.col("split.featureIndex"))
-    threshold = split_at = F.get("split.leftCategoriesOrThreshold", 0)
-    for name, ends in range_ends.items():
-        range_end = F.get(F.lit(list(ends)).cast("array<double>"), split_at.cast("int"))
-        threshold = F.when(feature == name, range_end).otherwise(threshold)
     node = F.struct(
-        feature.alias("feature"),
-        threshold.alias("threshold"),
+        F.get(F.lit(list(FEATURES)), F.col("split.featureIndex")).alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         F.when(is_fork, F.col("leftChild")).alias("left_child"),
         F.when(is_fork, F.col("rightChild")).alias("right_child"),
         F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("sale_share"),
     )
-    return nodes.groupBy(F.col("treeID").cast("bigint").alias("tree_id")).agg(
+    return nodes.groupBy((F.col("treeID").cast("bigint") + first_id).alias("tree_id")).agg(
         F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes")
     )

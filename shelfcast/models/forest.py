@@ -7,16 +7,17 @@ the mean ``sale_share`` of the leaves that the row reaches.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelUnavailableError
-from shelfcast.functions.features import FEATURES
+from shelfcast.functions.features import FEATURES, LAG_WINDOWS, SALE_THRESHOLD
 from shelfcast.models import tree_arrays
 from shelfcast.models.scorers import Scorer
 from shelfcast.models.tree_arrays import TreeArrays, as_lists, forecast_probabilities
@@ -34,6 +35,7 @@ class Forest(Scorer):
 
     The trees go to the rows, so scoring needs no shuffle. A forest of more than
     ``max_shipped_nodes`` nodes goes in groups of trees, with the sums checkpointed in between.
+    Each group is collected and broadcast once, however often it is used.
     """
 
     def __init__(self, trees: DataFrame, max_shipped_nodes: int = MAX_SHIPPED_NODES) -> None:
@@ -46,6 +48,7 @@ class Forest(Scorer):
         self.tree_count = len(tree_ids)
         self.base_probability = sum(root_shares) / self.tree_count
         self._id_ranges = _ranges_within(tree_ids, sizes, max_shipped_nodes)
+        self._shipped: dict[int | None, list[Broadcast]] = {}
 
     def score(
         self, rows: DataFrame, name: str = "sale_probability", max_depth: int | None = None
@@ -76,7 +79,7 @@ class Forest(Scorer):
         self,
         rows: DataFrame,
         name: str,
-        sum_of: Callable[[TreeArrays], Column],
+        sum_of: Callable[[Broadcast], Column],
         add: Callable[[Column, Column], Column],
         max_depth: int | None = None,
     ) -> DataFrame:
@@ -87,11 +90,28 @@ class Forest(Scorer):
                 rows = materialize(rows)
         return rows
 
-    def _tree_groups(self, max_depth: int | None = None) -> Iterator[TreeArrays]:
-        for first_id, last_id in self._id_ranges:
-            group = self.trees.where(F.col("tree_id").between(first_id, last_id)).toArrow()
-            nodes = group.sort_by("tree_id")["nodes"].combine_chunks()
-            yield TreeArrays(nodes, FEATURES, max_depth)
+    def _tree_groups(self, max_depth: int | None = None) -> list[Broadcast]:
+        if max_depth not in self._shipped:
+            broadcast = self.trees.sparkSession.sparkContext.broadcast
+            self._shipped[max_depth] = [
+                broadcast(_WithCode(TreeArrays(self._nodes(*ids), FEATURES, max_depth)))
+                for ids in self._id_ranges
+            ]
+        return self._shipped[max_depth]
+
+    def _nodes(self, first_id: int, last_id: int) -> pa.ListArray:
+        group = self.trees.where(F.col("tree_id").between(first_id, last_id)).toArrow()
+        return group.sort_by("tree_id")["nodes"].combine_chunks()
+
+
+class _WithCode:
+    """Unpickles as the trees themselves. A plain broadcast would name their class, not send it."""
+
+    def __init__(self, trees: TreeArrays) -> None:
+        self._trees = trees
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._trees),)
 
 
 def _ranges_within(tree_ids: Sequence[int], sizes: Sequence[int], limit: int) -> list[list[int]]:
@@ -106,26 +126,29 @@ def _ranges_within(tree_ids: Sequence[int], sizes: Sequence[int], limit: int) ->
     return ranges
 
 
-def _share_sums(trees: TreeArrays) -> Column:
+def _share_sums(trees: Broadcast) -> Column:
     @F.arrow_udf("double")
     def share_sums(*features: pa.Array) -> pa.Array:
-        return pa.array(trees.share_sums(np.column_stack(features).astype(float)))
+        return pa.array(trees.value.share_sums(np.column_stack(features).astype(float)))
 
     return share_sums(*FEATURES)
 
 
-def _credit_sums(trees: TreeArrays) -> Column:
+def _credit_sums(trees: Broadcast) -> Column:
     @F.arrow_udf("array<double>")
-    def credit_sums(*features: pa.Array) -> pa.Array:
-        sums = trees.leaf_sums(np.column_stack(features).astype(float), trees.path_credits())
-        return as_lists(sums)
+    def credit_sums(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        credits = trees.value.path_credits()
+        for features in batches:
+            yield as_lists(trees.value.leaf_sums(np.column_stack(features).astype(float), credits))
 
     return credit_sums(*FEATURES)
 
 
-def _forecast_probabilities(trees: TreeArrays, horizon_days: int) -> Column:
+def _forecast_probabilities(trees: Broadcast, horizon_days: int) -> Column:
+    rules = (horizon_days, tuple(LAG_WINDOWS.values()), SALE_THRESHOLD)
+
     @F.arrow_udf("array<double>")
     def probabilities(*starts: pa.Array) -> pa.Array:
-        return as_lists(forecast_probabilities(trees, *map(np.asarray, starts), horizon_days))
+        return as_lists(forecast_probabilities(trees.value, starts, *rules))
 
     return probabilities("product_id", "day", "trail")

@@ -7,12 +7,13 @@ then use them.
 
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import InvalidParameterError
 from shelfcast.functions.features import FEATURES
 from shelfcast.models.forest import Forest
-from shelfcast.sources.schemas import SCHEMAS
+from shelfcast.sources.scratch import materialize
 
 
 def import_forest(spark: SparkSession, classifier: Any) -> Forest:
@@ -23,18 +24,19 @@ def import_forest(spark: SparkSession, classifier: Any) -> Forest:
     """
     if classifier.n_features_in_ != len(FEATURES) or list(classifier.classes_) != [0, 1]:
         raise InvalidParameterError("The forest must predict 0 or 1 from the nine features")
-    trees = [
-        (tree_id, "imported", _nodes(estimator.tree_))
-        for tree_id, estimator in enumerate(classifier.estimators_)
-    ]
-    return Forest(spark.createDataFrame(trees, SCHEMAS["forest_trees"]))
-
-
-def _nodes(tree: Any) -> list[tuple]:
-    class_weights = tree.value[:, 0]
-    shares = class_weights[:, 1] / class_weights.sum(axis=1)
-    columns = (tree.feature, tree.threshold, tree.children_left, tree.children_right, shares)
-    return [
-        (FEATURES[feature], threshold, left, right, share) if left >= 0 else (*[None] * 4, share)
-        for feature, threshold, left, right, share in zip(*(column.tolist() for column in columns))
-    ]
+    trees = [_nodes(estimator.tree_) for estimator in classifier.estimators_]
+    table = pa.table({"tree_id": range(len(trees)), "nodes": pa.chunked_array(trees)})
+    return Forest(materialize(spark.createDataFrame(table)))
+
+
+def _nodes(tree: Any) -> pa.ListArray:
+    """A single list of the tree's nodes, made from its arrays without a Python object per node."""
+    class_weights, is_leaf = tree.value[:, 0], tree.children_left < 0
+    fields = {
+        "feature": pa.array(FEATURES).take(pa.array(tree.feature, mask=is_leaf)),
+        "threshold": pa.array(tree.threshold, mask=is_leaf),
+        "left_child": pa.array(tree.children_left, pa.int32(), mask=is_leaf),
+        "right_child": pa.array(tree.children_right, pa.int32(), mask=is_leaf),
+        "sale_share": pa.array(class_weights[:, 1] / class_weights.sum(axis=1)),
+    }
+    return pa.ListArray.from_arrays([0, len(is_leaf)], pa.record_batch(fields).to_struct_array())

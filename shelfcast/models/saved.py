@@ -1,17 +1,45 @@
-"""The saved models in a data folder's ``forest_trees`` table."""
+"""The saved models in a data folder's ``forest_trees`` table, and the choice of one to use."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InvalidParameterError, ModelUnavailableError
 from shelfcast.models.forest import MAX_SHIPPED_NODES, Forest
+from shelfcast.models.store import ModelStore
 from shelfcast.parameters import CURRENT_MODEL
+from shelfcast.sources.database import Database
 from shelfcast.sources.folders import is_file
-from shelfcast.sources.inputs import has_table, read_table, table_path
+from shelfcast.sources.inputs import Source, has_table, read_table, table_path
 
 _TABLE = "forest_trees"
 
 
+@dataclass(frozen=True)
+class SavedModel:
+    """Which model a job scores with.
+
+    With a ``store``, it is the one in use there, so that a retrained model answers from the next
+    job on. Otherwise it is the one of this ``name`` in the ``forest_trees`` of ``folder``, which
+    by default is the folder of the sales.
+    """
+
+    name: str = CURRENT_MODEL
+    folder: str | None = None
+    store: str | None = None
+
+    def load(self, spark: SparkSession, source: Source) -> Forest:
+        if self.store:
+            return ModelStore(spark, self.store).current().forest()
+        if not self.folder and isinstance(source, Database):
+            raise ModelUnavailableError("For sales in a database, name the model's folder or store")
+        return load_saved_forest(spark, self.folder or source, self.name)
+
+
+DEFAULT_MODEL = SavedModel()
+
+
 def load_saved_forest(spark: SparkSession, data_dir: str, name: str = CURRENT_MODEL) -> Forest:
     """The model of exactly this name."""
     trees = _saved_trees(spark, data_dir).where(F.col("model_name") == name)

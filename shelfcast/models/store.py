@@ -1,8 +1,8 @@
-"""The model in use, kept in a folder together with the history that it forecasts from.
+"""The model store: every training run's trees, recent history and record, as three tables.
 
-A run's trees, recent history and record become visible in one step, once all three are written. A
-run that fails or is stopped therefore changes nothing, and a model is never paired with the history
-of another run. The store holds nothing in memory.
+A run is complete once its record says that it finished well, and the record is written last. A run
+that fails or is stopped therefore changes nothing, and a model is never paired with the history of
+another run. The store holds nothing in memory, and has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,76 +10,91 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.errors import ModelUnavailableError
-from shelfcast.functions.dates import day_literal
+from shelfcast.errors import InvalidParameterError, ModelUnavailableError
+from shelfcast.functions.dates import utc_clock, utc_instant
 from shelfcast.models.forest import Forest
 from shelfcast.models.training import TrainingRun
 from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.panel import recent_rows
-from shelfcast.parameters import CURRENT_MODEL
-from shelfcast.sources.inputs import read_table
-from shelfcast.sources.scratch import small_table
-from shelfcast.sources.versions import VersionedFolder
+from shelfcast.sources.folders import is_file
+from shelfcast.sources.inputs import read_optional_table, read_table, table_path
+from shelfcast.sources.scratch import materialize, small_table
 
 logger = logging.getLogger(__name__)
 
-_RECORD_SCHEMA = (
-    "feature_names array<string>, history_rows bigint, last_day date, accuracy double, "
-    "updated_at timestamp"
-)
+_RUNS, _TREES, _HISTORY = _TABLES = ("model_runs", "run_trees", "run_history")
+_FINISHED_WELL = "ok"
+_STATUS_SCHEMA = "updated_at timestamp, history_rows bigint, accuracy double"
 
 
 @dataclass(frozen=True)
 class StoredRun:
-    """One completely stored training run. Its ``forest_trees`` table is a saved model like any."""
+    """One complete training run. ``finished_at`` is on a UTC clock."""
 
     spark: SparkSession
-    number: int
-    path: str
+    folder: str
+    run_id: int
+    finished_at: datetime
 
     def record(self) -> DataFrame:
-        """One row: feature names, panel size, last day, holdout accuracy and finishing time."""
-        return self.spark.read.schema(_RECORD_SCHEMA).parquet(f"{self.path}/record.parquet")
+        """One row: times, panel size, holdout accuracy and feature names."""
+        return self._rows(_RUNS).withColumn("updated_at", utc_instant(F.col("finished_at")))
 
     def forest(self) -> Forest:
-        return Forest(read_table(self.spark, self.path, "forest_trees"))
+        return Forest(self._rows(_TREES))
 
     def history(self) -> SalesHistory:
-        """The last day of the run's history, with the sales that forecasts look back on."""
-        recent = self.spark.read.parquet(f"{self.path}/recent_history.parquet")
-        history = SalesHistory.of_totals(recent, recent.where(F.col("days_back") == 0))
+        """The last day of the run's history, with the labels that forecasts look back on.
+
+        Its products are those with any stored day. A missing day counts as no sale, and a repeated
+        one as a single sale if any of its rows is one.
+        """
+        days = self._rows(_HISTORY).select("product_id", "day", F.col("sold").alias("total_sold"))
+        history = SalesHistory.of_totals(days, materialize(days.select("product_id").distinct()))
         return history.during(history.calendar.tail(1))
 
+    def _rows(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.folder, table).where(F.col("run_id") == self.run_id)
+
 
 class ModelStore:
-    """The training runs stored under one folder, of which the latest is in use."""
+    """The training runs stored in one folder. The complete one that finished last is in use."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._runs = VersionedFolder(spark, folder)
-
-    @classmethod
-    def under(cls, spark: SparkSession, output_dir: str) -> ModelStore:
-        """The store that the jobs keep in an output folder."""
-        return cls(spark, f"{output_dir}/model_store")
+        self._folder = folder
+
+    def complete_runs(self) -> list[StoredRun]:
+        """The runs with a good record, trees and history, by finishing time and then by id."""
+        runs, trees, history = map(self._read, _TABLES)
+        complete = (
+            runs.where((F.col("status") == _FINISHED_WELL) & F.col("finished_at").isNotNull())
+            .join(trees.select("run_id").distinct(), "run_id", "left_semi")
+            .join(history.select("run_id").distinct(), "run_id", "left_semi")
+        )
+        return [
+            StoredRun(self._spark, self._folder, run_id, finished_at)
+            for finished_at, run_id in sorted(complete.select("finished_at", "run_id").collect())
+        ]
 
     def current(self) -> StoredRun:
         """The run in use. Raises ``ModelUnavailableError`` while there is none."""
-        latest = self._runs.latest()
-        if latest is None:
+        runs = self.complete_runs()
+        if not runs:
             raise ModelUnavailableError("No model has been trained yet")
-        return StoredRun(self._spark, latest.number, latest.path)
+        return runs[-1]
 
     def status(self) -> DataFrame:
         """One row that says whether a model is ready, since when, on how much data and how well."""
         try:
             record = self.current().record()
         except ModelUnavailableError:
-            record = small_table(self._spark, [(None,) * 5], _RECORD_SCHEMA)
+            record = small_table(self._spark, [(None,) * 3], _STATUS_SCHEMA)
         return record.select(
             F.lit("ok").alias("status"),
             F.col("updated_at").isNotNull().alias("is_trained"),
@@ -90,12 +105,22 @@ class ModelStore:
 
     def save(self, run: TrainingRun) -> StoredRun:
         """Store a run and make it the one in use."""
-        with self._runs.commit() as version:
-            trees = run.fitted.forest.trees.withColumn("model_name", F.lit(CURRENT_MODEL))
-            trees.write.parquet(f"{version.path}/forest_trees.parquet")
-            recent_rows(run.history).write.parquet(f"{version.path}/recent_history.parquet")
-            self._record_of(run).write.parquet(f"{version.path}/record.parquet")
-        return StoredRun(self._spark, version.number, version.path)
+        if any(is_file(self._spark, table_path(self._folder, table)) for table in _TABLES):
+            raise InvalidParameterError(f"To add a run, {self._folder} needs its tables as folders")
+        # Trees are written first, so their ids also cover the runs that never got a record.
+        used_ids = self._read(_RUNS).select("run_id").union(self._read(_TREES).select("run_id"))
+        run_id = (used_ids.agg(F.max("run_id")).first()[0] or 0) + 1
+
+        def append(table: str, rows: DataFrame) -> None:
+            rows = rows.withColumn("run_id", F.lit(run_id)).to(self._read(table).schema)
+            rows.write.parquet(table_path(self._folder, table), mode="append")
+
+        tree_id = F.col("tree_id") + (run_id << 32)
+        append(_TREES, run.fitted.forest.trees.withColumn("tree_id", tree_id))
+        history_id = F.xxhash64(F.lit(run_id), "product_id", "day")
+        append(_HISTORY, recent_rows(run.history).withColumn("history_id", history_id))
+        append(_RUNS, self._record_of(run))
+        return self.current()
 
     def try_update(self, training: Callable[[], TrainingRun]) -> bool:
         """Run ``training`` and store the result, or log the failure and keep the model in use."""
@@ -106,11 +131,15 @@ class ModelStore:
             return False
         return True
 
+    def _read(self, table: str) -> DataFrame:
+        return read_optional_table(self._spark, self._folder, table)
+
     def _record_of(self, run: TrainingRun) -> DataFrame:
         return self._spark.range(1, numPartitions=1).select(
-            F.lit(list(run.fitted.feature_names)).alias("feature_names"),
-            F.lit(run.history.panel_rows()).cast("bigint").alias("history_rows"),
-            day_literal(run.history.last_day).alias("last_day"),
+            F.lit(_FINISHED_WELL).alias("status"),
+            utc_clock(F.lit(run.started_at)).alias("started_at"),
+            utc_clock(F.current_timestamp()).alias("finished_at"),
+            F.lit(run.history.panel_rows()).alias("history_rows"),
             F.lit(run.quality.accuracy).alias("accuracy"),
-            F.current_timestamp().alias("updated_at"),
+            F.lit(list(run.fitted.feature_names)).alias("feature_names"),
         )

@@ -2,11 +2,12 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfcast.errors import InsufficientDataError
+from shelfcast.errors import InsufficientDataError, WeakModelError
 from shelfcast.functions.measures import OUTCOMES
 from shelfcast.models.fitting import DEFAULT_SETTINGS, FittedForest, ForestSettings, fit_forest
 from shelfcast.operators.history import SalesHistory
@@ -31,6 +32,16 @@ class TrainingRun:
     fitted: FittedForest
     quality: Row
     baseline_quality: Row
+    started_at: datetime
+
+    def require_quality(self) -> None:
+        """Raise ``WeakModelError`` if the model's ROC area is clearly below the baseline's."""
+        area, baseline = self.quality.roc_area, self.baseline_quality.roc_area
+        if area is not None and area < baseline - _ROC_AREA_MARGIN:
+            raise WeakModelError(
+                f"The model's ROC area of {area:.3f} is more than {_ROC_AREA_MARGIN} below the "
+                f"{baseline:.3f} of {BASELINE_FEATURE} alone"
+            )
 
     def class_report(self) -> DataFrame:
         """Precision, recall, F1 and support per class on the holdout year, with their means."""
@@ -48,6 +59,7 @@ def train(
 
     Holdout rows are scored from their true features, so the measures are for one day ahead.
     """
+    started_at = datetime.now(timezone.utc)
     require_split(history, holdout_year)
     fitted = fit_forest(history, Period.before_year(holdout_year), settings)
     holdout = fitted.forest.score(feature_rows(history, Period.year(holdout_year)))
@@ -55,9 +67,7 @@ def train(
     quality = {row.score_name: row for row in score_quality(holdout, scores).collect()}
     model, baseline = quality["model"], quality["baseline"]
     logger.info("Trained a model with accuracy %.3f on %d", model.accuracy, holdout_year)
-    if model.roc_area is not None and model.roc_area < baseline.roc_area - _ROC_AREA_MARGIN:
-        logger.warning("The model ranks products clearly worse than %s alone", BASELINE_FEATURE)
-    return TrainingRun(history, fitted, model, baseline)
+    return TrainingRun(history, fitted, model, baseline, started_at)
 
 
 def require_split(history: SalesHistory, holdout_year: int) -> None:

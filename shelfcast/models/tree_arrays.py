@@ -133,20 +133,25 @@ class _LeafMasks:
 
 
 def forecast_probabilities(
-    trees: TreeArrays, products: np.ndarray, days: np.ndarray, trails: np.ndarray, horizon_days: int
+    trees: TreeArrays,
+    starts: Sequence[pa.Array],
+    horizon_days: int,
+    lag_windows: Sequence[int],
+    sale_threshold: float,
 ) -> np.ndarray:
-    """Per product, the probabilities of the days after its day, each decision feeding the next.
+    """The probabilities of the days after each start, each decision feeding the next day.
 
-    The features and the decision are those of ``functions.features``, and must be kept in step.
+    A start is a product, a day and that day's trail.
     """
+    products, days, trails = map(np.asarray, starts)
     probabilities = np.empty((len(products), horizon_days))
     origins, origin_of_row = np.unique(days, return_inverse=True)
     for step in range(horizon_days):
         calendar = _calendar_features(origins + step + 1)[origin_of_row]
-        lags = [np.bitwise_count(trails & ((1 << window) - 1)) for window in (1, 7, 30)]
+        lags = [np.bitwise_count(trails & ((1 << window) - 1)) for window in lag_windows]
         sums = trees.share_sums(np.column_stack([products.astype(float), calendar, *lags]))
         probabilities[:, step] = sums / len(trees.roots)
-        trails = (trails << 1) | (probabilities[:, step] > 0.5)
+        trails = (trails << 1) | (probabilities[:, step] > sale_threshold)
     return probabilities
 
 

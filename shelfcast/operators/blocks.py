@@ -48,6 +48,13 @@ def reached_block_ends(day: Column) -> Column:
     return block_ends(day, F.date_add(day, LOOK_BACK_DAYS))
 
 
+def days_behind(blocks: DataFrame) -> DataFrame:
+    """Each ``day`` whose totals some of the blocks depend on, at least once."""
+    ends = blocks.select(F.date_from_unix_date("block_end").alias("last_day")).distinct()
+    first_day = F.date_sub("last_day", BLOCK_DAYS - 1 + LOOK_BACK_DAYS)
+    return ends.select(F.explode(F.sequence(first_day, "last_day")).alias("day"))
+
+
 def catalog_blocks(history: SalesHistory, days: Period) -> DataFrame:
     """Every cataloged product's blocks over ``days``."""
     block_count = history.product_count * math.ceil(days.days / BLOCK_DAYS)

@@ -6,12 +6,13 @@ matter.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import sum_or_zero
-from shelfcast.operators.daily import PRODUCT_DAY
+from shelfcast.operators.daily import PRODUCT_DAY, sold_since
 from shelfcast.sources.schemas import TABLE_KEYS, SalesTables
 from shelfcast.sources.scratch import materialize
 
@@ -48,16 +49,24 @@ def apply_change_logs(tables: SalesTables, logs: SalesTables) -> SalesTables:
     return SalesTables(*map(apply_changes, tables, logs, TABLE_KEYS))
 
 
-def latest_sales(tables: SalesTables, logs: SalesTables) -> SalesTables:
-    """What a history needs of the three tables after their logs.
+def latest_sales(
+    tables: SalesTables, logs: SalesTables, first_day: date | None = None
+) -> SalesTables:
+    """What a history needs of the three tables after their logs, from ``first_day`` on if given.
 
     The merged headers are stored first. They are read more than once, and the join to the lines can
-    split a hot sale only if they come from a plain scan.
+    split a hot sale only if they come from a plain scan. Older ones are dropped before the merge.
     """
+
+    def recent(headers: DataFrame) -> DataFrame:
+        return headers.where(sold_since(first_day)) if first_day else headers
+
     products, headers, lines = tables
-    needed = SalesTables(products.select("product_id"), headers.select(_SALE_TIME), lines)
-    merged = apply_change_logs(needed, logs)
-    return SalesTables(materialize(merged.products), materialize(merged.headers), merged.lines)
+    return SalesTables(
+        materialize(apply_changes(products.select("product_id"), logs.products, "product_id")),
+        materialize(apply_changes(headers.select(_SALE_TIME), logs.headers, "sale_id", recent)),
+        apply_changes(lines, logs.lines, "line_id"),
+    )
 
 
 def change_kind(existed: Column, exists: Column) -> Column:
@@ -70,12 +79,26 @@ def total_increments(base: SalesTables, applied: SalesTables, fresh: SalesTables
 
     Each fresh change must be later than the applied ones of its key. Only lines that changed, or
     whose header did, are joined: as they were, to be taken off, and as they are now, to be added.
+    One scan finds them, and skips the files that lie outside the ranges of the changed ids.
     """
+    changed = fresh.lines.select("line_id", F.lit(True).alias("is_changed")).distinct()
+    moved = fresh.headers.select("sale_id", F.lit(True).alias("is_moved")).distinct()
+    bounds = (
+        fresh.lines.select("line_id")
+        .unionByName(fresh.headers.select("sale_id"), allowMissingColumns=True)
+        .agg(F.min("line_id"), F.max("line_id"), F.min("sale_id"), F.max("sale_id"))
+        .first()
+    )
+    in_range = F.col("line_id").between(*bounds[:2]) | F.col("sale_id").between(*bounds[2:])
 
     def touched(lines: DataFrame) -> DataFrame:
-        changed = lines.join(fresh.lines, "line_id", "left_semi")
-        moved = lines.join(fresh.headers, "sale_id", "left_semi")
-        return changed.unionByName(moved.join(fresh.lines, "line_id", "left_anti"))
+        return (
+            lines.where(in_range)
+            .join(moved, "sale_id", "left")
+            .join(changed, "line_id", "left")
+            .where(F.col("is_changed") | F.col("is_moved"))
+            .select(*lines.columns)
+        )
 
     old_lines = materialize(apply_changes(base.lines, applied.lines, "line_id", touched))
     new_lines = apply_changes(old_lines, fresh.lines, "line_id")

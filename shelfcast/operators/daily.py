@@ -7,7 +7,7 @@ key.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -68,9 +68,13 @@ def resolved_lines(tables: SalesTables) -> DataFrame:
     )
 
 
+def sold_since(first_day: date) -> Column:
+    return F.col("sold_at") >= day_literal(first_day).cast("timestamp_ntz")
+
+
 def sales_since(tables: SalesTables, first_day: date) -> SalesTables:
     """Tables whose join holds exactly the lines sold on ``first_day`` or later."""
-    headers = tables.headers.where(F.col("sold_at") >= day_literal(first_day).cast("timestamp_ntz"))
+    headers = tables.headers.where(sold_since(first_day))
     return tables._replace(headers=headers, lines=within_range(tables.lines, of=headers))
 
 

@@ -14,16 +14,13 @@ from shelfcast.operators.blocks import (
 from shelfcast.operators.changes import change_kind
 from shelfcast.operators.history import SalesHistory
 from shelfcast.periods import ALL_TIME, Period
-from shelfcast.sources.scratch import materialize
 
 
-def feature_differences(old: SalesHistory, new: SalesHistory, changed_days: DataFrame) -> DataFrame:
+def feature_differences(old: SalesHistory, new: SalesHistory, stale: DataFrame) -> DataFrame:
     """The feature rows that differ between two histories, with the ``change`` and the new values.
 
-    ``changed_days`` lists at least the product days whose totals differ. Only the blocks that a
-    change can reach are built, and the two sides meet as blocks, before they become rows.
+    Only the ``stale_blocks`` are built, and the two sides meet as blocks, before they become rows.
     """
-    stale = materialize(_stale_blocks(old, new, changed_days))
     stale_count = stale.count()
     old_blocks, new_blocks = (
         chosen_blocks(history, stale, stale_count).select(
@@ -49,8 +46,11 @@ def _row_values(block: Column, calendar: Period) -> Column:
     return F.when(block.isNotNull() & calendar.covers(F.col("day")), row)
 
 
-def _stale_blocks(old: SalesHistory, new: SalesHistory, changed_days: DataFrame) -> DataFrame:
-    """The blocks reached by a changed total, a listed or withdrawn product, or a moved calendar."""
+def stale_blocks(old: SalesHistory, new: SalesHistory, changed_days: DataFrame) -> DataFrame:
+    """The blocks reached by a changed total, a listed or withdrawn product, or a moved calendar.
+
+    ``changed_days`` lists at least the product days whose totals differ.
+    """
     reached = F.explode(reached_block_ends(F.col("day")))
     by_total = changed_days.select("product_id", reached.alias("block_end"))
 

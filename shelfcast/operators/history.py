@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InsufficientDataError
 from shelfcast.functions.features import LOOK_BACK_DAYS, is_sale
+from shelfcast.operators.changes import latest_sales
 from shelfcast.operators.daily import cataloged, daily_totals, dated_lines, sales_since
 from shelfcast.periods import ALL_TIME, Period
 from shelfcast.sources.schemas import SalesTables
@@ -93,32 +94,45 @@ class SalesHistory:
         return LabelCounts(self.panel_rows(period), self.sale_days(period).count())
 
 
-def load_history(tables: SalesTables) -> SalesHistory:
-    """The whole history."""
+def load_history(
+    tables: SalesTables, logs: SalesTables | None = None, first_day: date | None = None
+) -> SalesHistory:
+    """The history after any change ``logs``: all of it, or the sales from ``first_day`` on."""
+    if logs and not all(log.isEmpty() for log in logs):
+        tables = latest_sales(tables, logs, first_day)
+    if first_day:
+        tables = sales_since(tables, first_day)
     totals = daily_totals(dated_lines(tables.lines, tables.headers))
     return SalesHistory.of_totals(materialize(totals), tables.products)
 
 
-def load_history_during(tables: SalesTables, period: Period) -> SalesHistory:
+def load_history_during(
+    tables: SalesTables, period: Period, logs: SalesTables | None = None
+) -> SalesHistory:
     """The part of the history that lies in ``period``.
 
     Older sales are joined only if the newer ones leave open when the calendar began.
     """
-    history = load_history(sales_since(tables, period.with_earlier(LOOK_BACK_DAYS).first))
+    history = load_history(tables, logs, period.with_earlier(LOOK_BACK_DAYS).first)
     if history.calendar.first > period.first:
-        history = load_history(tables)
+        history = load_history(tables, logs)
     return history.during(period)
 
 
-def load_recent_history(tables: SalesTables, days: int = 1) -> SalesHistory:
+def load_recent_history(
+    tables: SalesTables, days: int = 1, logs: SalesTables | None = None
+) -> SalesHistory:
     """The last ``days`` days of the history, at a cost that does not grow with its length.
 
     Older sales are joined only if those near the newest header do not span enough days.
     """
     needed_days = days + LOOK_BACK_DAYS
-    newest = tables.headers.agg(F.max("sold_at").cast("date")).first()[0] or date.min
+    times = tables.headers.select("sold_at")
+    if logs:
+        times = times.union(logs.headers.select("sold_at"))
+    newest = times.agg(F.max("sold_at").cast("date")).first()[0] or date.min
     recent = Period(date.min, newest).tail(needed_days + _RECENT_MARGIN_DAYS)
-    history = load_history(sales_since(tables, recent.first))
+    history = load_history(tables, logs, recent.first)
     if history.calendar.days < needed_days:
-        history = load_history(tables)
+        history = load_history(tables, logs)
     return history.during(history.calendar.tail(days))

@@ -31,6 +31,13 @@ def top_products(
     return ranked.where(F.col("rank") <= count)
 
 
+def with_top_ranks(scored: DataFrame, count: int) -> DataFrame:
+    """All rows, of which each day's ``count`` most probable have a ``rank`` and the others null."""
+    scored = materialize(scored)
+    ranks = materialize(top_products(scored, count).select("day", "product_id", "rank"))
+    return scored.join(ranks, ["day", "product_id"], "left").select(*scored.columns, "rank")
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in an ``order`` without ties."""
     return with_running_total(rows, order, F.lit(1), name)

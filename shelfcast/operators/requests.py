@@ -5,20 +5,35 @@ one forecast for the widest request serves them all, and each answer is cut out
 Those go to every task, which is safe because they hold at most 30 days of 50 products.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import parse_parameter
-from shelfcast.operators.reports import published_products
+from shelfcast.operators.reports import published_days, published_products
 from shelfcast.parameters import FORECAST_PARAMETERS
+from shelfcast.sources.scratch import small_table
+
+# The lists of this many runs take about 40 MB.
+_MOST_BROADCAST_RUNS = 500
+_RUN_LISTS_SCHEMA = """
+    day date, products array<struct<product_id: bigint, sale_probability: double>>,
+    step int, run_id bigint
+"""
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """One row per request with its parameters' values, ``bad_parameters`` and ``is_valid``."""
+def parse_requests(requests: DataFrame, *others: Column) -> DataFrame:
+    """One row per request with its parameters' values, ``bad_parameters`` and ``is_valid``.
+
+    ``others`` are further columns to take from the request.
+    """
     values = [parse_parameter(F.col(p.name), p).alias(p.name) for p in FORECAST_PARAMETERS]
     failures = [F.when(F.isnull(p.name), p.name) for p in FORECAST_PARAMETERS]
     return (
-        requests.select("request_id", *values)
+        requests.select("request_id", *values, *others)
         .dropDuplicates(["request_id"])
         .withColumn("bad_parameters", F.array_compact(F.array(*failures)))
         .withColumn("is_valid", F.size("bad_parameters") == 0)
@@ -59,6 +74,66 @@ def answers_by_request(parsed: DataFrame, widest_lists: DataFrame) -> DataFrame:
     )
 
 
+def run_in_use(time: Column, runs: Sequence[tuple[datetime, int]]) -> Column:
+    """The last of the sorted runs, as finishing time and id, that had finished at ``time``.
+
+    It is a binary search, so a long history of runs costs each row only a few comparisons.
+    """
+
+    def search(later: Sequence[tuple[datetime, int]], so_far: int | None) -> Column:
+        if not later:
+            return F.lit(so_far).cast("bigint")
+        middle = len(later) // 2
+        finished_at, run_id = later[middle]
+        has_finished = time >= F.lit(finished_at.isoformat()).cast("timestamp_ntz")
+        if_so, if_not = search(later[middle + 1 :], run_id), search(later[:middle], so_far)
+        return F.when(has_finished, if_so).otherwise(if_not)
+
+    return search(runs, None)
+
+
+def answers_by_run(parsed: DataFrame, widest_lists: Sequence[DataFrame]) -> DataFrame:
+    """One row per request with its ``status``, and its nested ``days`` from its own run's lists.
+
+    Requests and lists have a ``run_id``, which is null for a request that came before any run.
+    """
+    no_lists = small_table(parsed.sparkSession, [], _RUN_LISTS_SCHEMA)
+    lists = reduce(DataFrame.unionByName, widest_lists, no_lists)
+    entry = F.struct("day", "day_name", "probabilities", "products")
+    by_run = (
+        published_days(lists.withColumn("probabilities", F.col("products.sale_probability")))
+        .groupBy("run_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("lists"))
+    )
+    if len(widest_lists) <= _MOST_BROADCAST_RUNS:
+        by_run = F.broadcast(by_run)
+
+    def cut(day: Column) -> Column:
+        count = _list_length(day["probabilities"])
+        return F.struct(
+            day["day"].alias("day"),
+            day["day_name"].alias("day_name"),
+            count.alias("product_count"),
+            F.slice(day["products"], 1, count).alias("products"),
+        )
+
+    status = F.when(~F.col("is_valid"), "rejected").when(F.isnull("run_id"), "untrained")
+    return (
+        parsed.withColumn("run_id", F.when(F.col("is_valid"), F.col("run_id")))
+        .join(by_run, "run_id", "left")
+        .withColumn("days", F.transform(F.slice("lists", 1, F.col("horizon_days")), cut))
+        .select(
+            "request_id",
+            status.otherwise("ok").alias("status"),
+            "run_id",
+            F.array_min("days.day").alias("first_day"),
+            F.array_max("days.day").alias("last_day"),
+            F.array_size("days").alias("day_count"),
+            "days",
+        )
+    )
+
+
 def _list_length(probabilities: Column) -> Column:
     """How much of a day's list the request's top count and minimum probability allow."""
     best = F.slice(probabilities, 1, F.col("top_products"))

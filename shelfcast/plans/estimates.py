@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.features import is_sale
+from shelfcast.models.saved import DEFAULT_MODEL, SavedModel
 from shelfcast.operators.daily import cataloged, dated_lines, net_totals
 from shelfcast.operators.history import load_history
-from shelfcast.parameters import CURRENT_MODEL, HORIZON_DAYS
+from shelfcast.parameters import HORIZON_DAYS
 from shelfcast.plans.saved_model import saved_model_forecast
 from shelfcast.sources.inputs import Source, read_sales
 
@@ -55,7 +56,7 @@ def approx_active_products(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """Find the products that are on about 0.2% or more of a year's lines, with estimated counts."""
-    tables = read_sales(spark, source)
+    tables = read_sales(spark, source, with_catalog=False)
     lines = dated_lines(tables.lines, tables.headers).dropna(subset=["product_id", "day"])
     tracked, listed = F.lit(_TRACKED_PRODUCTS), F.lit(_MOST_BEST_SELLERS)
     sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked)
@@ -86,13 +87,13 @@ def approx_quantity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_probability_cutoffs(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     horizon_days: int = HORIZON_DAYS.highest,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Estimate per forecast day the minimums that keep half, a tenth or 1% of the catalog."""
     return (
-        saved_model_forecast(spark, data_dir, horizon_days, model_name)
+        saved_model_forecast(spark, source, horizon_days, model)
         .groupBy("day")
         .agg(F.count("*").alias("product_count"), *_quantiles("sale_probability"))
     )

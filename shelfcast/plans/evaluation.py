@@ -14,7 +14,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.functions.features import will_sell
 from shelfcast.functions.measures import OUTCOMES, outcome_counts, outcome_measures
 from shelfcast.models.calibration import Calibration
-from shelfcast.models.saved import load_saved_forest, load_saved_forests
+from shelfcast.models.saved import DEFAULT_MODEL, SavedModel, load_saved_forests
 from shelfcast.operators.history import load_history, load_history_during
 from shelfcast.operators.metrics import (
     class_report,
@@ -29,31 +29,31 @@ from shelfcast.operators.ranking import top_products
 from shelfcast.parameters import CURRENT_MODEL, HOLDOUT_YEAR, TOP_PRODUCTS
 from shelfcast.periods import Period
 from shelfcast.plans.saved_model import saved_model_scores
-from shelfcast.sources.inputs import read_sales
+from shelfcast.sources.inputs import Source, read_sales
 from shelfcast.sources.scratch import materialize, output_folder
 
 
 def history_scores(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, source: Source, model: SavedModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Score every product on every day of the history."""
-    forest = load_saved_forest(spark, data_dir, model_name)
-    return predictions(forest.score(feature_rows(load_history(read_sales(spark, data_dir)))))
+    forest = model.load(spark, source)
+    return predictions(forest.score(feature_rows(load_history(read_sales(spark, source)))))
 
 
 def classification_report(
-    spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR, model_name: str = CURRENT_MODEL
+    spark: SparkSession, source: Source, year: int = HOLDOUT_YEAR, model: SavedModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Report a year's accuracy, and precision, recall and F1 per class with their means."""
-    forest = load_saved_forest(spark, data_dir, model_name)
-    history = load_history_during(read_sales(spark, data_dir), Period.year(year))
+    forest = model.load(spark, source)
+    history = load_history_during(read_sales(spark, source), Period.year(year))
     if not history.panel_rows():
         raise InsufficientDataError(f"The holdout year {year} has no rows")
     return class_report(group_quality(forest.score(feature_rows(history))))
 
 
 def baseline_comparison(
-    spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR, model_name: str = CURRENT_MODEL
+    spark: SparkSession, source: Source, year: int = HOLDOUT_YEAR, model: SavedModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Check whether the model beats simple rules, such as never selling or repeating yesterday."""
     methods = {
@@ -64,7 +64,7 @@ def baseline_comparison(
         "any_last_7": F.col("sold_last_7") > 0,
     }
     return (
-        saved_model_scores(spark, data_dir, Period.year(year), model_name)
+        saved_model_scores(spark, source, Period.year(year), model)
         .groupBy(*(predicted.alias(method) for method, predicted in methods.items()))
         .agg(F.sum("sold").alias("sold_rows"), F.sum(1 - F.col("sold")).alias("unsold_rows"))
         .unpivot(["sold_rows", "unsold_rows"], list(methods), "method", "predicted")
@@ -76,36 +76,36 @@ def baseline_comparison(
 
 
 def threshold_sweep(
-    spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR, model_name: str = CURRENT_MODEL
+    spark: SparkSession, source: Source, year: int = HOLDOUT_YEAR, model: SavedModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Show what each minimum probability, in whole percent, would keep and miss."""
-    return threshold_table(saved_model_scores(spark, data_dir, Period.year(year), model_name))
+    return threshold_table(saved_model_scores(spark, source, Period.year(year), model))
 
 
 def calibration_table(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     year: int = HOLDOUT_YEAR,
     bins: int = 10,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Compare the model's probabilities with the sale rates really seen, bin by bin."""
-    scored = saved_model_scores(spark, data_dir, Period.year(year), model_name)
+    scored = saved_model_scores(spark, source, Period.year(year), model)
     return reliability_table(scored, bins)
 
 
 def probability_calibration(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     year: int = HOLDOUT_YEAR,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Learn and store a mapping from the model's inflated scores to honest sale probabilities.
 
     The mapping never reverses the order of two scores. Returns the year's rows with both values.
     """
-    scored = saved_model_scores(spark, data_dir, Period.year(year), model_name)
+    scored = saved_model_scores(spark, source, Period.year(year), model)
     rows = materialize(scored.select("day", "product_id", "sold", "sale_probability"))
     if rows.isEmpty():
         return rows.withColumn("calibrated_probability", F.lit(None).cast("double"))
@@ -142,10 +142,10 @@ def model_comparison(
 
 def top_k_hit_rate(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     year: int = HOLDOUT_YEAR,
     list_sizes: Sequence[int] = (1, 5, 50),
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Measure how many of each day's ``k`` most probable products really sold.
 
@@ -153,8 +153,8 @@ def top_k_hit_rate(
     """
     for size in list_sizes:
         TOP_PRODUCTS.check(size)
-    forest = load_saved_forest(spark, data_dir, model_name)
-    history = load_history_during(read_sales(spark, data_dir), Period.year(year))
+    forest = model.load(spark, source)
+    history = load_history_during(read_sales(spark, source), Period.year(year))
     hits = (
         top_products(forest.score(feature_rows(history)), max(list_sizes))
         .withColumn("k", F.explode(F.lit(sorted(set(list_sizes)))))
@@ -172,10 +172,10 @@ def top_k_hit_rate(
 
 
 def product_error_report(
-    spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR, model_name: str = CURRENT_MODEL
+    spark: SparkSession, source: Source, year: int = HOLDOUT_YEAR, model: SavedModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Find the products that the model forecasts too high or too low."""
-    scored = saved_model_scores(spark, data_dir, Period.year(year), model_name)
+    scored = saved_model_scores(spark, source, Period.year(year), model)
     return group_quality(scored, "product_id").select(
         "product_id", *OUTCOMES, "sale_rate", "mean_probability", "brier_score"
     )
@@ -183,12 +183,12 @@ def product_error_report(
 
 def monthly_model_quality(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     first_year: int = HOLDOUT_YEAR,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Track the model month by month since its training years, to see when it needs retraining."""
-    scored = saved_model_scores(spark, data_dir, Period.from_year(first_year), model_name)
+    scored = saved_model_scores(spark, source, Period.from_year(first_year), model)
     return group_quality(scored, month_start(F.col("day")).alias("month_start")).select(
         "month_start",
         "row_count",

@@ -10,31 +10,30 @@ from shelfcast.functions import trails
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.features import FEATURES, will_sell
 from shelfcast.functions.measures import outcome_counts
-from shelfcast.models.saved import load_saved_forest
-from shelfcast.operators.changes import latest_sales
+from shelfcast.models.saved import DEFAULT_MODEL, SavedModel
 from shelfcast.operators.daily import PRODUCT_DAY
 from shelfcast.operators.forecast import forecast, roll_forward
 from shelfcast.operators.history import load_history_during, load_recent_history
 from shelfcast.operators.panel import first_forecast_rows, panel_rows, trails_on
 from shelfcast.operators.ranking import top_products
-from shelfcast.parameters import CURRENT_MODEL, HOLDOUT_YEAR, HORIZON_DAYS
+from shelfcast.parameters import HOLDOUT_YEAR, HORIZON_DAYS
 from shelfcast.periods import Period
 from shelfcast.plans.saved_model import saved_model_forecast
-from shelfcast.sources.inputs import read_change_logs, read_sales
+from shelfcast.sources.inputs import Source, read_change_logs, read_sales
 from shelfcast.sources.scratch import materialize
 
 _TOP_COUNT = 5
 
 
 def forecast_explanations(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, source: Source, model: SavedModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Explain each product's probability for the next day by what each feature added or took away.
 
     A product's nine contributions and the base probability add up to its probability.
     """
-    forest = load_saved_forest(spark, data_dir, model_name)
-    rows = first_forecast_rows(load_recent_history(read_sales(spark, data_dir)))
+    forest = model.load(spark, source)
+    rows = first_forecast_rows(load_recent_history(read_sales(spark, source)))
     per_feature = (
         F.struct(
             F.lit(name).alias("feature"),
@@ -53,12 +52,12 @@ def forecast_explanations(
 
 def product_outlook(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     horizon_days: int = HORIZON_DAYS.highest,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Sum up the forecast per product: how often and how soon it should sell, and its best day."""
-    ahead = saved_model_forecast(spark, data_dir, horizon_days, model_name)
+    ahead = saved_model_forecast(spark, source, horizon_days, model)
     columns = (*PRODUCT_DAY, "step", "sale_probability", "sold", "sold_last_30")
     rows = materialize(ahead.select(*columns))
     top_days = top_products(rows, _TOP_COUNT).select("product_id", "rank")
@@ -80,13 +79,13 @@ def product_outlook(
 
 def forecast_stability(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     horizon_days: int = HORIZON_DAYS.default,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Measure how much the last day of sales changed the forecast for the same future days."""
-    forest = load_saved_forest(spark, data_dir, model_name)
-    history = load_recent_history(read_sales(spark, data_dir), days=2)
+    forest = model.load(spark, source)
+    history = load_recent_history(read_sales(spark, source), days=2)
     today = history.last_day
     rows = forecast(history, forest, horizon_days, [today - timedelta(1), today])
     is_new, probability = F.col("origin_day") == day_literal(today), F.col("sale_probability")
@@ -116,9 +115,9 @@ def forecast_stability(
 
 def forecast_outcomes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     horizon_days: int = HORIZON_DAYS.highest,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Compare the forecast made from the tables with the sales that their logs brought since.
 
@@ -126,32 +125,30 @@ def forecast_outcomes(
     as a live one does. Days that have not come yet and products since withdrawn are left out.
     """
     HORIZON_DAYS.check(horizon_days)
-    forest = load_saved_forest(spark, data_dir, model_name)
-    tables = read_sales(spark, data_dir)
+    forest = model.load(spark, source)
+    tables = read_sales(spark, source)
     then = load_recent_history(tables)
-    now = load_history_during(
-        latest_sales(tables, read_change_logs(spark, data_dir)),
-        Period.after(then.last_day, horizon_days),
-    )
+    days_ahead = Period.after(then.last_day, horizon_days)
+    now = load_history_during(tables, days_ahead, read_change_logs(spark, source))
     ahead = forecast(then, forest, horizon_days).drop("sold")
     return _outcomes_by_step(ahead.join(panel_rows(now), PRODUCT_DAY))
 
 
 def rolling_origin_backtest(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     year: int = HOLDOUT_YEAR,
     horizon_days: int = HORIZON_DAYS.default,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Replay the forecast from a year's month ends, to see its quality fall day by day.
 
     Unlike the holdout measures, later days here depend on the model's own earlier decisions.
     """
     HORIZON_DAYS.check(horizon_days)
-    forest = load_saved_forest(spark, data_dir, model_name)
+    forest = model.load(spark, source)
     month_ends = [date(year, month, calendar.monthrange(year, month)[1]) for month in range(1, 13)]
-    history = load_history_during(read_sales(spark, data_dir), Period.from_year(year))
+    history = load_history_during(read_sales(spark, source), Period.from_year(year))
     origins = [day for day in month_ends if day in history.calendar]
 
     # The true trail at a forecast's end holds both what it starts from and what it should predict.

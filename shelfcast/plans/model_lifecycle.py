@@ -1,29 +1,30 @@
-"""Jobs around the model store under ``output_dir``: retraining, status and serving."""
+"""Jobs around a model store: retraining, status, and serving from the store alone."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.features import LAG_FEATURES
 from shelfcast.models.fitting import DEFAULT_SETTINGS, ForestSettings
 from shelfcast.models.saved import save_forest
-from shelfcast.models.store import ModelStore
+from shelfcast.models.store import ModelStore, StoredRun
 from shelfcast.models.training import train
-from shelfcast.operators.changes import latest_sales
-from shelfcast.operators.forecast import daily_lists
+from shelfcast.operators.forecast import daily_lists, forecast
 from shelfcast.operators.history import load_history
-from shelfcast.operators.reports import response_document
+from shelfcast.operators.ranking import with_top_ranks
+from shelfcast.operators.reports import published_days
+from shelfcast.operators.requests import answers_by_run, parse_requests, run_in_use
 from shelfcast.parameters import (
-    CURRENT_MODEL,
     HOLDOUT_YEAR,
     HORIZON_DAYS,
     MIN_PROBABILITY,
     TOP_PRODUCTS,
+    WIDEST_REQUEST,
     ForecastRequest,
 )
-from shelfcast.sources.inputs import Source, has_change_logs, read_change_logs, read_sales
-from shelfcast.sources.outputs import publish_json
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.inputs import Source, read_change_logs, read_sales, read_table
+from shelfcast.sources.scratch import materialize, output_folder
 
 RETRAINED_MESSAGE = "Modelo reentrenado correctamente"
 
@@ -37,19 +38,18 @@ def retrain_model(
 ) -> DataFrame:
     """Reload the latest data, refit the forest and make it the model in use.
 
-    If the source has change logs, they are applied first. Returns one row that describes the stored
-    run.
+    Any change logs of the source are applied first. A model that ranks clearly worse than the
+    baseline is refused, and the earlier one stays. Returns one row that describes the stored run.
     """
-    tables = read_sales(spark, source)
-    if has_change_logs(spark, source):
-        tables = latest_sales(tables, read_change_logs(spark, source))
-    run = train(load_history(tables), holdout_year, settings)
-    stored = ModelStore.under(spark, output_folder(spark, output_dir)).save(run)
+    history = load_history(read_sales(spark, source), read_change_logs(spark, source))
+    run = train(history, holdout_year, settings)
+    run.require_quality()
+    stored = ModelStore(spark, output_folder(spark, output_dir)).save(run)
     return stored.record().select(
-        F.lit("ok").alias("status"),
+        "status",
         F.lit(RETRAINED_MESSAGE).alias("message"),
         "history_rows",
-        "last_day",
+        F.lit(history.last_day).alias("last_day"),
         "accuracy",
         "updated_at",
     )
@@ -68,41 +68,102 @@ def model_status(
     it. If training fails, the reason is logged and the status stays what it was.
     """
     folder = output_folder(spark, output_dir)
-    store = ModelStore.under(spark, folder)
+    store = ModelStore(spark, folder)
     stages = {"before": store.status()}
     store.try_update(lambda: train(load_history(read_sales(spark, source)), holdout_year, settings))
     stages["trained"] = store.status()
-    stages["restarted"] = ModelStore.under(spark, folder).status()
+    stages["restarted"] = ModelStore(spark, folder).status()
     rows = (status.select(F.lit(stage).alias("stage"), "*") for stage, status in stages.items())
     return reduce(DataFrame.union, rows)
 
 
-def stored_model_status(spark: SparkSession, output_dir: str) -> DataFrame:
+def retrain_and_serve(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    horizon_days: int = HORIZON_DAYS.default,
+    top_products: int = TOP_PRODUCTS.default,
+    holdout_year: int = HOLDOUT_YEAR,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Train and forecast from the store, then retrain on the logged changes and forecast again.
+
+    Both forecasts are the same call to the store. They cover every product, told apart by
+    ``run_no``, and only each day's top products have a ``rank``.
+    """
+    request = ForecastRequest(horizon_days, top_products)
+    folder = output_folder(spark, output_dir)
+
+    def serve(run_no: int) -> DataFrame:
+        run = ModelStore(spark, folder).current()
+        rows = forecast(run.history(), run.forest(), request.horizon_days).select(
+            F.lit(run_no).alias("run_no"),
+            *("day", "product_id", "step", *LAG_FEATURES, "sale_probability", "sold"),
+        )
+        history_rows = F.lit(run.record().first().history_rows).cast("bigint")
+        return with_top_ranks(rows, request.top_products).withColumn("history_rows", history_rows)
+
+    history = load_history(read_sales(spark, source))
+    ModelStore(spark, folder).save(train(history, holdout_year, settings))
+    first = serve(1)
+    retrain_model(spark, source, folder, holdout_year, settings)
+    return first.union(serve(2))
+
+
+def stored_model_status(spark: SparkSession, store_dir: str) -> DataFrame:
     """Report on the model in use without training, in one row. An empty store is not an error."""
-    return ModelStore.under(spark, output_dir).status()
+    return ModelStore(spark, store_dir).status()
 
 
 def stored_model_forecast(
     spark: SparkSession,
-    output_dir: str,
+    store_dir: str,
     horizon_days: int = HORIZON_DAYS.default,
     top_products: int = TOP_PRODUCTS.default,
     min_probability: float = MIN_PROBABILITY.default,
 ) -> DataFrame:
-    """Publish a JSON forecast from the model in use and its stored history, reading no sales."""
+    """Answer a forecast call from the model in use and its stored history, reading no sales.
+
+    Returns one row per day with its listed products, and leaves the store as it is.
+    """
     request = ForecastRequest(horizon_days, top_products, min_probability)
-    run = ModelStore.under(spark, output_dir).current()
-    document = response_document(daily_lists(run.history(), run.forest(), request))
-    return publish_json(document, f"{output_dir}/forecast_json")
+    run = ModelStore(spark, store_dir).current()
+    return published_days(_lists_of(run, request)).select(
+        "day", "run_id", "day_name", "product_count", "products"
+    )
+
+
+def serve_across_retrains(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Replay the log of forecast calls, each answered by the model that was in use at its time.
+
+    A call is ``rejected`` if it is invalid, ``untrained`` if no run had finished yet, and else
+    ``ok``. Each run that answers is forecast once. The store is in ``data_dir`` unless given.
+    """
+    runs = ModelStore(spark, store_dir or data_dir).complete_runs()
+    in_use = run_in_use(F.col("requested_at"), [(run.finished_at, run.run_id) for run in runs])
+    requests = read_table(spark, data_dir, "forecast_requests")
+    parsed = materialize(parse_requests(requests, in_use.alias("run_id")))
+    asked = {row.run_id for row in parsed.where("is_valid").select("run_id").distinct().collect()}
+    lists = [materialize(_lists_of(run, WIDEST_REQUEST)) for run in runs if run.run_id in asked]
+    return answers_by_run(parsed, lists)
 
 
 def stored_model_export(
-    spark: SparkSession, output_dir: str, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, store_dir: str, data_dir: str, model_name: str | None = None
 ) -> DataFrame:
-    """Add the model in use to a data folder's saved models, and return its run's record.
+    """Add the model in use to a data folder's saved models, to compare it with those.
 
-    Every job on a saved model can then use it by ``model_name``, which must not be taken yet.
+    Unless a ``model_name`` is given it is named after its run, as in ``run_3``. Returns the run's
+    record with that name.
     """
-    run = ModelStore.under(spark, output_dir).current()
-    save_forest(run.forest(), data_dir, model_name)
-    return run.record()
+    run = ModelStore(spark, store_dir).current()
+    name = model_name or f"run_{run.run_id}"
+    save_forest(run.forest(), data_dir, name)
+    return run.record().withColumn("model_name", F.lit(name))
+
+
+def _lists_of(run: StoredRun, request: ForecastRequest) -> DataFrame:
+    lists = daily_lists(run.history(), run.forest(), request)
+    return lists.withColumn("run_id", F.lit(run.run_id).cast("bigint"))

@@ -1,19 +1,21 @@
 """Jobs that take in the logs of changes to the catalog, the headers and the lines.
 
-The data folder's three tables must stay as they are. Each job notes the changes that it has seen in
-a journal under ``output_dir``, so it can be run again on the same or on newer logs at any time.
+Each job notes the changes that it has seen in a journal under ``output_dir``, so it can be run
+again on the same or on newer logs at any time. When the data folder's three tables are replaced,
+the jobs go on from those. A ``snapshot_id`` names the tables' content, for where their files may
+be moved or touched without changing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.saved import load_saved_forest
-from shelfcast.operators.changes import apply_change_logs, latest_sales
+from shelfcast.models.saved import DEFAULT_MODEL, SavedModel
+from shelfcast.operators.changes import apply_change_logs
 from shelfcast.operators.daily import resolved_lines
 from shelfcast.operators.forecast import daily_lists
 from shelfcast.operators.history import load_recent_history
 from shelfcast.operators.panel import RECENT_DAYS, recent_rows
 from shelfcast.operators.reports import ranked_rows
-from shelfcast.parameters import CURRENT_MODEL, HORIZON_DAYS, TOP_PRODUCTS, ForecastRequest
+from shelfcast.parameters import HORIZON_DAYS, TOP_PRODUCTS, ForecastRequest
 from shelfcast.sources.inputs import read_change_logs, read_sales
 from shelfcast.sources.outputs import publish_table
 from shelfcast.sources.schemas import TABLE_NAMES, SalesTables
@@ -24,39 +26,52 @@ from shelfcast.state.totals import MaintainedTotals
 
 
 def merge_source_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot_id: str | None = None,
 ) -> DataFrame:
     """Store copies of the catalog, the headers and the lines with all logged changes applied.
 
     Returns the merged lines, each with its sale time and whether its header and product exist.
     """
     folder = output_folder(spark, output_dir)
-    merged = apply_change_logs(read_sales(spark, data_dir), _all_changes(spark, data_dir, folder))
+    logs = _all_changes(spark, data_dir, folder, snapshot_id)
+    merged = apply_change_logs(read_sales(spark, data_dir), logs)
     stored = (publish_table(rows, f"{folder}/{name}") for rows, name in zip(merged, TABLE_NAMES))
     return resolved_lines(SalesTables(*stored))
 
 
 def daily_sales_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot_id: str | None = None,
 ) -> DataFrame:
-    """Update stored daily totals with new, late and corrected sales, and list what changed."""
-    totals = MaintainedTotals(spark, data_dir, output_folder(spark, output_dir))
-    before = totals.table.version
+    """Update stored daily totals with new, late and corrected sales, and list what changed.
+
+    The list is stored too, and covers whatever a run that died had applied but not yet listed.
+    """
+    totals = MaintainedTotals(spark, data_dir, output_folder(spark, output_dir), snapshot_id)
     totals.apply(combine_logs(read_change_logs(spark, data_dir)))
-    return totals.table.differences_since(before)
+    return totals.report()
 
 
 def feature_table_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot_id: str | None = None,
 ) -> DataFrame:
     """Bring a stored feature table up to date, and list the rows that changed.
 
     A correction also reaches the product's next 30 days, and a new product gets every calendar day.
     """
     folder = output_folder(spark, output_dir)
-    totals = MaintainedTotals(spark, data_dir, folder)
+    totals = MaintainedTotals(spark, data_dir, folder, snapshot_id)
     totals.apply(combine_logs(read_change_logs(spark, data_dir)))
-    return FeatureTable(spark, f"{folder}/maintained_features").catch_up(totals)
+    features = FeatureTable(spark, f"{folder}/maintained_features")
+    return features.catch_up(totals, read_sales(spark, data_dir).products)
 
 
 def nightly_forecast_refresh(
@@ -65,24 +80,27 @@ def nightly_forecast_refresh(
     output_dir: str | None = None,
     horizon_days: int = HORIZON_DAYS.default,
     top_products: int = TOP_PRODUCTS.default,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
+    snapshot_id: str | None = None,
 ) -> DataFrame:
     """Take in the logged changes, store the recent history and publish a fresh top list.
 
     The saved model is not retrained. The new list replaces the published one as a whole.
     """
     request = ForecastRequest(horizon_days, top_products)
-    forest = load_saved_forest(spark, data_dir, model_name)
+    forest = model.load(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    tables = latest_sales(read_sales(spark, data_dir), _all_changes(spark, data_dir, folder))
-    history = load_recent_history(tables, RECENT_DAYS)
+    logs = _all_changes(spark, data_dir, folder, snapshot_id)
+    history = load_recent_history(read_sales(spark, data_dir), RECENT_DAYS, logs)
     top_list = ranked_rows(daily_lists(history, forest, request))
     publish_table(recent_rows(history), f"{folder}/recent_history")
     return publish_table(top_list, f"{folder}/published_forecast")
 
 
-def _all_changes(spark: SparkSession, data_dir: str, folder: str) -> SalesTables:
+def _all_changes(
+    spark: SparkSession, data_dir: str, folder: str, snapshot_id: str | None
+) -> SalesTables:
     """Add the data folder's logs to the journal under ``folder``, and return all that it holds."""
-    journal = ChangeJournal(spark, data_dir, folder)
+    journal = ChangeJournal(spark, data_dir, folder, snapshot_id)
     journal.record(combine_logs(read_change_logs(spark, data_dir)))
     return journal.changes()

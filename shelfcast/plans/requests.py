@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.models.saved import DEFAULT_MODEL, SavedModel
 from shelfcast.operators.requests import answers_by_day, parse_requests
-from shelfcast.parameters import CURRENT_MODEL, WIDEST_REQUEST
+from shelfcast.parameters import WIDEST_REQUEST
 from shelfcast.plans.saved_model import saved_model_lists
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.outputs import publish_table
@@ -20,13 +21,13 @@ def answer_forecast_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Answer every valid request with its own horizon, top count and minimum, from one forecast.
 
     Rejected requests are stored apart, with the parameters that failed.
     """
-    lists = saved_model_lists(spark, data_dir, WIDEST_REQUEST, model_name)
+    lists = saved_model_lists(spark, data_dir, WIDEST_REQUEST, model)
     parsed = materialize(validate_forecast_requests(spark, data_dir))
     rejected = parsed.where(~F.col("is_valid")).select("request_id", "bad_parameters")
     publish_table(rejected, f"{output_folder(spark, output_dir)}/rejected_requests")

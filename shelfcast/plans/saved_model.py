@@ -2,35 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.saved import load_saved_forest
+from shelfcast.models.saved import SavedModel
 from shelfcast.operators.forecast import daily_lists, forecast
 from shelfcast.operators.history import load_history_during, load_recent_history
 from shelfcast.operators.panel import feature_rows
 from shelfcast.parameters import HORIZON_DAYS, ForecastRequest
 from shelfcast.periods import Period
-from shelfcast.sources.inputs import read_sales
+from shelfcast.sources.inputs import Source, read_sales
 
 
 def saved_model_forecast(
-    spark: SparkSession, data_dir: str, horizon_days: int, model_name: str
+    spark: SparkSession, source: Source, horizon_days: int, model: SavedModel
 ) -> DataFrame:
-    """The ``forecast`` of every product for the days after the data folder's sales."""
+    """The ``forecast`` of every product for the days after the source's sales."""
     HORIZON_DAYS.check(horizon_days)
-    forest = load_saved_forest(spark, data_dir, model_name)
-    return forecast(load_recent_history(read_sales(spark, data_dir)), forest, horizon_days)
+    forest = model.load(spark, source)
+    return forecast(load_recent_history(read_sales(spark, source)), forest, horizon_days)
 
 
 def saved_model_lists(
-    spark: SparkSession, data_dir: str, request: ForecastRequest, model_name: str
+    spark: SparkSession, source: Source, request: ForecastRequest, model: SavedModel
 ) -> DataFrame:
-    """The ``daily_lists`` for the days after the data folder's sales."""
-    forest = load_saved_forest(spark, data_dir, model_name)
-    return daily_lists(load_recent_history(read_sales(spark, data_dir)), forest, request)
+    """The ``daily_lists`` for the days after the source's sales."""
+    forest = model.load(spark, source)
+    return daily_lists(load_recent_history(read_sales(spark, source)), forest, request)
 
 
 def saved_model_scores(
-    spark: SparkSession, data_dir: str, period: Period, model_name: str
+    spark: SparkSession, source: Source, period: Period, model: SavedModel
 ) -> DataFrame:
     """The feature rows of ``period`` with their ``sale_probability``."""
-    forest = load_saved_forest(spark, data_dir, model_name)
-    return forest.score(feature_rows(load_history_during(read_sales(spark, data_dir), period)))
+    forest = model.load(spark, source)
+    return forest.score(feature_rows(load_history_during(read_sales(spark, source), period)))

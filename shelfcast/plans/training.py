@@ -34,7 +34,7 @@ def train_and_evaluate(
     """
     run = train(load_history(read_sales(spark, source)), holdout_year, settings)
     folder = output_folder(spark, output_dir)
-    ModelStore.under(spark, folder).save(run)
+    ModelStore(spark, folder).save(run)
     publish_table(run.class_report(), f"{folder}/classification_report")
     quality = run.quality
     summary = (

@@ -1,16 +1,27 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_SKEW_SETTINGS = {
     # Joins on a sale or a product rely on adaptive execution to split a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark tracks only the average block size, which would hide that key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+# Where Spark's own defaults differ from those.
+_SPARK_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.shuffle.accurateBlockSkewedFactor": "-1",
+}
+_SETTINGS = {
+    **_SKEW_SETTINGS,
+    # Stored totals have a folder per month, which are listed faster without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -21,3 +32,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and sizing are left to ``settings`` or the cluster."""
     builder = SparkSession.builder.appName("shelfcast")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def warn_of_missing_settings(spark: SparkSession) -> None:
+    """Warn if a session that was built elsewhere could leave a hot key in one task."""
+    missing = [
+        f"{name}={value}"
+        for name, value in _SKEW_SETTINGS.items()
+        if spark.conf.get(name, _SPARK_DEFAULTS.get(name, value)).lower() != value
+    ]
+    if missing:
+        warnings.warn(f"To split hot sales and products on large data, set {', '.join(missing)}")

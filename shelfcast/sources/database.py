@@ -1,7 +1,7 @@
 """Reading the sales from a relational database over JDBC.
 
-The database only scans key ranges, several at a time. Joining and adding up are left to Spark, so
-that they scale with the cluster rather than with one database server.
+With ``read_sales`` the database only scans key ranges, and joining and adding up scale with the
+cluster. With ``read_totals`` it does both itself, and no single sale leaves it.
 """
 
 from __future__ import annotations
@@ -10,15 +10,19 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shelfcast.errors import DatabaseUnavailableError
 from shelfcast.sources.layout import Layout
 from shelfcast.sources.schemas import SalesTables
+from shelfcast.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,43 @@ class Database:
             tables.append(rows.toDF(*columns))
         return self.layout.standardize(*tables)
 
+    def read_totals(self, spark: SparkSession) -> DataFrame:
+        """A stored copy of ``total_sold`` per ``product_id`` and ``day``, null being one of each.
+
+        Each connection adds up one range of products. The day of a sale time that has a zone is
+        that of the database's session.
+        """
+        names = self.layout
+        product, quantity = f"l.{names.line_product_id}", f"l.{names.quantity}"
+        day = f"CAST(h.{names.sold_at} AS DATE)"
+        lines = f"SELECT {product} AS product_id, {quantity} AS quantity FROM {names.lines} l"
+        cuts = self._range_starts(spark, lines, "product_id")[1:]
+        with _database_errors():
+            is_whole = isinstance(self._load(spark, lines).schema[1].dataType, IntegralType)
+            if is_whole:
+                quantity = f"CAST({quantity} AS DECIMAL(20))"
+            queries = (
+                f"SELECT {product} AS product_id, {day} AS sale_day, SUM({quantity}) AS total_sold "
+                f"FROM {names.lines} l JOIN {names.headers} h "
+                f"ON l.{names.line_sale_id} = h.{names.sale_id} "
+                f"WHERE {in_range} GROUP BY {product}, {day}"
+                for in_range in _range_predicates(product, cuts) or ["1 = 1"]
+            )
+            totals = reduce(DataFrame.union, (self._load(spark, query) for query in queries))
+            totals = totals.toDF("product_id", "day", "total_sold").select(
+                F.col("product_id").cast("bigint"),
+                "day",
+                F.col("total_sold").cast("bigint" if is_whole else "double"),
+            )
+            return materialize(totals.fillna(0, "total_sold").coalesce(self.connections))
+
+    def read_catalog(self, spark: SparkSession) -> DataFrame:
+        """A stored copy of each ``product_id`` in the catalog."""
+        query = f"SELECT {self.layout.product_id} AS product_id FROM {self.layout.products}"
+        ids = self.read_query(spark, query, split_by="product_id").toDF("product_id")
+        with _database_errors():
+            return materialize(ids.select(F.col("product_id").cast("bigint")).dropna().distinct())
+
     def read_query(self, spark: SparkSession, query: str, split_by: str) -> DataFrame:
         """The result of a SQL query, read in parallel by ranges of its integer ``split_by``."""
         starts = self._range_starts(spark, query, split_by)

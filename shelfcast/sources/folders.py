@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can write to."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,12 +16,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    file_system, path = resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     file_system, path = resolve(spark, folder)
@@ -34,6 +30,31 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small text file. It is an error if the file exists."""
+    file_system, path = resolve(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    file_system, path = resolve(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def file_stamps(spark: SparkSession, location: str) -> list[tuple[str, int, int]]:
+    """The path, length and modification time of a file or of each file under a folder."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return []
+    files, stamps = file_system.listFiles(path, True), []
+    while files.hasNext():
+        file = files.next()
+        stamps.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(stamps)
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import warn_of_missing_settings
 from shelfcast.sources.database import Database
 from shelfcast.sources.folders import exists
 from shelfcast.sources.layout import Layout
 from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_NAMES, SalesTables
+from shelfcast.sources.scratch import small_table
 
 # Where the sales come from: a data folder or the shop's database.
 Source = str | Database
@@ -24,21 +26,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_sales(spark: SparkSession, source: Source) -> SalesTables:
-    if isinstance(source, Database):
-        return source.read_sales(spark)
-    return SalesTables(*(read_table(spark, source, name) for name in TABLE_NAMES))
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but a table that the folder lacks is empty."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return small_table(spark, [], SCHEMAS[name])
 
 
-def has_change_logs(spark: SparkSession, source: Source) -> bool:
-    """Whether the source is a data folder with change logs. A database is always up to date."""
-    return not isinstance(source, Database) and any(
-        has_table(spark, source, name) for name in LOG_NAMES
+def read_sales(spark: SparkSession, source: Source, with_catalog: bool = True) -> SalesTables:
+    """The three sales tables. A job that needs no catalog also runs on a folder without one."""
+    warn_of_missing_settings(spark)
+    if isinstance(source, Database):
+        return source.read_sales(spark)
+    products, headers, lines = TABLE_NAMES
+    return SalesTables(
+        (read_table if with_catalog else read_optional_table)(spark, source, products),
+        read_table(spark, source, headers),
+        read_table(spark, source, lines),
     )
 
 
-def read_change_logs(spark: SparkSession, data_dir: str) -> SalesTables:
-    return SalesTables(*(read_table(spark, data_dir, name) for name in LOG_NAMES))
+def read_change_logs(spark: SparkSession, source: Source) -> SalesTables:
+    """The three change logs. Absent ones are empty, as are those of a database."""
+    if isinstance(source, Database):
+        return SalesTables(*(small_table(spark, [], SCHEMAS[name]) for name in LOG_NAMES))
+    return SalesTables(*(read_optional_table(spark, source, name) for name in LOG_NAMES))
 
 
 def read_sales_with_layout(spark: SparkSession, data_dir: str, layout: Layout) -> SalesTables:

@@ -22,6 +22,14 @@ SCHEMAS = {
         "horizon_days string, top_products string, min_probability string"
     ),
     "forest_trees": f"tree_id bigint, model_name string, nodes array<struct<{_NODE}>>",
+    "model_runs": (
+        "run_id bigint, status string, started_at timestamp_ntz, finished_at timestamp_ntz, "
+        "history_rows bigint, accuracy double, feature_names array<string>"
+    ),
+    "run_trees": f"tree_id bigint, run_id bigint, nodes array<struct<{_NODE}>>",
+    "run_history": (
+        "history_id bigint, run_id bigint, product_id bigint, day date, total_sold bigint, sold int"
+    ),
 }
 
 

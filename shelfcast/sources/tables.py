@@ -5,32 +5,27 @@ example by its micro-batch. A write whose number the table has already reached i
 makes replays harmless.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.folders import list_names, read_text, write_text
 from shelfcast.sources.scratch import small_table
-from shelfcast.sources.versions import PART, WHOLE, VersionedFolder
+from shelfcast.sources.versions import PART, WHOLE, Version, VersionedFolder
 
+_MERGED = "merged"
+_PLACES = "_partitions.json"
 
-class StoredTable:
-    """A table that is replaced as a whole. Its files can be laid out so that filters skip most."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-    ) -> None:
+class _VersionedTable:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self._spark = spark
+        self._root = folder
         self._folder = VersionedFolder(spark, folder)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition_by = list(partition_by)
-        self._sort_by = list(sort_by)
 
     @property
     def version(self) -> int | None:
@@ -38,70 +33,97 @@ class StoredTable:
         latest = self._folder.latest()
         return latest.number if latest else None
 
+    @property
+    def first_version(self) -> int | None:
+        return min((stored.number for stored in self._folder.versions()), default=None)
+
     def has_reached(self, version: int | None) -> bool:
         current = self.version
         return version is not None and current is not None and version <= current
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        if not self.has_reached(version):
-            self._write_whole(rows, version)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were at ``version``; none before the first write."""
-        return self._read_whole(self._paths(version)[0])
-
-    def _write_whole(self, rows: DataFrame, version: int | None) -> None:
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        with self._folder.commit(WHOLE, version) as target:
-            rows.to(self._schema).write.parquet(target.path, partitionBy=self._partition_by)
-
-    def _paths(self, version: int | None) -> tuple[str | None, list[str]]:
-        """The folders of the last whole version up to ``version`` and of the parts since."""
-        whole, parts = None, []
-        for stored in self._folder.versions():
-            if version is not None and stored.number > version:
-                break
-            if stored.kind == WHOLE:
-                whole, parts = stored.path, []
-            else:
-                parts.append(stored.path)
-        return whole, parts
+    def _up_to(self, version: int | None) -> list[Version]:
+        return [v for v in self._folder.versions() if version is None or v.number <= version]
 
     def _parts_after(self, version: int) -> list[str]:
         return [v.path for v in self._folder.versions() if v.kind == PART and v.number > version]
 
-    def _read_whole(self, path: str | None) -> DataFrame:
-        return self._scan([path] if path else [], self._schema)
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> int:
+        with self._folder.commit(kind, version) as target:
+            rows.to(self._schema).write.parquet(target.path)
+        return target.number
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema
         if not paths:
             return small_table(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
-class AppendTable(StoredTable):
-    """A table that grows by batches of rows."""
+class StoredTable(_VersionedTable):
+    """A table that is replaced as a whole."""
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         if not self.has_reached(version):
-            with self._folder.commit(PART, version) as target:
-                rows.to(self._schema).write.parquet(target.path)
+            self._write(rows, WHOLE, version)
 
     def read(self, version: int | None = None) -> DataFrame:
-        whole, parts = self._paths(version)
-        return self._read_whole(whole).union(self._scan(parts, self._schema))
+        """The rows as they are now, or as they were at ``version``; none before the first write."""
+        return self._scan([stored.path for stored in self._up_to(version)[-1:]])
+
+
+class AppendTable(_VersionedTable):
+    """A table that grows by batches of rows.
+
+    Every ``fan_in`` batches are merged into one folder, every ``fan_in`` of those again, and so on.
+    The folders to read and the times that a row is rewritten thus grow only with the logarithm of
+    the number of batches. A merge writes only the rows that ``keep`` lets through.
+    """
+
+    fan_in = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        super().__init__(spark, folder, schema)
+        self._keep = keep
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        if self.has_reached(version):
+            return
+        number, tier = self._write(rows, PART, version), 0
+        while len(paths := self._tiers(number).get(tier, [])) >= self.fan_in:
+            tier += 1
+            self._write(self._keep(self._scan(paths)), f"{_MERGED}{tier:02d}", number)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were at ``version``."""
+        return self._scan([path for paths in self._tiers(version).values() for path in paths])
 
     def appended_after(self, version: int) -> DataFrame:
         """The rows that later versions than ``version`` appended."""
-        return self._scan(self._parts_after(version), self._schema)
+        return self._scan(self._parts_after(version))
+
+    def _tiers(self, version: int | None) -> dict[int, list[str]]:
+        """The folders in use, by how often their rows were merged."""
+        tiers: dict[int, list[str]] = {}
+        for stored in self._up_to(version):
+            tier = 0 if stored.kind == PART else int(stored.kind.removeprefix(_MERGED))
+            tiers.pop(tier - 1, None)
+            tiers.setdefault(tier, []).append(stored.path)
+        return tiers
 
 
-class KeyedTable(StoredTable):
+class KeyedTable(_VersionedTable):
     """A table with one row per key, in which null is a key value like any other.
 
     An upsert writes only the rows that it changes, and reading lays them over the last whole
-    version. After ``max_parts`` upserts they are folded into a new whole version.
+    version. That is kept in partitions, numbered by the expression ``partition`` over the keys,
+    which must have few values and no null. After ``max_parts`` upserts, the partitions that they
+    touched are written anew, and the new whole version points to the others where they are.
     """
 
     def __init__(
@@ -110,17 +132,21 @@ class KeyedTable(StoredTable):
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
+        partition: Column | int = 0,
         max_parts: int = 50,
     ) -> None:
-        super().__init__(spark, folder, schema, partition_by, sort_by)
+        super().__init__(spark, folder, schema)
         self._keys = list(keys)
+        self._partition = F.lit(partition)
         self._max_parts = max_parts
         self._part_schema = (
             StructType(list(self._schema)).add("_deleted", "boolean").add("_version", "long")
         )
 
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        if not self.has_reached(version):
+            self._write_whole(rows, version, {})
+
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_where: Column | bool = False
     ) -> None:
@@ -131,34 +157,75 @@ class KeyedTable(StoredTable):
             is_deleted = F.lit(delete_where).eqNullSafe(True)
             marks = {"_deleted": is_deleted, "_version": F.lit(target.number)}
             rows.withColumns(marks).to(self._part_schema).write.parquet(target.path)
-        if len(self._paths(target.number)[1]) >= self._max_parts:
-            self._write_whole(self.read(), target.number)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        whole, parts = self._paths(version)
-        return self._overlay(self._read_whole(whole), self._scan(parts, self._part_schema))
+        stored, parts = self._layout(target.number)
+        if len(parts) >= self._max_parts:
+            touched = self.partitions_of(self._scan(parts, self._part_schema))
+            untouched = {number: stored[number] for number in stored.keys() - touched}
+            self._write_whole(self.read(partitions=touched), target.number, untouched)
+
+    def read(
+        self, version: int | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows as they are now or were at ``version``, of all partitions or of some."""
+        return self._overlay(*self._layers(version, partitions))
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose keys occur in ``wanted``, picked out before the versions are merged."""
-        whole, parts = self._paths(version)
-        return self._overlay(
-            self._match(self._read_whole(whole), wanted, "left_semi"),
-            self._match(self._scan(parts, self._part_schema), wanted, "left_semi"),
-        )
+        """The rows whose keys occur in ``wanted``, read from only the partitions of those keys."""
+        layers = self._layers(version, self.partitions_of(wanted))
+        return self._overlay(*(self._match(layer, wanted, "left_semi") for layer in layers))
+
+    def partitions_of(self, keys: DataFrame) -> set[int]:
+        return {row[0] for row in keys.select(self._partition).distinct().collect()}
 
     def keys_upserted_after(self, version: int) -> DataFrame:
         """The keys that later versions than ``version`` upserted or deleted, once per version."""
         return self._scan(self._parts_after(version), self._part_schema).select(*self._keys)
 
+    def upserted_after(self, version: int) -> DataFrame:
+        """The current rows that later versions than ``version`` wrote."""
+        return self._newest(self._scan(self._parts_after(version), self._part_schema))
+
+    def _write_whole(self, rows: DataFrame, version: int | None, others: dict[int, str]) -> None:
+        with self._folder.commit(WHOLE, version) as target:
+            numbered = rows.to(self._schema).withColumn("partition", self._partition)
+            numbered.write.parquet(target.path, partitionBy="partition")
+            written = {
+                int(name.removeprefix("partition=")): target.path.rpartition("/")[2]
+                for name in list_names(self._spark, target.path)
+                if name.startswith("partition=")
+            }
+            write_text(self._spark, f"{target.path}/{_PLACES}", json.dumps(others | written))
+
+    def _layout(self, version: int | None) -> tuple[dict[int, str], list[str]]:
+        """The subfolder of each partition of the last whole version, and the parts since."""
+        whole, parts = None, []
+        for stored in self._up_to(version):
+            whole, parts = (stored, []) if stored.kind == WHOLE else (whole, [*parts, stored.path])
+        places = json.loads(read_text(self._spark, f"{whole.path}/{_PLACES}")) if whole else {}
+        return {int(number): name for number, name in places.items()}, parts
+
+    def _layers(
+        self, version: int | None, partitions: Collection[int] | None
+    ) -> tuple[DataFrame, DataFrame]:
+        stored, parts = self._layout(version)
+        changes = self._scan(parts, self._part_schema)
+        if partitions is not None:
+            stored = {number: stored[number] for number in stored if number in partitions}
+            changes = changes.where(self._partition.isin(*partitions))
+        paths = [f"{self._root}/{name}/partition={number}" for number, name in stored.items()]
+        return self._scan(paths), changes
+
     def _overlay(self, whole: DataFrame, parts: DataFrame) -> DataFrame:
+        return self._match(whole, parts, "left_anti").union(self._newest(parts))
+
+    def _newest(self, parts: DataFrame) -> DataFrame:
         values = [name for name in self._part_schema.names if name not in self._keys]
-        newest = (
+        return (
             parts.groupBy(*self._keys)
             .agg(*(F.max_by(name, "_version").alias(name) for name in values))
             .where(~F.col("_deleted"))
             .select(*self._schema.names)
         )
-        return self._match(whole, parts, "left_anti").union(newest)
 
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.select(*(F.col(key).alias(f"_{key}") for key in self._keys))

@@ -34,12 +34,12 @@ class VersionedFolder:
         self._folder = folder
 
     def versions(self) -> list[Version]:
-        """Oldest first. A whole version follows the part of the same number, which it includes."""
+        """Oldest first. A part comes before other versions of its number, which include it."""
         versions = []
         for name in list_names(self._spark, f"{self._folder}/_committed"):
             number, kind, _ = name.split("-")
             versions.append(Version(int(number), kind, f"{self._folder}/{name}"))
-        return sorted(versions, key=lambda version: (version.number, version.kind == WHOLE))
+        return sorted(versions, key=lambda one: (one.number, one.kind != PART, one.kind))
 
     def latest(self) -> Version | None:
         versions = self.versions()

@@ -1,17 +1,20 @@
 """The stored feature table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.features import calendar_features
-from shelfcast.operators.changes import REMOVED
+from shelfcast.functions.features import LAG_FEATURES, calendar_features
+from shelfcast.operators.blocks import days_behind
+from shelfcast.operators.changes import REMOVED, apply_changes
 from shelfcast.operators.daily import PRODUCT_DAY
-from shelfcast.operators.feature_changes import feature_differences
+from shelfcast.operators.feature_changes import feature_differences, stale_blocks
 from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.panel import feature_rows
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import KeyedTable
-from shelfcast.state.totals import MaintainedTotals
+from shelfcast.sources.tables import KeyedTable, StoredTable
+from shelfcast.state.totals import MaintainedTotals, TotalsTable
 
 FEATURE_TABLE_SCHEMA = """
     day date, product_id bigint, total_sold bigint, sold int,
@@ -21,27 +24,47 @@ FEATURE_TABLE_SCHEMA = """
 
 
 class FeatureTable(KeyedTable):
-    """The panel with its features, partitioned by year because training reads whole years."""
+    """The panel with its features, partitioned by year because training reads whole years.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, FEATURE_TABLE_SCHEMA, PRODUCT_DAY, partition_by=["year"])
+    The catalog that each version was built from is kept beside it.
+    """
 
-    def rebuild(self, history: SalesHistory, version: int | None = None) -> None:
-        self.replace(feature_rows(history), version)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, FEATURE_TABLE_SCHEMA, PRODUCT_DAY, partition=F.year("day"))
+        self._catalog = StoredTable(spark, f"{folder}/catalog", "product_id bigint")
 
-    def catch_up(self, totals: MaintainedTotals) -> DataFrame:
-        """Upsert and delete the rows that newer totals alter, and return those differences.
+    def catch_up(self, totals: MaintainedTotals, base_products: DataFrame) -> DataFrame:
+        """Upsert and delete the rows that newer totals and products alter, and return those.
 
-        On first use the table is built from the base tables' totals.
+        On first use the table is built from the base tables.
         """
-        reflected = self.version or 0
-        old, new = totals.history(reflected), totals.history(totals.table.version)
-        self.rebuild(old, reflected)
-        changed_days = totals.table.keys_upserted_after(reflected)
-        differences = materialize(feature_differences(old, new, changed_days))
+        products = base_products.select("product_id")
+        if self.version is None:
+            base_version = totals.journal.base_version
+            self._catalog.replace(products, base_version)
+            self.replace(feature_rows(self._history(totals.table, base_version)), base_version)
+        reflected, latest = self.version, totals.table.version
+        if reflected == latest:
+            change = F.lit(None).cast("string").alias("change")
+            return self._scan([]).select(
+                "day", "product_id", change, "total_sold", "sold", *LAG_FEATURES
+            )
+
+        catalog = apply_changes(products, totals.journal.changes().products, "product_id")
+        self._catalog.replace(catalog, latest)
+        old, new = (self._history(totals.table, version) for version in (reflected, latest))
+        stale = materialize(stale_blocks(old, new, totals.table.keys_upserted_after(reflected)))
+        months = totals.table.partitions_of(days_behind(stale))
+        old = replace(old, totals=totals.table.read(reflected, months))
+        new = replace(new, totals=totals.table.read(latest, months))
+        differences = materialize(feature_differences(old, new, stale))
         self.upsert(
             differences.withColumns(calendar_features(F.col("day"))),
-            totals.table.version,
+            latest,
             delete_where=F.col("change") == REMOVED,
         )
         return differences
+
+    def _history(self, totals: TotalsTable, version: int) -> SalesHistory:
+        catalog, calendar = self._catalog.read(version), totals.calendar(version)
+        return SalesHistory(totals.read(version), catalog, catalog.count(), calendar)

@@ -1,5 +1,7 @@
 """The changes received so far, from all three logs."""
 
+import hashlib
+import logging
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.errors import StaleStateError
 from shelfcast.operators.changes import latest_changes
-from shelfcast.sources.folders import create_marker, list_names, size_in_bytes
+from shelfcast.sources.folders import file_stamps, read_text, write_text
 from shelfcast.sources.inputs import table_path
 from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_KEYS, TABLE_NAMES, SalesTables
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import AppendTable
+from shelfcast.sources.versions import Version, VersionedFolder
+
+logger = logging.getLogger(__name__)
 
 
 def combine_logs(logs: Iterable[DataFrame], names: Sequence[str] = LOG_NAMES) -> DataFrame:
@@ -26,27 +31,34 @@ def combine_logs(logs: Iterable[DataFrame], names: Sequence[str] = LOG_NAMES) ->
 
 
 class ChangeJournal:
-    """Batches of changes, numbered from 1. Version 0 stands for the base tables as they are.
+    """Numbered batches of changes to one snapshot of the base tables, which is ``base_version``.
 
     A change is taken in only if it is later than every recorded one of its key, deletes included.
     Logs may therefore be cumulative or rotated, overlap, repeat or arrive out of order.
+
+    A snapshot is known by the caller's ``snapshot_id``, or else by the paths, lengths and
+    modification times of its files. A new one is taken to hold the changes recorded so far, so the
+    journal begins afresh, under the next version.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str, snapshot_id: str | None = None
+    ) -> None:
         """Open the journal in ``output_dir`` of the changes to the tables in ``data_dir``."""
-        folder = f"{output_dir}/change_journal"
-        _require_same_base(spark, data_dir, folder)
+        snapshot_id = snapshot_id or _fingerprint(spark, data_dir)
+        base = _open_base(spark, f"{output_dir}/change_journal", snapshot_id)
+        self.base_version = base.number
         self._log_schemas = {name: StructType.fromDDL(SCHEMAS[name]) for name in LOG_NAMES}
         fields = {field.name: field for schema in self._log_schemas.values() for field in schema}
         schema = StructType(list(fields.values())).add("log", "string").add("row_key", "long")
-        self._table = AppendTable(spark, folder, schema)
+        self._table = AppendTable(spark, base.path, schema)
 
     @property
     def version(self) -> int:
-        return self._table.version or 0
+        return self._table.version or self.base_version
 
     def record(self, changes: DataFrame) -> None:
-        """Add what is news in ``changes``, which come from ``combine_logs``, as the next batch."""
+        """Add what is news in ``changes`` from ``combine_logs``, if anything, as the next batch."""
         recorded = self._table.read().select(
             F.struct("log", "row_key", "change_id").alias("recorded")
         )
@@ -56,7 +68,9 @@ class ChangeJournal:
             F.col("change_id") <= F.col("recorded.change_id"),
         ]
         latest = latest_changes(changes, "log", "row_key")
-        self._table.append(latest.join(recorded, is_outdated, "left_anti"))
+        news = materialize(latest.join(recorded, is_outdated, "left_anti"))
+        if not news.isEmpty():
+            self._table.append(news, self.version + 1)
 
     def changes(self, up_to: int | None = None) -> SalesTables:
         """The recorded changes as three logs: all of them, or those up to a version."""
@@ -74,16 +88,20 @@ class ChangeJournal:
         )
 
 
-def _require_same_base(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Note the base tables' sizes on first use, and stop if they are ever found to differ.
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    stamps = [file_stamps(spark, table_path(data_dir, name)) for name in TABLE_NAMES]
+    return hashlib.sha256(repr(stamps).encode()).hexdigest()
 
-    Old changes laid over a newer copy of the tables would silently give wrong results.
-    """
-    sizes = "-".join(str(size_in_bytes(spark, table_path(data_dir, name))) for name in TABLE_NAMES)
-    noted = list_names(spark, f"{folder}/_base")
-    if not noted:
-        create_marker(spark, f"{folder}/_base/{sizes}")
-    elif sizes not in noted:
-        raise StaleStateError(
-            f"The tables in {data_dir} have changed since {folder} began. Use a new output folder."
-        )
+
+def _open_base(spark: SparkSession, folder: str, snapshot_id: str) -> Version:
+    """The subfolder for the changes to a snapshot, numbered after all changes to earlier ones."""
+    bases = VersionedFolder(spark, folder)
+    latest, number = bases.latest(), 0
+    if latest:
+        if read_text(spark, f"{latest.path}/_snapshot") == snapshot_id:
+            return latest
+        logger.warning("The base tables are new, so the journal in %s begins afresh", folder)
+        number = max(latest.number + 1, VersionedFolder(spark, latest.path).next_number())
+    with bases.commit(number=number) as base:
+        write_text(spark, f"{base.path}/_snapshot", snapshot_id)
+    return base

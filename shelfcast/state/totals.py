@@ -3,71 +3,103 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.changes import apply_changes, total_differences, total_increments
-from shelfcast.operators.daily import (
-    PRODUCT_DAY,
-    TOTALS_SCHEMA,
-    add_totals,
-    net_totals,
-    within_range,
-)
-from shelfcast.operators.history import SalesHistory
+from shelfcast.operators.changes import total_differences, total_increments
+from shelfcast.operators.daily import PRODUCT_DAY, TOTALS_SCHEMA, add_totals, net_totals
+from shelfcast.periods import Period
 from shelfcast.sources.inputs import read_sales
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import KeyedTable
+from shelfcast.sources.tables import KeyedTable, StoredTable
 from shelfcast.state.journal import ChangeJournal
 
+_DIFFERENCES_SCHEMA = """
+    product_id bigint, day date, change string, old_total bigint, new_total bigint
+"""
+
 
 class TotalsTable(KeyedTable):
-    """``line_count`` and ``total_sold`` for each product and day that has a line.
+    """``line_count`` and ``total_sold`` for each product and day that has a line, by month.
 
     Lines without a product are kept under a null id, because they too extend the calendar.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, TOTALS_SCHEMA, PRODUCT_DAY, sort_by=["day"])
+        month = F.year("day") * 100 + F.month("day")
+        super().__init__(spark, folder, TOTALS_SCHEMA, PRODUCT_DAY, partition=month)
 
     def add(self, increments: DataFrame, version: int) -> None:
         """Add to the counts and totals, once per version. A row left without lines is deleted."""
         if self.version is None:
-            self.replace(increments, version)
+            by_month = increments.withColumn("month", self._partition).hint("rebalance", "month")
+            self.replace(by_month, version)
         elif not self.has_reached(version):
             increments = materialize(increments)
-            stored = within_range(self.lookup(increments), of=increments, key="day")
             is_empty = F.col("line_count") == 0
-            self.upsert(add_totals(stored, increments), version, delete_where=is_empty)
+            self.upsert(add_totals(self.lookup(increments), increments), version, is_empty)
+
+    def reset(self, totals: DataFrame, version: int) -> None:
+        """Make the table equal to ``totals``, writing only the rows that differ."""
+        if self.version is not None:
+            negated = {name: -F.col(name) for name in ("line_count", "total_sold")}
+            totals = add_totals(totals, self.read().withColumns(negated)).where(
+                (F.col("line_count") != 0) | (F.col("total_sold") != 0)
+            )
+        self.add(totals, version)
 
     def of_products(self) -> DataFrame:
         """The current totals of the lines that name a product."""
         return self.read().where(F.col("product_id").isNotNull())
 
+    def calendar(self, version: int) -> Period:
+        """The days from the first to the last total, read from only the outermost months."""
+        stored, parts = self._layout(version)
+        months = sorted(stored.keys() | self.partitions_of(self._scan(parts)))
+        while months:
+            outermost = self.read(version, {months[0], months[-1]})
+            first, last = outermost.agg(F.min("day"), F.max("day")).first()
+            found = {day.year * 100 + day.month for day in (first, last) if day}
+            emptied = {months[0], months[-1]} - found
+            if not emptied:
+                return Period(first, last)
+            months = [month for month in months if month not in emptied]
+        return Period.empty()
+
     def differences_since(self, version: int) -> DataFrame:
         """How the products' totals differ now from what they were at ``version``."""
-        keys = self.keys_upserted_after(version).where(F.col("product_id").isNotNull())
-        return total_differences(self.lookup(keys, version), self.lookup(keys))
+        old = self.lookup(self.keys_upserted_after(version), version)
+        has_product = F.col("product_id").isNotNull()
+        new = self.upserted_after(version)
+        return total_differences(old.where(has_product), new.where(has_product))
 
 
 class MaintainedTotals:
-    """The daily totals of fixed base tables and a growing journal of changes to them."""
+    """The daily totals of base tables and a growing journal of changes to them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
-        """Open the tables in ``output_dir``, storing the totals of ``data_dir`` on first use."""
-        self._base = read_sales(spark, data_dir)
-        self.journal = ChangeJournal(spark, data_dir, output_dir)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str, snapshot_id: str | None = None
+    ) -> None:
+        """Open the tables in ``output_dir``, adding up those of ``data_dir`` if they are new."""
+        self._base = read_sales(spark, data_dir, with_catalog=False)
+        self.journal = ChangeJournal(spark, data_dir, output_dir, snapshot_id)
         self.table = TotalsTable(spark, f"{output_dir}/daily_totals")
-        self.table.add(net_totals(self._base.lines, self._base.headers), version=0)
+        self._reports = StoredTable(spark, f"{output_dir}/total_changes", _DIFFERENCES_SCHEMA)
+        if not self.table.has_reached(self.journal.base_version):
+            totals = net_totals(self._base.lines, self._base.headers)
+            self.table.reset(totals, self.journal.base_version)
 
     def apply(self, changes: DataFrame) -> None:
         """Record combined change logs, and upsert and delete the totals that they alter."""
         self.journal.record(changes)
         reflected = self.table.version
-        increments = total_increments(
-            self._base, self.journal.changes(reflected), self.journal.changes_after(reflected)
-        )
-        self.table.add(increments, self.journal.version)
-
-    def history(self, version: int) -> SalesHistory:
-        """The totals, catalog and calendar as they were at ``version``."""
-        products = self._base.products.select("product_id")
-        catalog = apply_changes(products, self.journal.changes(version).products, "product_id")
-        return SalesHistory.of_totals(self.table.read(version), catalog)
+        if reflected < self.journal.version:
+            increments = total_increments(
+                self._base, self.journal.changes(reflected), self.journal.changes_after(reflected)
+            )
+            self.table.add(increments, self.journal.version)
+
+    def report(self) -> DataFrame:
+        """Store and return the differences that no earlier report has listed."""
+        reported = self._reports.version or self.table.first_version
+        if reported == self.table.version:
+            return self._reports.read().limit(0)
+        self._reports.replace(self.table.differences_since(reported), self.table.version)
+        return self._reports.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.features import LAG_FEATURES, LOOK_BACK_DAYS
-from shelfcast.models.saved import load_saved_forest
+from shelfcast.models.saved import DEFAULT_MODEL, SavedModel
 from shelfcast.operators.daily import (
     PRODUCT_DAY,
     TOTALS_SCHEMA,
@@ -16,7 +16,7 @@ from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.panel import first_forecast_rows
 from shelfcast.operators.ranking import most_probable_first, with_position
 from shelfcast.operators.requests import answers_by_request, parse_requests
-from shelfcast.parameters import CURRENT_MODEL, WIDEST_REQUEST
+from shelfcast.parameters import WIDEST_REQUEST
 from shelfcast.plans.saved_model import saved_model_lists
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.scratch import materialize, output_folder
@@ -37,14 +37,14 @@ def stream_next_day_scores(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Keep every product's features, probability and rank for the next day current as lines come.
 
     The last day of sales only moves forward, so totals more than 30 days before it can never matter
     again and are not kept.
     """
-    forest = load_saved_forest(spark, data_dir, model_name)
+    forest = model.load(spark, data_dir)
     products = read_table(spark, data_dir, "products")
     headers = read_table(spark, data_dir, "sale_headers")
     folder = f"{output_folder(spark, output_dir)}/next_day_scores"
@@ -71,13 +71,13 @@ def stream_request_answers(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    model_name: str = CURRENT_MODEL,
+    model: SavedModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Answer or reject a stream of forecast requests, each exactly once however late a copy comes.
 
     The forecast behind the answers is made once, when the job starts.
     """
-    lists = materialize(saved_model_lists(spark, data_dir, WIDEST_REQUEST, model_name))
+    lists = materialize(saved_model_lists(spark, data_dir, WIDEST_REQUEST, model))
     folder = f"{output_folder(spark, output_dir)}/request_answers"
     answers = AppendTable(spark, f"{folder}/answers", _ANSWERS_SCHEMA)
 

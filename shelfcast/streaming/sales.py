@@ -9,7 +9,7 @@ from shelfcast.operators.daily import dated_lines, net_totals, within_range
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.scratch import output_folder
-from shelfcast.sources.tables import AppendTable, KeyedTable, StoredTable
+from shelfcast.sources.tables import AppendTable, KeyedTable
 from shelfcast.state.journal import combine_logs
 from shelfcast.state.totals import MaintainedTotals, TotalsTable
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -26,19 +26,24 @@ def stream_sales_join(
     folder = f"{output_folder(spark, output_dir)}/sales_join"
     line_schema = SCHEMAS["sale_details"]
     seen = AppendTable(spark, f"{folder}/headers", "sale_id bigint, sold_at timestamp_ntz")
-    waiting = StoredTable(spark, f"{folder}/waiting_lines", line_schema)
     matched = AppendTable(
         spark, f"{folder}/matched_lines", f"{line_schema}, sold_at timestamp_ntz, day date"
     )
 
+    def without_header(lines: DataFrame) -> DataFrame:
+        return lines.join(within_range(seen.read(), of=lines), "sale_id", "left_anti")
+
+    # A header comes once, so a line that it has met can stay here until a merge drops it.
+    waiting = AppendTable(spark, f"{folder}/waiting_lines", line_schema, keep=without_header)
+
     def match(batch: DataFrame, number: int) -> None:
         seen.append(batch.where("is_header"), number)
+        new_headers = seen.appended_after(number - 1)
         new_lines = batch.where(~F.col("is_header")).drop("is_header", "sold_at")
-        lines = waiting.read(number - 1).unionByName(new_lines)
-        earlier_headers = within_range(seen.read(number - 1), of=new_lines)
-        headers = earlier_headers.union(seen.appended_after(number - 1))
-        matched.append(dated_lines(lines, headers), number)
-        waiting.replace(lines.join(headers, "sale_id", "left_anti"), number)
+        headers = within_range(seen.read(), of=new_lines)
+        released = dated_lines(within_range(waiting.read(number - 1), of=new_headers), new_headers)
+        matched.append(dated_lines(new_lines, headers).unionByName(released), number)
+        waiting.append(new_lines.join(headers, "sale_id", "left_anti"), number)
 
     header_stream = read_stream(spark, data_dir, "sale_headers", pace).select(
         "sale_id", "sold_at", F.lit(True).alias("is_header")
@@ -74,17 +79,23 @@ def stream_daily_sales(
 
 
 def stream_change_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    snapshot_id: str | None = None,
 ) -> DataFrame:
     """Keep daily totals right under streams of changes to the headers and the lines.
 
-    Changes may come out of order and more than once. An older one never undoes a newer one.
+    Changes may come out of order and more than once. An older one never undoes a newer one. On
+    a new snapshot of the base tables, the logs are taken in again from their start.
     """
     folder = f"{output_folder(spark, output_dir)}/change_totals"
-    totals = MaintainedTotals(spark, data_dir, folder)
+    totals = MaintainedTotals(spark, data_dir, folder, snapshot_id)
     names = ("header_changes", "detail_changes")
     logs = [read_stream(spark, data_dir, name, pace) for name in names]
-    run_stream(combine_logs(logs, names), lambda changes, _: totals.apply(changes), folder, pace)
+    progress = f"{folder}/base-{totals.journal.base_version}"
+    run_stream(combine_logs(logs, names), lambda changes, _: totals.apply(changes), progress, pace)
     return totals.table.of_products().drop("line_count")
 
 

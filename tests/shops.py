@@ -29,6 +29,9 @@ _COLUMNS = {
     "detail_changes": _CHANGE | _LINE,
     "forecast_requests": {"request_id": _ID, "requested_at": _TIME, **_PARAMETERS},
     "forest_trees": {"tree_id": _ID, "model_name": _TEXT, "nodes": NODES},
+    "model_runs": {"run_id": _ID, "status": _TEXT, "finished_at": _TIME},
+    "run_trees": {"tree_id": _ID, "run_id": _ID, "nodes": NODES},
+    "run_history": {"run_id": _ID, "product_id": _ID, "day": pa.date32(), "sold": _INT},
     "part": {"p_partkey": _ID},
     "orders": {"o_orderkey": _ID, "o_orderdate": _TIME},
     "lineitem": {"l_orderkey": _ID, "l_partkey": _ID, "l_quantity": _REAL},

@@ -1,10 +1,10 @@
 """Fitting the forest."""
 
+import random
 from dataclasses import replace
 from datetime import date
 from unittest.mock import Mock
 
-import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast.errors import InsufficientDataError
 from shelfcast.functions.features import FEATURES
 from shelfcast.models import fitting
-from shelfcast.models.fitting import ForestSettings, fit_forest, training_cells
+from shelfcast.models.fitting import ForestSettings, fit_forest, training_rows
 from shelfcast.models.training import train
-from shelfcast.operators.history import SalesHistory, load_history
+from shelfcast.operators.forecast import daily_lists
+from shelfcast.operators.history import load_history
 from shelfcast.operators.panel import feature_rows
+from shelfcast.parameters import ForecastRequest
 from shelfcast.periods import Period
 from shelfcast.sources.inputs import read_sales
 from tests import shops
@@ -46,7 +48,7 @@ def test_the_finest_settings_single_out_one_product_and_day(spark, tmp_path, cat
     sale_days = [date(year, 1, 6) for year in range(2016, 2025)]
     tables = shops.tables_of_sales(catalog, [(5, day) for day in sale_days])
     history = load_history(read_sales(spark, shops.write_shop(tmp_path, tables)))
-    finest = ForestSettings(20, max_depth=30, min_leaf_share=0, ranges_per_month=31)
+    finest = ForestSettings(20, max_depth=30)
     forest = fit_forest(history, TRAINING_YEARS, finest).forest
     scored = forest.score(feature_rows(history, Period.year(2024)))
     best, second = scored.orderBy(F.desc("sale_probability")).take(2)
@@ -54,6 +56,51 @@ def test_the_finest_settings_single_out_one_product_and_day(spark, tmp_path, cat
     assert best.sale_probability > second.sale_probability
 
 
+def test_the_default_forest_tells_apart_the_weekdays_of_many_products(spark, tmp_path):
+    rng = random.Random(0)
+    weekdays = {product: rng.randrange(7) for product in range(160)}
+    days = shops.days_between(date(2023, 1, 1), date(2024, 4, 29))
+    sales = [(p, day) for p in weekdays for day in days if day.weekday() == weekdays[p]]
+    data_dir = shops.write_shop(tmp_path, shops.tables_of_sales(weekdays, sales))
+    history = load_history(read_sales(spark, data_dir))
+    lists = daily_lists(history, fit_forest(history, TRAINING_YEARS).forest, ForecastRequest())
+    listed = [(p.product_id, row.day) for row in lists.collect() for p in row.products]
+    # Chance would get 7 of the 50 right.
+    assert sum(weekdays[product] == day.weekday() for product, day in listed) >= 20
+
+
+def test_the_default_forest_finds_a_yearly_peak_of_one_day(spark, tmp_path):
+    rng, products, peak = random.Random(0), range(30), (2, 14)
+    days = shops.days_between(date(2020, 1, 1), date(2024, 3, 1))
+    sales = [
+        (product, day)
+        for product in products
+        for day in days
+        if rng.random() < (0.95 if (day.month, day.day) == peak else 0.05)
+    ]
+    data_dir = shops.write_shop(tmp_path, shops.tables_of_sales(products, sales))
+    history = load_history(read_sales(spark, data_dir))
+    february = feature_rows(history, Period(date(2024, 2, 1), date(2024, 2, 29)))
+    scored = fit_forest(history, TRAINING_YEARS).forest.score(february)
+    means = dict(scored.groupBy("day").avg("sale_probability").collect())
+    assert means.pop(date(2024, *peak)) > max(means.values()) + 0.1
+
+
+def test_the_sample_keeps_its_bound_and_the_classes_their_weight(history):
+    bounded = replace(FEW_TREES, max_training_rows=2_000)
+    rows, labels = feature_rows(history, TRAINING_YEARS), history.count_labels(TRAINING_YEARS)
+    sample = sorted(training_rows(rows, labels, bounded).collect())
+    assert 1_500 < len(sample) <= 2_000 < labels.rows
+    assert sum(row.sold for row in sample) == labels.sold
+    assert sample == sorted(training_rows(rows.repartition(7), labels, bounded).collect())
+    unbounded = replace(bounded, max_training_rows=None)
+    assert training_rows(rows, labels, unbounded).count() == labels.rows
+
+    fitted = fit_forest(history, TRAINING_YEARS, bounded)
+    assert fitted.labels == labels
+    assert fitted.forest.base_probability == pytest.approx(0.5, abs=0.05)
+
+
 def test_the_classes_weigh_the_same_however_rare_sales_are(history, fitted):
     assert fitted.labels == history.count_labels(TRAINING_YEARS)
     assert fitted.labels.sold < 0.1 * fitted.labels.rows
@@ -66,8 +113,7 @@ def test_a_constant_feature_has_no_importance(fitted):
     assert sum(fitted.importances.values()) == pytest.approx(1)
 
 
-def test_fitted_trees_are_well_formed_and_split_on_real_ids(history, fitted):
-    ids = {row.product_id for row in history.catalog.collect()}
+def test_fitted_trees_are_well_formed_and_split_on_real_ids(fitted):
     id_thresholds = set()
     for tree in fitted.forest.trees.collect():
         children = []
@@ -80,20 +126,18 @@ def test_fitted_trees_are_well_formed_and_split_on_real_ids(history, fitted):
                 children += node[2:4]
         assert sorted(children) == list(range(1, len(tree.nodes)))
         id_thresholds |= {node.threshold for node in tree.nodes if node.feature == "product_id"}
-    assert id_thresholds <= ids and max(id_thresholds) > FEW_TREES.product_ranges
+    # Product 7 has a third of the lines.
+    assert {6.5, 7.5} <= id_thresholds
 
 
-def test_the_tree_table_scores_real_values_as_mllib_scores_their_ranges(history, monkeypatch):
+def test_the_tree_table_scores_as_mllib_does(history, monkeypatch):
     export = Mock(wraps=fitting._tree_table)
     monkeypatch.setattr(fitting, "_tree_table", export)
     forest = fit_forest(history, Period.before_year(2025), FEW_TREES).forest
-    _, model, range_ends = export.call_args.args
+    model = export.call_args.args[1]
 
-    rows = forest.score(feature_rows(history)).select(*FEATURES, "sale_probability").toPandas()
-    for name, ends in range_ends.items():
-        rows[name] = np.searchsorted(ends, rows[name])
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    scored = model.transform(assembler.transform(history.totals.sparkSession.createDataFrame(rows)))
+    scored = model.transform(assembler.transform(forest.score(feature_rows(history))))
     difference = F.abs(F.col("prediction") - F.col("sale_probability"))
     assert scored.agg(F.max(difference)).first()[0] < 1e-12
 
@@ -113,21 +157,6 @@ def test_a_cut_forest_is_the_one_fitted_with_that_depth(history, fitted):
     assert rows.agg(F.max(F.abs(F.col("cut") - F.col("shallow")))).first()[0] < 1e-12
 
 
-def test_more_products_of_the_same_kinds_add_weight_but_no_cells(history):
-    def cell_and_row_counts(copies):
-        ids = F.explode(F.sequence(F.col("product_id") * 10, F.col("product_id") * 10 + copies - 1))
-        totals, catalog = (
-            table.where("product_id < 100").withColumn("product_id", ids)
-            for table in (history.totals, history.catalog)
-        )
-        rows = feature_rows(SalesHistory.of_totals(totals, catalog))
-        cells = training_cells(rows, {"product_id": [199, 399]})
-        return cells.agg(F.count("*"), F.sum("row_count")).first()
-
-    cells, rows = cell_and_row_counts(1)
-    assert cell_and_row_counts(10) == (cells, 10 * rows)
-
-
 @pytest.mark.parametrize(
     "sales, reason",
     [

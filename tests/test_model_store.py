@@ -6,17 +6,19 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.errors import InvalidParameterError, ModelUnavailableError
+from shelfcast.errors import InvalidParameterError, ModelUnavailableError, WeakModelError
 from shelfcast.models.fitting import ForestSettings
-from shelfcast.models.saved import load_saved_forest
+from shelfcast.models.saved import SavedModel, load_saved_forest
 from shelfcast.models.store import ModelStore
 from shelfcast.models.training import train
 from shelfcast.operators.forecast import forecast
 from shelfcast.operators.history import load_history
 from shelfcast.plans import model_lifecycle
-from shelfcast.sources.inputs import read_sales
+from shelfcast.plans.end_to_end import batch_forecast_report, forecast_top_products
+from shelfcast.plans.forecasting import recursive_forecast
+from shelfcast.sources.inputs import read_change_logs, read_sales
 from tests import shops
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, files_under
 
 FEW_TREES = ForestSettings(trees=5, max_depth=4)
 UNTRAINED = ("ok", False, None, None, None)
@@ -43,9 +45,9 @@ def test_a_stored_run_forecasts_exactly_as_the_fitted_one(spark, run, tmp_path):
 
 
 def test_an_exported_run_is_a_saved_model_like_any(spark, run, tmp_path):
-    ModelStore.under(spark, tmp_path).save(run)
+    ModelStore(spark, tmp_path).save(run)
     data_dir = tmp_path / "data"
-    for name in ("current", "again"):
+    for name in (None, "again"):
         model_lifecycle.stored_model_export(spark, tmp_path, data_dir, name)
     with pytest.raises(InvalidParameterError, match="already"):
         model_lifecycle.stored_model_export(spark, tmp_path, data_dir, "again")
@@ -53,7 +55,7 @@ def test_an_exported_run_is_a_saved_model_like_any(spark, run, tmp_path):
     with pytest.raises(InvalidParameterError, match="must be a folder"):
         model_lifecycle.stored_model_export(spark, tmp_path, tmp_path)
 
-    current, again = (load_saved_forest(spark, data_dir, name) for name in ("current", "again"))
+    current, again = (load_saved_forest(spark, data_dir, name) for name in ("run_1", "again"))
     assert current.trees.union(again.trees).select("tree_id").distinct().count() == 10
     assert_same_rows(forecast(run.history, again, 3), forecast(run.history, run.fitted.forest, 3))
 
@@ -97,5 +99,39 @@ def test_retraining_replaces_the_start_up_model_and_its_history(spark, tmp_path)
     assert started_at < trained.updated_at < retrained.updated_at < datetime.now()
     status = model_lifecycle.stored_model_status(spark, tmp_path).first()
     assert status == ("ok", True, retrained.updated_at, 48, retrained.accuracy)
-    served = model_lifecycle.stored_model_forecast(spark, tmp_path, horizon_days=2).first()
-    assert {day.day: day.product_count for day in served.days} == {"2024-01-10": 4, "2024-01-11": 4}
+    served = model_lifecycle.stored_model_forecast(spark, tmp_path, horizon_days=2)
+    assert sorted(served["day", "run_id", "product_count"].collect()) == [
+        (date(2024, 1, 10), 2, 4),
+        (date(2024, 1, 11), 2, 4),
+    ]
+
+
+def test_the_same_call_is_answered_by_the_new_model_after_retraining(spark, sample_shop, tmp_path):
+    rows = model_lifecycle.retrain_and_serve(spark, sample_shop, tmp_path, settings=FEW_TREES)
+    tables, logs = read_sales(spark, sample_shop), read_change_logs(spark, sample_shop)
+    runs = ModelStore(spark, tmp_path).complete_runs()
+    for run_no, history in enumerate([load_history(tables), load_history(tables, logs)], start=1):
+        own = rows.where(F.col("run_no") == run_no)
+        columns = rows.columns[1:-2]
+        assert_same_rows(own[columns], forecast(history, runs[run_no - 1].forest(), 10)[columns])
+        summary = own.agg(F.sum("rank"), F.collect_set("history_rows")).first()
+        assert summary == (10 * 15, [history.panel_rows()])
+
+    answer = recursive_forecast(spark, sample_shop, model=SavedModel(store=str(tmp_path)))
+    assert_same_rows(answer, forecast(load_history(tables), runs[1].forest(), 10)[answer.columns])
+
+
+@pytest.mark.parametrize(
+    "job", [model_lifecycle.retrain_model, forecast_top_products, batch_forecast_report]
+)
+def test_a_model_far_below_the_baseline_is_not_put_to_use(spark, run, tmp_path, job):
+    # The odd products sell until the training years end, and the even ones from then on.
+    days = shops.days_between(date(2023, 12, 31), date(2024, 6, 30))
+    sales = [(product + (day.year == 2024), day) for product in range(1, 40, 2) for day in days]
+    data_dir = shops.write_shop(tmp_path / "data", shops.tables_of_sales(range(1, 41), sales))
+    in_use = ModelStore(spark, tmp_path / "output").save(run)
+    before = files_under(tmp_path)
+    with pytest.raises(WeakModelError, match="ROC area"):
+        job(spark, data_dir, tmp_path / "output", settings=FEW_TREES)
+    assert files_under(tmp_path) == before
+    assert ModelStore(spark, tmp_path / "output").current() == in_use

@@ -37,7 +37,7 @@ def test_a_horizon_beyond_30_days_is_rejected(job):
         job(None, "no/such/folder", horizon_days=31)
 
 
-@pytest.mark.parametrize("setting", [{"trees": 0}, {"max_depth": 31}, {"ranges_per_month": 0}])
+@pytest.mark.parametrize("setting", [{"trees": 0}, {"max_depth": 31}, {"max_training_rows": 9}])
 def test_impossible_forest_settings_are_rejected(setting):
     with pytest.raises(InvalidParameterError):
         ForestSettings(**setting)

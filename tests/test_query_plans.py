@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfcast.cli import JOBS
-from shelfcast.operators.changes import latest_sales
+from shelfcast.operators.changes import latest_sales, total_increments
 from shelfcast.operators.daily import net_totals, resolved_lines, sales_since
 from shelfcast.periods import Period
 from shelfcast.sources.inputs import read_change_logs, read_sales
+from shelfcast.sources.tables import AppendTable
 from tests import shops
 
 
@@ -108,3 +109,30 @@ def test_a_hot_sale_is_still_split_after_change_logs(spark, request, hot_shop, l
     logs = read_change_logs(spark, request.getfixturevalue(logs_of))
     tables = latest_sales(read_sales(spark, hot_shop), logs)
     assert final_plan(net_totals(tables.lines, tables.headers)).count("Join(skew=true)") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_lines_of_a_moved_hot_sale_are_split(spark, hot_shop, five_day_shop):
+    applied, fresh = (read_change_logs(spark, shop) for shop in (five_day_shop, hot_shop))
+    increments = total_increments(read_sales(spark, hot_shop), applied, fresh)
+    assert "Join(skew=true)" in final_plan(increments)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_stream_join_splits_a_hot_sale(spark, hot_shop, monkeypatch):
+    plans, append = [], AppendTable.append
+
+    def noting_plans(table, rows, version):
+        if "day" in rows.columns:
+            plans.append(final_plan(rows))
+        append(table, rows, version)
+
+    monkeypatch.setattr(AppendTable, "append", noting_plans)
+    assert JOBS["stream_sales_join"](spark, hot_shop).count() == 60_000
+    assert "Join(skew=true)" in plans[0]
+
+
+def test_a_session_without_the_skew_settings_gets_a_warning(spark, five_day_shop, configure):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    with pytest.warns(UserWarning, match="forceOptimizeSkewedJoin=true"):
+        read_sales(spark, five_day_shop)

@@ -1,18 +1,22 @@
 """Stored tables end equal to a rebuild, however the changes arrive and wherever a run dies."""
 
 from datetime import date, datetime
+from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.errors import StaleStateError
+from shelfcast.operators import changes
 from shelfcast.plans import refresh
 from shelfcast.sources.outputs import published_path
 from shelfcast.sources.schemas import LOG_NAMES, TABLE_NAMES
 from shelfcast.state.features import FeatureTable
 from shelfcast.state.totals import TotalsTable
 from tests import shops
-from tests.comparing import assert_as_defined
-from tests.faults import dying_before_commit
+from tests.comparing import assert_as_defined, files_under
+from tests.faults import dying_after_commit, dying_before_commit
 
 
 def assert_equal_to_rebuild(spark, output_dir, data_dir):
@@ -63,11 +67,11 @@ def test_the_calendar_can_move_either_way(spark, tmp_path, header_changes):
 
 
 def test_merged_tables_keep_all_columns_and_outlast_their_logs(spark, awkward_shop, tmp_path):
-    refresh.merge_source_changes(spark, awkward_shop, tmp_path)
+    refresh.merge_source_changes(spark, awkward_shop, tmp_path, snapshot_id="first")
     tables = shops.awkward_tables()
     oldest_changes = {name: sorted(tables[name], key=lambda row: row[0])[:5] for name in LOG_NAMES}
     rotated = shops.write_shop(tmp_path / "rotated", tables | oldest_changes)
-    refresh.merge_source_changes(spark, rotated, tmp_path)
+    refresh.merge_source_changes(spark, rotated, tmp_path, snapshot_id="first")
     for name in TABLE_NAMES:
         stored = spark.read.parquet(published_path(spark, tmp_path / name))
         assert_as_defined(stored, f"merged_{name}", awkward_shop)
@@ -82,10 +86,77 @@ def test_the_nightly_run_gives_the_same_result_after_a_stop(spark, awkward_shop,
     assert_as_defined(recent, "recent_history_after_changes", awkward_shop)
 
 
-def test_a_refresh_stops_if_the_base_tables_were_changed_under_it(spark, tmp_path):
-    data_dir = shops.write_shop(tmp_path / "data", shops.FIVE_DAY_TABLES)
-    assert refresh.daily_sales_refresh(spark, data_dir, tmp_path).collect() == []
-    shops.add_file(data_dir, "sale_details", [(12, 1, 1, 1)])
-    for job in (refresh.daily_sales_refresh, refresh.merge_source_changes):
-        with pytest.raises(StaleStateError):
-            job(spark, data_dir, tmp_path)
+def test_an_edit_of_a_base_table_that_keeps_its_size_is_noticed(spark, tmp_path):
+    log = {"detail_changes": [(1, shops.CHANGED_AT, "insert", 12, 4, 3, 6)]}
+    data_dir = shops.write_shop(tmp_path / "data", shops.FIVE_DAY_TABLES | log)
+    [file] = Path(data_dir).glob("sale_details.parquet/*")
+    lines, sizes = pq.read_table(file), set()
+    for sign in (1, -1):
+        quantities = pc.multiply(lines["quantity"], sign).cast("int32")
+        pq.write_table(lines.set_column(3, "quantity", quantities), file, compression="none")
+        sizes.add(file.stat().st_size)
+        assert refresh.daily_sales_refresh(spark, data_dir, tmp_path).count() > 0
+        assert refresh.feature_table_refresh(spark, data_dir, tmp_path).count() > 0
+        assert_equal_to_rebuild(spark, tmp_path, data_dir)
+    assert len(sizes) == 1
+
+
+def test_the_nightly_run_goes_on_from_a_new_snapshot(spark, awkward_shop, five_day_shop, tmp_path):
+    refresh.nightly_forecast_refresh(spark, awkward_shop, tmp_path)
+    top_list = refresh.nightly_forecast_refresh(spark, five_day_shop, tmp_path)
+    assert_as_defined(top_list, "nightly_forecast_refresh", five_day_shop)
+
+
+def test_differences_outlive_a_crash_and_no_news_commits_nothing(spark, awkward_shop, tmp_path):
+    with dying_before_commit("total_changes"):
+        refresh.daily_sales_refresh(spark, awkward_shop, tmp_path)
+    differences = refresh.daily_sales_refresh(spark, awkward_shop, tmp_path)
+    assert_as_defined(differences, "daily_sales_refresh", awkward_shop)
+    with dying_after_commit("catalog"):
+        refresh.feature_table_refresh(spark, awkward_shop, tmp_path)
+    features = refresh.feature_table_refresh(spark, awkward_shop, tmp_path)
+    assert_as_defined(features, "feature_table_refresh", awkward_shop)
+
+    caught_up = files_under(tmp_path)
+    reruns = [(refresh.daily_sales_refresh, differences), (refresh.feature_table_refresh, features)]
+    for job, first in reruns:
+        again = job(spark, awkward_shop, tmp_path)
+        assert (again.dtypes, again.collect()) == (first.dtypes, [])
+    assert files_under(tmp_path) == caught_up
+
+
+def test_a_small_batch_scans_the_lines_once_and_its_months(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    days = shops.days_between(date(2023, 1, 1), date(2023, 12, 31))
+    tables = shops.tables_of_sales([1], [(1, day) for day in days])
+    data_dir = shops.write_shop(tmp_path / "data", tables)
+    refresh.daily_sales_refresh(spark, data_dir, tmp_path)
+    for file in tmp_path.glob("daily_totals/*/partition=20230[2-9]/*.parquet"):
+        # Made unreadable for this test, so that any scan of these months fails.
+        file.write_bytes(b"not Parquet")
+
+    monkeypatch.setattr(changes, "materialize", Mock(wraps=changes.materialize))
+    move = (1, shops.CHANGED_AT, "update", 0, datetime(2023, 12, 31))
+    shops.add_file(data_dir, "header_changes", [move])
+    assert sorted(refresh.daily_sales_refresh(spark, data_dir, tmp_path).collect()) == [
+        (1, days[0], "removed", 1, None),
+        (1, days[-1], "changed", 1, 2),
+    ]
+    steps = [call.args[0]._jdf.queryExecution() for call in changes.materialize.call_args_list]
+    assert sum(step.executedPlan().toString().count("sale_details.parquet") for step in steps) == 1
+
+
+def test_the_nightly_run_merges_only_recent_headers(spark, tmp_path, monkeypatch):
+    days = shops.days_between(date(2023, 1, 1), date(2024, 12, 31))
+    log = [("delete", len(days) - 1), ("update", 3, datetime(2024, 12, 20))]
+    tables = shops.tables_of_sales([0, 1, 2], [(n % 3, day) for n, day in enumerate(days)])
+    tables |= {"header_changes": [(n, shops.CHANGED_AT, *change) for n, change in enumerate(log)]}
+    data_dir = shops.write_shop(tmp_path / "data", tables)
+
+    monkeypatch.setattr(changes, "materialize", Mock(wraps=changes.materialize))
+    top_list = refresh.nightly_forecast_refresh(spark, data_dir, tmp_path)
+    assert_as_defined(top_list, "nightly_forecast_refresh", data_dir)
+    recent = spark.read.parquet(published_path(spark, tmp_path / "recent_history"))
+    assert_as_defined(recent, "recent_history_after_changes", data_dir)
+    _, headers = (call.args[0] for call in changes.materialize.call_args_list)
+    assert headers.count() < len(days) / 6

@@ -1,6 +1,7 @@
 """Other shops' layouts, and a database as the source. The database is an embedded one."""
 
 import uuid
+from contextlib import closing
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -8,9 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.errors import DatabaseUnavailableError
+from shelfcast.errors import DatabaseUnavailableError, ModelUnavailableError
+from shelfcast.models.saved import SavedModel
 from shelfcast.operators.daily import daily_totals, dated_lines
-from shelfcast.plans import preparation
+from shelfcast.plans import forecasting, preparation
 from shelfcast.sources.database import Database
 from shelfcast.sources.inputs import read_sales, read_sales_with_layout
 from shelfcast.sources.layout import Layout
@@ -36,6 +38,8 @@ def database(spark, awkward_shop):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     for table, (name, columns) in zip(read_sales(spark, awkward_shop), TILL_LAYOUT.columns()):
         table.select(*columns).toDF(*columns.values()).write.jdbc(url, name)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        connection.createStatement().execute("CREATE UNIQUE INDEX BY_ID ON RECEIPTS (ID)")
     return Database(url, layout=TILL_LAYOUT, connections=4, min_range_rows=5)
 
 
@@ -50,6 +54,20 @@ def test_a_job_that_reads_only_recent_sales_runs_on_a_database(spark, database,
     assert_as_defined(preparation.recent_history(spark, database), "recent_history", awkward_shop)
 
 
+def test_only_totals_need_to_leave_the_database(spark, database, awkward_shop, monkeypatch):
+    model = SavedModel(folder=awkward_shop)
+    by_day = forecasting.forecast_by_day(spark, database, model=model)
+    assert_as_defined(by_day, "forecast_by_day", awkward_shop)
+
+    monkeypatch.delattr(Database, "read_sales")
+    rows = forecasting.forecast_from_totals(spark, database, model=model)
+    assert_as_defined(rows, "forecast_from_totals", awkward_shop)
+    with pytest.raises(ModelUnavailableError, match="folder or store"):
+        forecasting.forecast_from_totals(spark, database)
+    with pytest.raises(DatabaseUnavailableError):
+        forecasting.forecast_from_totals(spark, Database("jdbc:derby:memory:absent"), model=model)
+
+
 def test_ids_with_huge_gaps_are_still_spread_over_the_connections(spark, database):
     articles = database.read_query(spark, "SELECT ID FROM ARTICLES", split_by="ID")
     sizes = [row["count"] for row in articles.groupBy(F.spark_partition_id()).count().collect()]

@@ -64,6 +64,29 @@ def test_upserts_and_deletes_with_and_without_folding(spark, rows, tmp_path, max
     assert {row.key for row in table.keys_upserted_after(2).collect()} == {1, 2, 3}
 
 
+def test_many_batches_are_read_from_few_folders(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(AppendTable, "fan_in", 3)
+    table = AppendTable(spark, tmp_path, SCHEMA)
+    for key in range(20):
+        table.append(rows({key: "a"}))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 5
+    assert sorted(row.key for row in table.read().collect()) == list(range(20))
+    assert sorted(row.key for row in table.read(8).collect()) == list(range(8))
+    assert sorted(row.key for row in table.appended_after(8).collect()) == list(range(8, 20))
+
+
+def test_folding_rewrites_only_the_partitions_that_were_touched(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], F.floor(F.col("key") / 10), max_parts=2)
+    table.replace(rows({1: "a", 11: "b", 12: "c", 21: "d"}))
+    before = set(table.read().inputFiles())
+    for batch in ({11: "e", 21: "drop"}, {31: "f"}):
+        table.upsert(rows(batch), delete_where=F.col("value") == "drop")
+    assert dict(table.read().collect()) == {1: "a", 11: "e", 12: "c", 31: "f"}
+    assert not any("-part-" in file for file in table.read().inputFiles())
+    untouched = before & set(table.read().inputFiles())
+    assert untouched == set(table.lookup(rows({1: ""})).inputFiles()) != set()
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark, rows):
     outer = materialize(rows({1: "a"}))
     with scratch_scope(spark):

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfcast.cli import JOBS
+from shelfcast.sources.schemas import SCHEMAS
+from shelfcast.sources.tables import AppendTable
 from shelfcast.streaming.runner import Pace
 from tests import shops
 from tests.comparing import assert_as_defined, files_under
@@ -24,7 +26,8 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_a_crash_and_restarts(spark, tmp_path, name):
+def test_shuffled_batches_with_a_crash_and_restarts(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(AppendTable, "fan_in", 2)
     streamed, fatal_table = STREAMS[name]
     tables = shops.awkward_tables()
     rng = random.Random(name)
@@ -56,6 +59,19 @@ def test_a_stream_without_rows(spark, tmp_path, name):
     assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
 
 
+def test_lines_wait_without_being_rewritten_and_leave_at_a_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AppendTable, "fan_in", 4)
+    data_dir = shops.write_shop(tmp_path / "data", shops.FIVE_DAY_TABLES | {"sale_headers": []})
+    headers = shops.FIVE_DAY_TABLES["sale_headers"]
+    for instalment in range(3):
+        shops.add_file(data_dir, "sale_headers", headers[instalment::3])
+    matched = JOBS["stream_sales_join"](spark, data_dir, tmp_path, Pace(files_per_batch=1))
+    assert_as_defined(matched, "stream_sales_join", data_dir)
+    waiting = AppendTable(spark, f"{tmp_path}/sales_join/waiting_lines", SCHEMAS["sale_details"])
+    assert (waiting.read(0).count(), waiting.appended_after(0).count()) == (11, 0)
+    assert waiting.read().collect() == [(11, 42, 1, 5)]
+
+
 def test_with_an_interval_a_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
     lines = shops.FIVE_DAY_TABLES["sale_details"]
     data_dir = shops.write_shop(tmp_path, shops.FIVE_DAY_TABLES | {"sale_details": lines[:4]})
