@@ -36,7 +36,7 @@ _KEY_BITS, _DIGIT_BITS = 32, 16
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds ``volume`` times the corpus's words, and no text more than ``max_copies`` times.
+    """The mix holds ``volume`` times the corpus's words, and at most ``max_copies`` of a text.
 
     A few numbers per source are broadcast, so more than ``max_sources`` are refused.
     """
@@ -158,7 +158,7 @@ class _Corpus:
 
     def aggregate(self, rows: DataFrame, *aggregates: Column) -> np.ndarray:
         """A row per aggregate and a column per source, NaN where a source has no value."""
-        found = {source: rest for source, *rest in rows.groupBy("source").agg(*aggregates).collect()}
+        found = {row[0]: row[1:] for row in rows.groupBy("source").agg(*aggregates).collect()}
         values = [found.get(source, [None] * len(aggregates)) for source in self.sources]
         return np.array(values, float).reshape(-1, len(aggregates)).T
 

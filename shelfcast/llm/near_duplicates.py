@@ -9,7 +9,6 @@
 No bucket is capped, and members of one component are never paired with each other.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -86,7 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Per sequence: ``sequence_id``, its padded binary ``ids`` and the ``lengths`` of its pieces."""
+    """Per sequence: ``sequence_id``, its padded binary ``ids`` and its pieces' ``lengths``."""
     padding = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

@@ -129,6 +129,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    toxicity_scores,
+    near_duplicate_groups,
+    secret_spans,
+    token_shard_contents,
+    passage_removals,
+    packed_pieces,
+    quality_verdicts,
+    language_predictions,
+    exact_duplicate_groups,
+    source_mix,
+)
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """One and a half times the corpus, in which the sources weigh 3, 1, 2, 3 and so on."""
     return mix_sources(docs, lambda names: list(islice(cycle(SOURCE_WEIGHTS), len(names))), MIX)

@@ -19,7 +19,7 @@ def strong_spans(text):
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
-    spans = [(m.start(), f"{kind}:{m.start()}:{m.end()}") for kind in matches for m in matches[kind]]
+    spans = [(m.start(), f"{k}:{m.start()}:{m.end()}") for k, own in matches.items() for m in own]
     return [span for _, span in sorted(spans, key=lambda span: span[0])]
 
 

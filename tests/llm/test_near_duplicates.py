@@ -13,7 +13,7 @@ from tests.llm import corpora
 
 
 def borderline_rows():
-    """Variants on both sides of the threshold, a drifting chain, and texts mostly of boilerplate."""
+    """Variants around the threshold, a drifting chain, and texts mostly of boilerplate."""
     rng = random.Random(5)
     base, boilerplate, chain = (corpora.random_words(rng, size) for size in (120, 100, 300))
     texts = [corpora.edited(rng, base, rng.randint(1, 3)) for _ in range(80)]

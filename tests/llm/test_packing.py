@@ -16,7 +16,7 @@ from tests.llm import corpora
 
 
 def sequence_lengths(pieces):
-    """The tokens in each sequence, having checked that they are numbered and filled without gaps."""
+    """The tokens in each sequence, which must be numbered and filled without gaps."""
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == sum(sequences[piece.sequence_id])
@@ -68,7 +68,8 @@ def test_repeated_rows_and_null_ids_end_up_in_padded_sequences(spark, encoder, p
         assert ids[bounds[-1] :] == [9] * (8 - bounds[-1])
         found += [ids[start:end] for start, end in zip(bounds, bounds[1:])]
     encoded = [plain_ids(text) for _, text in rows]
-    assert sorted(found) == sorted(ids[at : at + 8] for ids in encoded for at in range(0, len(ids), 8))
+    expected = [ids[start : start + 8] for ids in encoded for start in range(0, len(ids), 8)]
+    assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("length", [None, 9])
