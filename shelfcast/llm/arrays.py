@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_SLICE_BYTES = 1 << 19
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -41,8 +42,21 @@ def joined_bytes(values: pa.BinaryArray) -> tuple[memoryview, np.ndarray]:
     return memoryview(data or b"")[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices_by_size(texts: pa.Array, size: int = 1 << 19) -> Iterator[slice]:
+def split_bytes(data: memoryview | np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The reverse of ``joined_bytes``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def slices_by_size(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``size`` bytes, to bound working memory."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = [*np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
+
+
+def smaller_batches(
+    batches: Iterator[pa.RecordBatch], size: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut by the size of their ``text``."""
+    return (batch[part] for batch in batches for part in slices_by_size(batch["text"], size))

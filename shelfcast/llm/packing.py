@@ -8,12 +8,15 @@ often. Spark then numbers the pieces of each length and deals them out to those
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InvalidParameterError
+from shelfcast.llm.arrays import bounds_of, joined_bytes, ranges, smaller_batches, split_bytes
 from shelfcast.llm.frames import store
-from shelfcast.llm.tokenizing import ID_TYPE, TextEncoder
+from shelfcast.llm.tokenizing import ID_TYPE, TEXT_BYTES_AT_ONCE, TextEncoder
 from shelfcast.sources.scratch import small_table
 
 # The pieces of one length are numbered in so many separate groups.
@@ -31,19 +34,26 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = 2048)
     ``doc_tokens``. Every row is a document, also with a null or repeated id, so copies are packed
     once each. A null or empty text is just the end id.
     """
-    size = ID_TYPE.itemsize
-    encoded = docs.select("doc_id", encoder.ids_of("text").alias("ids"))
-    tokens = (F.length("ids") / size).cast("int")
-    pieces = F.transform(
-        F.sequence(F.lit(0), tokens - 1, F.lit(capacity)),
-        lambda start: F.struct(
-            start.cast("bigint").alias("start"),
-            F.least(tokens - start, F.lit(capacity)).cast("bigint").alias("length"),
-            F.substring("ids", start * size + 1, capacity * size).alias("ids"),
-            tokens.cast("bigint").alias("doc_tokens"),
-        ),
-    )
-    return encoded.select("doc_id", F.inline(pieces))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in smaller_batches(batches, TEXT_BYTES_AT_ONCE):
+            data, bounds = joined_bytes(encoder.encode(rows["text"]))
+            tokens = np.diff(bounds).astype(np.int64) // ID_TYPE.itemsize
+            counts = -(-tokens // capacity)
+            owners, starts = np.repeat(np.arange(len(rows)), counts), capacity * ranges(0, counts)
+            lengths = np.minimum(tokens[owners] - starts, capacity)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"].take(owners),
+                    "start": starts,
+                    "length": lengths,
+                    "ids": split_bytes(data, bounds_of(lengths) * ID_TYPE.itemsize),
+                    "doc_tokens": tokens[owners],
+                }
+            )
+
+    schema = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, joined_bytes, slices_by_size
-from shelfcast.llm.tokenizing import ID_TYPE, TextEncoder
+from shelfcast.llm.arrays import bounds_of, joined_bytes, smaller_batches, split_bytes
+from shelfcast.llm.tokenizing import ID_TYPE, TEXT_BYTES_AT_ONCE, TextEncoder
 from shelfcast.llm.wavelet_matrix import WaveletMatrix, build_planes
 
 # A part is the range of documents that one task wrote; ``part_offset`` counts its earlier tokens.
@@ -67,18 +67,16 @@ def _fill_shards(
 ) -> Iterator[pa.RecordBatch]:
     """``doc_id`` and ``ids`` of the documents of each shard."""
     waiting, room = [], shard_tokens
-    for batch in batches:
-        for part in slices_by_size(batch["text"], 4 << 20):
-            ids = encoder.encode(batch["text"][part])
-            rows = pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
-            while len(rows):
-                ends = joined_bytes(rows["ids"])[1][1:] // ID_TYPE.itemsize
-                count = min(int(np.searchsorted(ends, room)) + 1, len(rows))
-                waiting.append(rows[:count])
-                rows, room = rows[count:], room - int(ends[count - 1])
-                if room <= 0:
-                    yield pa.concat_batches(waiting)
-                    waiting, room = [], shard_tokens
+    for batch in smaller_batches(batches, TEXT_BYTES_AT_ONCE):
+        rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
+        while len(rows):
+            ends = joined_bytes(rows["ids"])[1][1:] // ID_TYPE.itemsize
+            count = min(int(np.searchsorted(ends, room)) + 1, len(rows))
+            waiting.append(rows[:count])
+            rows, room = rows[count:], room - int(ends[count - 1])
+            if room <= 0:
+                yield pa.concat_batches(waiting)
+                waiting, room = [], shard_tokens
     if waiting:
         yield pa.concat_batches(waiting)
 
@@ -121,14 +119,12 @@ class TokenShards:
         """``doc_id``, ``start``, ``n_tokens`` and the binary ``ids`` of every document."""
 
         def decode(shard: _Shard) -> dict:
-            offsets = (shard.bounds * ID_TYPE.itemsize).astype(np.int32)
             data = shard.matrix.decode().astype(ID_TYPE)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
             return {
                 "doc_id": shard.doc_ids,
                 "start": shard.start + shard.bounds[:-1],
                 "n_tokens": np.diff(shard.bounds),
-                "ids": pa.Array.from_buffers(pa.binary(), len(shard.doc_ids), buffers),
+                "ids": split_bytes(data, shard.bounds * ID_TYPE.itemsize),
             }
 
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"

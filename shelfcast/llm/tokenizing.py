@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 from shelfcast.llm.arrays import slices_by_size
 
 ID_TYPE = np.dtype("<u4")
+# Enough text that most of its words occur more than once.
+TEXT_BYTES_AT_ONCE = 4 << 20
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -56,7 +58,7 @@ class TextEncoder:
             _encode_by_word(tokenizer, known, texts[part])
             if self._by_word
             else _encode_whole(tokenizer, texts[part])
-            for part in slices_by_size(texts, 4 << 20)
+            for part in slices_by_size(texts, TEXT_BYTES_AT_ONCE)
         ]
         ids = pa.concat_arrays([pa.array([], pa.binary()), *encoded])
         return pc.binary_join_element_wise(ids, self._end, b"")
