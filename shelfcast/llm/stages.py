@@ -15,6 +15,7 @@ from shelfcast.llm.languages import has_letter, train_language_model
 from shelfcast.llm.mixing import mixed_documents
 from shelfcast.llm.near_duplicates import find_near_duplicates
 from shelfcast.llm.queries import packing_manifest, read_documents, standard_mix
+from shelfcast.sources.scratch import scratch_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -24,10 +25,16 @@ MIN_KNOWN_SHARE = 0.5
 def run_stages(
     spark: SparkSession, data_dir: str, stages: Iterable[tuple[str, Stage]]
 ) -> DataFrame:
-    """Apply stages to the ``documents`` of a folder, writing and rereading the result of each."""
+    """Apply stages to the ``documents`` of a folder, writing and rereading the result of each.
+
+    A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = read_documents(spark, data_dir)
     for _, stage in stages:
-        docs = store(stage(spark, docs, data_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, data_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
