@@ -43,18 +43,6 @@ def read_text(spark: SparkSession, file: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def file_stamps(spark: SparkSession, location: str) -> list[tuple[str, int, int]]:
-    """The path, length and modification time of a file or of each file under a folder."""
-    file_system, path = resolve(spark, location)
-    if not file_system.exists(path):
-        return []
-    files, stamps = file_system.listFiles(path, True), []
-    while files.hasNext():
-        file = files.next()
-        stamps.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return sorted(stamps)
-
-
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -1,6 +1,5 @@
 """The changes received so far, from all three logs."""
 
-import hashlib
 import logging
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.changes import latest_changes
-from shelfcast.sources.folders import file_stamps, read_text, write_text
-from shelfcast.sources.inputs import table_path
+from shelfcast.sources.folders import read_text, write_text
+from shelfcast.sources.inputs import has_table, table_path
 from shelfcast.sources.schemas import LOG_NAMES, SCHEMAS, TABLE_KEYS, TABLE_NAMES, SalesTables
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import AppendTable
@@ -89,8 +88,10 @@ class ChangeJournal:
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
-    stamps = [file_stamps(spark, table_path(data_dir, name)) for name in TABLE_NAMES]
-    return hashlib.sha256(repr(stamps).encode()).hexdigest()
+    """A checksum of the base tables' file listing. Their content is not read."""
+    tables = [table_path(data_dir, n) for n in TABLE_NAMES if has_table(spark, data_dir, n)]
+    files = spark.read.load(tables, format="binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def _open_base(spark: SparkSession, folder: str, snapshot_id: str) -> Version:

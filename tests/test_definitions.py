@@ -9,6 +9,7 @@ import shelfcast
 from shelfcast.cli import JOBS
 from tests import shops
 from tests.comparing import assert_as_defined
+from tests.own_tables import folder_with, tables_of
 
 DEFINED = {path.stem for path in Path(shelfcast.__file__).parent.glob("*/sql/*.sql")}
 DEFINED_JOBS = [name for name in JOBS if name in DEFINED]
@@ -38,8 +39,9 @@ def test_job_on_awkward_shop(spark, awkward_shop, name):
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_sample_shop(spark, sample_shop, name):
-    assert_as_defined(JOBS[name](spark, sample_shop), name, sample_shop)
+def test_job_on_only_its_own_tables_of_the_sample_shop(spark, sample_shop, tmp_path, name):
+    data_dir = folder_with(tables_of(name), sample_shop, tmp_path)
+    assert_as_defined(JOBS[name](spark, data_dir), name, sample_shop)
 
 
 @pytest.mark.parametrize(

@@ -1,42 +1,21 @@
 """A job opens only the tables that it needs."""
 
-from pathlib import Path
-
 import pytest
 
 from shelfcast.cli import JOBS
 from shelfcast.models.fitting import ForestSettings
+from tests.own_tables import SHOP, folder_with, tables_of
 
-SALES = ["sale_headers", "sale_details"]
-SHOP = ["products", *SALES]
-SALE_LOGS = ["header_changes", "detail_changes"]
-NEEDS = {
-    "daily_sales": SALES,
-    "daily_sales_in_zone": SALES,
-    "approx_best_sellers": SALES,
-    "stream_daily_sales": SALES,
-    "stream_sales_join": SALES,
-    "stream_late_sales": ["sale_headers"],
-    "daily_sales_refresh": [*SALES, *SALE_LOGS],
-    "stream_change_totals": [*SALES, *SALE_LOGS],
-    "validate_forecast_requests": ["forecast_requests"],
-    "custom_scorer_forecast": ["part", "orders", "lineitem"],
-    "stored_model_forecast": ["model_runs", "run_trees", "run_history"],
-    "daily_panel": SHOP,
-    "recursive_forecast": [*SHOP, "forest_trees"],
-    "merge_source_changes": [*SHOP, "header_changes"],
-}
-
-
-def folder_with(tables, shop, folder):
-    for name in tables:
-        (folder / f"{name}.parquet").symlink_to(Path(shop, f"{name}.parquet"))
-    return str(folder)
+# Those with a SQL definition run on such a folder in that comparison.
+OTHER_JOBS = """
+    approx_active_products approx_best_sellers approx_quantity_quantiles approx_probability_cutoffs
+    calibrated_forecast probability_calibration stored_model_forecast serve_across_retrains
+""".split()
 
 
-@pytest.mark.parametrize("name", NEEDS)
+@pytest.mark.parametrize("name", OTHER_JOBS)
 def test_a_job_runs_on_a_folder_of_only_its_tables(spark, sample_shop, tmp_path, name):
-    assert not JOBS[name](spark, folder_with(NEEDS[name], sample_shop, tmp_path)).isEmpty()
+    assert JOBS[name](spark, folder_with(tables_of(name), sample_shop, tmp_path)).count() > 0
 
 
 def test_retraining_takes_an_absent_log_as_empty(spark, sample_shop, tmp_path):
