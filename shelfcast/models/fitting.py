@@ -44,7 +44,7 @@ _SETTING_RANGES = {
 class ForestSettings:
     """How the forest is grown.
 
-    ``max_bins`` is how many thresholds MLlib tries per feature, by default enough for every day of
+    ``max_bins`` is how many values MLlib tells apart per feature, by default one for every day of
     the year. ``min_leaf_share`` is the least share of the training weight in a leaf.
     ``max_training_rows`` bounds the labelled rows that the trees learn from, as described at
     ``training_rows``; ``None`` takes all. Counts, measures and forecasts always cover every row.
@@ -53,7 +53,7 @@ class ForestSettings:
     trees: int = 100
     seed: int = 42
     max_depth: int = 15
-    max_bins: int = 400
+    max_bins: int = 366
     min_leaf_share: float = 0.0
     max_training_rows: int | None = 100_000
 

@@ -108,14 +108,15 @@ class ModelStore:
         if any(is_file(self._spark, table_path(self._folder, table)) for table in _TABLES):
             raise InvalidParameterError(f"To add a run, {self._folder} needs its tables as folders")
         # Trees are written first, so their ids also cover the runs that never got a record.
-        used_ids = self._read(_RUNS).select("run_id").union(self._read(_TREES).select("run_id"))
-        run_id = (used_ids.agg(F.max("run_id")).first()[0] or 0) + 1
+        used = self._read(_RUNS).unionByName(self._read(_TREES), allowMissingColumns=True)
+        last_ids = used.agg(F.max("run_id"), F.max("tree_id")).first()
+        run_id, first_tree_id = ((last_id or 0) + 1 for last_id in last_ids)
 
         def append(table: str, rows: DataFrame) -> None:
             rows = rows.withColumn("run_id", F.lit(run_id)).to(self._read(table).schema)
             rows.write.parquet(table_path(self._folder, table), mode="append")
 
-        tree_id = F.col("tree_id") + (run_id << 32)
+        tree_id = F.col("tree_id") + first_tree_id
         append(_TREES, run.fitted.forest.trees.withColumn("tree_id", tree_id))
         history_id = F.xxhash64(F.lit(run_id), "product_id", "day")
         append(_HISTORY, recent_rows(run.history).withColumn("history_id", history_id))
