@@ -8,7 +8,7 @@ the mean ``sale_share`` of the leaves that the row reaches.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -136,10 +136,9 @@ def _share_sums(trees: Broadcast) -> Column:
 
 def _credit_sums(trees: Broadcast) -> Column:
     @F.arrow_udf("array<double>")
-    def credit_sums(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        credits = trees.value.path_credits()
-        for features in batches:
-            yield as_lists(trees.value.leaf_sums(np.column_stack(features).astype(float), credits))
+    def credit_sums(*features: pa.Array) -> pa.Array:
+        rows = np.column_stack(features).astype(float)
+        return as_lists(trees.value.leaf_sums(rows, trees.value.path_credits()))
 
     return credit_sums(*FEATURES)
 

@@ -43,6 +43,7 @@ class TreeArrays:
             self.forks_by_depth.append(level[is_fork])
             level = self.children[level[is_fork]].ravel()
         self._masks = _LeafMasks.if_small(self, np.sort(np.concatenate(leaves)))
+        self._credits = None
 
     def share_sums(self, rows: np.ndarray) -> np.ndarray:
         """Per row of features, the sum of the sale shares of the leaves that it reaches."""
@@ -59,6 +60,11 @@ class TreeArrays:
 
     def path_credits(self) -> np.ndarray:
         """Per node and feature, how far that feature's tests moved the share on the way there."""
+        if self._credits is None:
+            self._credits = self._add_up_credits()
+        return self._credits
+
+    def _add_up_credits(self) -> np.ndarray:
         credits = np.zeros((len(self.share), self.feature_count))
         for forks in self.forks_by_depth:
             for children in self.children[forks].T:
