@@ -17,6 +17,7 @@ from shelfcast.llm.arrays import joined_bytes
 from shelfcast.llm.frames import (
     identified_texts,
     join_by_id,
+    sha256,
     shuffle_partitions,
     spread_join,
     store,
@@ -33,10 +34,6 @@ INDEX_SCHEMA = (
 )
 
 
-def sha256(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
-
-
 def build_index(history: DataFrame, digest: Digest = sha256, per_shard: int = 200_000) -> DataFrame:
     """Index the distinct texts of ``history``, each under the smallest id that has it.
 

@@ -97,9 +97,13 @@ def spread_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def verbatim_copies(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and ``original_id`` of each document whose text a smaller id has too."""
-    digests = store(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
+def sha256(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def verbatim_copies(stored: DataFrame) -> DataFrame:
+    """``doc_id`` and ``original_id`` of each document whose ``digest`` a smaller id has too."""
+    digests = stored.select("doc_id", "digest")
     originals = store(
         digests.groupBy("digest")
         .agg(F.min("doc_id").alias("original_id"), F.count("*").alias("count"))

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InvalidParameterError
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.frames import identified_texts, join_by_id, spread_join, store, verbatim_copies
+from shelfcast.llm.frames import (
+    identified_texts,
+    join_by_id,
+    sha256,
+    spread_join,
+    store,
+    verbatim_copies,
+)
 from shelfcast.llm.min_max_hashing import MinMaxHasher, shingle_sets
 
 _PARITY_WORDS = 8
@@ -53,9 +60,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     gives an empty result.
     """
     texts = identified_texts(docs)
-    copies = verbatim_copies(texts)
-    sketches = store(_sketches(join_by_id(texts, copies, "left_anti"), similarity))
+    sketches = store(_sketches(texts, similarity))
+    copies = verbatim_copies(sketches)
+    sketches = join_by_id(sketches, copies, "left_anti")
     followers = _followers(sketches)
+
+    # Only the documents that share a bucket are read a second time.
+    ids = followers.select(F.explode(F.array("doc_id", "leader_id")).alias("doc_id")).distinct()
+    texts = store(join_by_id(texts, store(ids)))
     pairs = followers.select("doc_id", F.col("leader_id").alias("other_id"))
     components = connected_components(_confirmed(pairs, texts, similarity))
 
@@ -82,7 +94,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and the ``buckets`` of its bands."""
+    """``doc_id``, the text's ``digest``, ``n_shingles`` and the ``buckets`` of its bands."""
     hasher = MinMaxHasher(similarity.percent / 100, similarity.band_width, similarity.miss_chance)
     width = similarity.shingle_words
 
@@ -94,7 +106,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         buckets = pa.array(list(hasher.buckets(np.array(signatures))))
         return pa.StructArray.from_arrays([sizes, buckets], ["n_shingles", "buckets"])
 
-    return texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
+    rows = texts.select("doc_id", sha256("text").alias("digest"), sketch("text").alias("sketch"))
+    return rows.select("doc_id", "digest", "sketch.*")
 
 
 def _followers(sketches: DataFrame) -> DataFrame:
@@ -141,11 +154,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             verdicts.append(100 * common >= percent * (len(own) + len(other) - common))
         return pa.array(verdicts, pa.bool_())
 
-    ids = store(pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
-    needed = store(join_by_id(texts, ids))
     with_texts = spread_join(
-        spread_join(pairs, needed, ["doc_id"]),
-        needed.toDF("other_id", "other_text"),
+        spread_join(pairs, texts, ["doc_id"]),
+        texts.toDF("other_id", "other_text"),
         ["other_id"],
         counts=pairs.groupBy("other_id").count(),
     )

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InvalidParameterError
 from shelfcast.llm.arrays import bounds_of, ranges, slices_by_size
-from shelfcast.llm.frames import identified_texts, join_by_id, spread_join, store, verbatim_copies
+from shelfcast.llm.frames import (
+    identified_texts,
+    join_by_id,
+    sha256,
+    spread_join,
+    store,
+    verbatim_copies,
+)
 from shelfcast.llm.words import Words, hash_windows, hash_words, split_words
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -66,7 +73,7 @@ def remove_repeated_passages(
     if window < cover.period:
         raise InvalidParameterError("The window must be at least as long as the cover's period")
     texts = identified_texts(docs)
-    copies = verbatim_copies(texts)
+    copies = verbatim_copies(store(texts.select("doc_id", sha256("text").alias("digest"))))
 
     anchors = _anchors(join_by_id(texts, copies, "left_anti"), window - cover.period + 1, cover)
     seeds = _runs(_in_several_documents(anchors, ["anchor"]), max_gap=cover.period)
