@@ -16,7 +16,7 @@ from shelfcast.llm.near_duplicates import Similarity, find_near_duplicates
 from shelfcast.llm.packing import cut_into_pieces, pack_pieces
 from shelfcast.llm.repeated_passages import remove_repeated_passages
 from shelfcast.llm.token_shards import write_token_shards
-from shelfcast.llm.tokenizing import TextEncoder
+from shelfcast.llm.tokenizing import TEXT_BYTES_AT_ONCE, TextEncoder
 from shelfcast.llm.toxicity import train_toxicity_model
 from shelfcast.llm.words import single_spaced
 from shelfcast.sources.inputs import table_path
@@ -27,9 +27,21 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 1
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX = MixSettings(volume=1.5, max_copies=2)
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has its own limit.
+
+    Spark's default suits narrow rows. A batch of documents is copied several times outside the
+    heap, and both the executor and its Python workers hold on to that memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, TEXT_BYTES_AT_ONCE)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 

@@ -14,7 +14,12 @@ from shelfcast.llm.frames import join_by_id, one_row_per_id, store
 from shelfcast.llm.languages import has_letter, train_language_model
 from shelfcast.llm.mixing import mixed_documents
 from shelfcast.llm.near_duplicates import find_near_duplicates
-from shelfcast.llm.queries import packing_manifest, read_documents, standard_mix
+from shelfcast.llm.queries import (
+    limit_arrow_batches,
+    packing_manifest,
+    read_documents,
+    standard_mix,
+)
 from shelfcast.sources.scratch import scratch_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -44,6 +49,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Null texts and those without a letter go. A null ``lang`` or id is no reason to go, and if no
     row has a language, every text with a letter stays.
     """
+    limit_arrow_batches(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(has_letter("text"))
@@ -61,6 +67,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Texts without words stay. Null ids go, and repeats of an id.
     """
+    limit_arrow_batches(spark)
     return _only_kept(docs, find_near_duplicates)
 
 
@@ -71,6 +78,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack every row, repeated ones each time, and list where each piece went."""
+    limit_arrow_batches(spark)
     return packing_manifest(docs)
 
 

@@ -20,7 +20,8 @@ ID_TYPE = np.dtype("<u4")
 # Enough text that most of its words occur more than once.
 TEXT_BYTES_AT_ONCE = 4 << 20
 
-_MAX_REMEMBERED_WORDS = 1_000_000
+# About 70 MB in each worker.
+_MAX_REMEMBERED_WORDS = 500_000
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 # The apostrophe is left out because it can join the letters after it.
 _PUNCTUATION = string.punctuation.replace("'", "")
@@ -102,8 +103,9 @@ def _encode_by_word(tokenizer: Tokenizer, known: dict, texts: pa.Array) -> pa.Bi
 
 
 def _encode_stems(tokenizer: Tokenizer, known: dict, stems: pa.Array) -> pa.BinaryArray:
-    if len(known) > _MAX_REMEMBERED_WORDS:
-        known.clear()
+    # The words that came last go first, as frequent ones tend to have come early.
+    while len(known) > _MAX_REMEMBERED_WORDS:
+        known.popitem()
     tokenize = tokenizer.model.tokenize
 
     def learn(stem: bytes) -> bytes:
