@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.parsing import parse_parameter
 from shelfcast.operators.reports import published_days, published_products
 from shelfcast.parameters import FORECAST_PARAMETERS
-from shelfcast.sources.scratch import small_table
+from shelfcast.sources.scratch import materialize, small_table
 
 # The lists of this many runs take about 40 MB.
 _MOST_BROADCAST_RUNS = 500
@@ -100,7 +100,7 @@ def answers_by_run(parsed: DataFrame, widest_lists: Sequence[DataFrame]) -> Data
     no_lists = small_table(parsed.sparkSession, [], _RUN_LISTS_SCHEMA)
     lists = reduce(DataFrame.unionByName, widest_lists, no_lists)
     entry = F.struct("day", "day_name", "probabilities", "products")
-    by_run = (
+    by_run = materialize(
         published_days(lists.withColumn("probabilities", F.col("products.sale_probability")))
         .groupBy("run_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("lists"))

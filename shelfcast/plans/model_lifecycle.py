@@ -146,7 +146,7 @@ def serve_across_retrains(
     requests = read_table(spark, data_dir, "forecast_requests")
     parsed = materialize(parse_requests(requests, in_use.alias("run_id")))
     asked = {row.run_id for row in parsed.where("is_valid").select("run_id").distinct().collect()}
-    lists = [materialize(_lists_of(run, WIDEST_REQUEST)) for run in runs if run.run_id in asked]
+    lists = [_lists_of(run, WIDEST_REQUEST) for run in runs if run.run_id in asked]
     return answers_by_run(parsed, lists)
 
 
