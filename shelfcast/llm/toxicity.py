@@ -24,6 +24,7 @@ from shelfcast.llm.frames import join_by_id, store
 
 _NGRAM_SIZES = range(3, 9)
 _BUCKET_BITS = 22
+_COUNT_BATCHES = 64
 _LETTERS_MARKS_AND_DIGITS = "LMN"
 
 
@@ -133,11 +134,13 @@ def _log_count_ratios(
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
                 counts[label][_buckets_of(text, folding).astype(np.intp)] += 1
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+        for seen in np.array_split(np.flatnonzero(counts.any(axis=0)), _COUNT_BATCHES):
+            yield pa.record_batch([seen, *counts[:, seen]], ["bucket", "clean", "toxic"])
 
+    # A task gives each bucket once, so combining before the shuffle would only fill memory.
     counts = store(
         examples.mapInArrow(count_texts, "bucket bigint, clean int, toxic int")
+        .repartition("bucket")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
