@@ -52,7 +52,9 @@ def slices_by_size(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]
     """Cut a batch into runs of whole texts of about ``size`` bytes, to bound working memory."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = [*np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    # Arrow would keep what the runs needed for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def smaller_batches(

@@ -73,7 +73,7 @@ class LanguageModel:
 
         @F.arrow_udf(_RESULT)
         def identify(texts: pa.Array) -> pa.Array:
-            parts = slices_by_size(texts, (4 << 20) // len(names))
+            parts = slices_by_size(texts, (2 << 20) // len(names))
             return pa.concat_arrays([identify_slice(texts[part]) for part in parts])
 
         return identify(text)
@@ -100,7 +100,7 @@ def train_language_model(
         for batch in batches:
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for part in slices_by_size(texts, 2 << 20):
+                for part in slices_by_size(texts, 1 << 20):
                     words, uses = pc.value_counts(_split(texts[part]).flatten()).flatten()
                     buckets, bounds, _ = _ngrams_of_words(words, folding)
                     weights = np.repeat(uses.to_numpy().astype(float), np.diff(bounds))

@@ -18,7 +18,7 @@ from shelfcast.llm.arrays import slices_by_size
 
 ID_TYPE = np.dtype("<u4")
 # Enough text that most of its words occur more than once.
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 
 # About 70 MB in each worker.
 _MAX_REMEMBERED_WORDS = 500_000
