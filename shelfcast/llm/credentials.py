@@ -109,7 +109,8 @@ def find_secrets(
     points away, and the number of its ``scope``. The matches of one kind are the leftmost that do
     not overlap. A weak part within a strong one of the same role is not reported again.
 
-    Each row is judged alone. A null or empty text gives an empty array.
+    Each row is judged alone and in full, so ids, repeated rows and other columns play no part. A
+    null or empty text gives an empty array.
     """
     # Without a strong part or a secret nothing is reported, and RE2 rules such texts out quickly.
     trigger = "|".join(f"(?:{r.pattern})" for r in rules if r.strong or r.role == SECRET)

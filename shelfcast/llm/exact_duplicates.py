@@ -79,7 +79,8 @@ def find_exact_duplicates(
     ``history``, if it has been built before. An id means the same document in both tables.
 
     A null text is empty, and so equal to other empty ones. Rows without an id are left out, rows
-    that share one count once with their greatest text, and either table may be empty.
+    that share one count once with their greatest text, and either table may be empty. Texts of any
+    length are compared whole, and other columns are ignored.
     """
     if index is None:
         index = build_index(history, digest)

@@ -50,7 +50,8 @@ def judge_by_host(
 
     A null text has no words and so fails. A row without a host is judged by its own text, and its
     host rate is null. Null ids pass through, repeated rows count each time, a rate right at the
-    limit passes, and an empty table gives an empty result.
+    limit passes, and an empty table gives an empty result. Texts of any length are measured whole,
+    and other columns are ignored.
     """
     measured = measure_texts(docs.select("doc_id", "text", host).toDF("doc_id", "text", "host"))
     words = F.col("n_words")

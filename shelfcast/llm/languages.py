@@ -51,7 +51,7 @@ class LanguageModel:
         language must raise the log-likelihood by ``penalty`` times the logarithm of the word count.
 
         A null text, one without a letter, or any text if nothing was learned gives ``und``, 0 and
-        no proportions.
+        no proportions. Each row is judged alone and by all its words, whatever its other columns.
         """
         names, log_odds = np.array([*self.languages, UNDETERMINED]), self.log_odds
         folding = folding_table(_LETTERS_AND_MARKS)

@@ -67,7 +67,8 @@ def mix_sources(
 
     Null is a source like any other, and one that ``weights`` lacks weighs 0. A null trait counts
     as average. A text that is null or has no words gets no copies. Null ids pass through, repeated
-    rows are rounded together, reruns agree, and an empty table gives an empty result.
+    rows are rounded together, reruns agree, and an empty table gives an empty result. Texts of any
+    length count whole, and no column can clash, as all of them travel inside ``document``.
     """
     traits = [F.log1p("size")] if traits is None else traits
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(settings.seed)), 12)

@@ -57,7 +57,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A null text, or one without words, has no shingles and is linked with nothing. Rows without an
     id are left out, rows that share one count once with their greatest text, and an empty table
-    gives an empty result.
+    gives an empty result. Texts of any length count whole, a pair right at the threshold is linked,
+    and other columns are ignored.
     """
     texts = identified_texts(docs)
     sketches = store(_sketches(texts, similarity))

@@ -32,7 +32,7 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = 2048)
 
     Per piece: ``doc_id``, ``start`` within the document, ``length``, its binary ``ids`` and
     ``doc_tokens``. Every row is a document, also with a null or repeated id, so copies are packed
-    once each. A null or empty text is just the end id.
+    once each. A null or empty text is just the end id, and other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,8 @@ def write_token_shards(
 
     A shard ends with the document that brings it to ``shard_tokens``, so none is split, however
     long. A null or empty text is just the end id. Every row is written: those without an id come
-    first, and those that share one in the order of their texts. An empty table gives no shards.
+    first, and those that share one in the order of their texts. An empty table gives no shards,
+    and other columns are ignored.
     """
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,10 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a whole text is toxic. A null text scores as an empty one."""
+        """The chance that a text is toxic, from all of it however long.
+
+        Each row is judged alone, whatever its other columns. A null text scores as an empty one.
+        """
         features_of, weights = _feature_finder(self.buckets), self.weights
 
         @F.arrow_udf("double")
