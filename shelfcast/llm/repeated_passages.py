@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InvalidParameterError
-from shelfcast.llm.arrays import bounds_of, ranges, slices_by_size
+from shelfcast.llm.arrays import bounds_of, ranges, slices_by_size, smaller_batches
 from shelfcast.llm.frames import (
     identified_texts,
     join_by_id,
@@ -56,6 +56,12 @@ class DifferenceCover:
         multiples = {multiple % period for multiple in range(0, period + step, step)}
         return cls(period, tuple(sorted({*range(step), *multiples})))
 
+    def position(self, number: Column) -> Column:
+        """The word position of a text's anchor of this number, both counted from 0."""
+        remainders = sorted(set(self.remainders))
+        periods_before = (number / len(remainders)).cast("int")
+        return periods_before * self.period + F.lit(remainders)[number % len(remainders)]
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, cover: DifferenceCover = DifferenceCover()
@@ -68,14 +74,19 @@ def remove_repeated_passages(
 
     A null text is empty, and a text shorter than the window stays whole. Rows without an id are
     left out, rows that share one count once with their greatest text, and an empty table gives an
-    empty result.
+    empty result. Texts of any length are searched whole, and other columns are ignored.
     """
     if window < cover.period:
         raise InvalidParameterError("The window must be at least as long as the cover's period")
     texts = identified_texts(docs)
-    copies = verbatim_copies(store(texts.select("doc_id", sha256("text").alias("digest"))))
+    anchored = store(_anchored(texts, window - cover.period + 1, cover))
+    copies = verbatim_copies(anchored)
 
-    anchors = _anchors(join_by_id(texts, copies, "left_anti"), window - cover.period + 1, cover)
+    anchors = (
+        join_by_id(anchored, copies, "left_anti")
+        .select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
+        .select("doc_id", cover.position(F.col("number")).alias("position"), "anchor")
+    )
     seeds = _runs(_in_several_documents(anchors, ["anchor"]), max_gap=cover.period)
     seeded = join_by_id(texts, store(seeds), entries=F.size("runs"))
     extensions = store(_extend(seeded, window, reach=cover.period - 1))
@@ -87,34 +98,30 @@ def remove_repeated_passages(
     return _cut(join_by_id(texts, repeats, "left", entries=F.size("runs")), window)
 
 
-def _anchors(texts: DataFrame, width: int, cover: DifferenceCover) -> DataFrame:
-    """``doc_id``, ``position`` and the ``anchor``, a hash of ``width`` words, on the cover."""
+def _anchored(texts: DataFrame, width: int, cover: DifferenceCover) -> DataFrame:
+    """``doc_id``, the text's ``digest`` and its ``anchors``, hashes of ``width`` words each."""
     is_covered = np.isin(np.arange(cover.period), cover.remainders)
 
-    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_slices(batches):
-            words = split_words(rows["text"])
-            counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
-            positions, owners = ranges(0, counts), np.repeat(np.arange(len(rows)), counts)
-            chosen = np.flatnonzero(is_covered[positions % len(is_covered)])
-            positions, owners = positions[chosen], owners[chosen]
-            hashes = hash_windows(hash_words(words), width, starts=words.bounds[owners] + positions)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(owners),
-                    "position": positions.astype(np.int32),
-                    "anchor": hashes.view(np.int64),
-                }
-            )
+    def anchors_of_slice(part: pa.Array) -> pa.ListArray:
+        words = split_words(part)
+        counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
+        on_cover = is_covered[ranges(0, counts) % len(is_covered)]
+        starts = ranges(words.bounds[:-1], counts)[on_cover]
+        hashes = hash_windows(hash_words(words), width, starts=starts).view(np.int64)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), hashes)
+
+    @F.arrow_udf("array<bigint>")
+    def anchors(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([anchors_of_slice(batch[part]) for part in slices_by_size(batch)])
 
-    return texts.mapInArrow(anchor, "doc_id bigint, position int, anchor bigint")
+    return texts.select("doc_id", sha256("text").alias("digest"), anchors("text").alias("anchors"))
 
 
 def _extend(seeded: DataFrame, window: int, reach: int) -> DataFrame:
     """The fingerprints of the windows that start up to ``reach`` words before a shared anchor."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_slices(batches):
+        for rows in smaller_batches(batches):
             words = split_words(rows["text"])
             owners = np.repeat(np.arange(len(rows)), rows["runs"].value_lengths())
             firsts, lasts = (field.to_numpy() for field in rows["runs"].flatten().flatten())
@@ -137,10 +144,6 @@ def _extend(seeded: DataFrame, window: int, reach: int) -> DataFrame:
     return seeded.mapInArrow(extend, "doc_id bigint, position int, high bigint, low bigint")
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in slices_by_size(batch["text"]))
-
-
 def _in_several_documents(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows whose key another document has too, with the ``first_id`` that has the key."""
     shared = store(
