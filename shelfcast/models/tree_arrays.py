@@ -16,6 +16,8 @@ _MOST_MASK_WORDS_PER_TREE = 16
 _MOST_MASK_BYTES = 16 << 20
 # Rows times trees handled at once, few enough to stay in the processor's cache.
 _CHUNK_CELLS = 32_768
+# Setting aside the rows that have reached a leaf costs more than a step, so it is done less often.
+_STEPS_AT_ONCE = 5
 
 
 class TreeArrays:
@@ -42,7 +44,10 @@ class TreeArrays:
             leaves.append(level[~is_fork])
             self.forks_by_depth.append(level[is_fork])
             level = self.children[level[is_fork]].ravel()
-        self._masks = _LeafMasks.if_small(self, np.sort(np.concatenate(leaves)))
+        leaves = np.sort(np.concatenate(leaves))
+        # A leaf is its own child, so that a row can take more steps than its path has.
+        self.children[leaves] = leaves[:, None]
+        self._masks = _LeafMasks.if_small(self, leaves)
         self._credits = None
 
     def share_sums(self, rows: np.ndarray) -> np.ndarray:
@@ -74,15 +79,18 @@ class TreeArrays:
 
     def _walk(self, rows: np.ndarray) -> np.ndarray:
         """The leaf of each row in each tree, found by moving all of them down a level at a time."""
-        reached = np.tile(self.roots, len(rows))
-        moving = np.flatnonzero(self.feature[reached] >= 0)
+        values = rows.ravel()
+        row_starts = np.tile(np.arange(0, len(values), self.feature_count), len(self.roots))
+        reached = nodes = np.repeat(self.roots, len(rows))
+        moving = np.arange(len(reached))
         while len(moving):
-            forks = reached[moving]
-            values = rows[moving // len(self.roots), self.feature[forks]]
-            children = self.children.take(2 * forks + (values > self.threshold[forks]))
-            reached[moving] = children
-            moving = moving[self.feature[children] >= 0]
-        return reached.reshape(len(rows), len(self.roots))
+            for _ in range(_STEPS_AT_ONCE):
+                tested = values.take(row_starts + self.feature.take(nodes))
+                nodes = self.children.take(2 * nodes + (tested > self.threshold.take(nodes)))
+            reached[moving] = nodes
+            at_forks = np.flatnonzero(self.feature.take(nodes) >= 0)
+            moving, nodes, row_starts = moving[at_forks], nodes[at_forks], row_starts[at_forks]
+        return np.ascontiguousarray(reached.reshape(len(self.roots), len(rows)).T)
 
 
 class _LeafMasks:
