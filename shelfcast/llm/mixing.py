@@ -32,6 +32,9 @@ _PINNED = 200.0
 _TOLERANCE = 1e-4
 _MAX_STEPS = 40
 _KEY_BITS, _DIGIT_BITS = 32, 16
+# A source that misses more than this share of its target has its shorter documents rounded again.
+_ROUNDING_TOLERANCE = 0.01
+_MAX_ROUNDINGS = 3
 
 
 @dataclass(frozen=True)
@@ -61,9 +64,10 @@ def mix_sources(
 
     Per row: the whole input row as ``document``, its ``size`` in words, its source's
     ``source_size`` and ``target``, its ``rate`` and its ``copies``, which is the rate rounded down
-    or up. A source misses its target by at most half of one of its documents. ``traits`` are
-    numeric columns over ``document`` and ``size`` whose averages per word the mix should keep; by
-    default the logarithm of the size, so that reweighting sources does not shift text lengths.
+    or up. A source misses its target by at most half of one of its documents, and its short ones
+    make up for a long one as far as they can. ``traits`` are numeric columns over ``document`` and
+    ``size`` whose averages per word the mix should keep; by default the logarithm of the size, so
+    that reweighting sources does not shift text lengths.
 
     Null is a source like any other, and one that ``weights`` lacks weighs 0. A null trait counts
     as average. A text that is null or has no words gets no copies. Null ids pass through, repeated
@@ -88,13 +92,11 @@ def mix_sources(
     limits = settings.max_copies * corpus.sizes
     targets = share_out(settings.volume * corpus.sizes.sum(), np.array(shares, float), limits)
     dual = _balance(rows, corpus, targets, settings.max_copies)
-    cuts = _rounding_cuts(corpus.rate(rows, dual, settings.max_copies), corpus, targets)
+    roundings = _roundings(corpus.rate(rows, dual, settings.max_copies), corpus, targets)
 
-    rated = corpus.rate(described, dual, settings.max_copies)
-    copies = F.floor("rate") + F.coalesce(_rounding_key() < F.col("cut"), F.lit(False)).cast("int")
-    return corpus.attach(rated, source_size=corpus.sizes, target=targets, cut=cuts).select(
-        *("document", "size", "source_size", "target", "rate"),
-        F.when(F.col("size") > 0, copies).otherwise(0).alias("copies"),
+    rounded = _with_copies(corpus.rate(described, dual, settings.max_copies), corpus, roundings)
+    return corpus.attach(rounded, source_size=corpus.sizes, target=targets).select(
+        "document", "size", "source_size", "target", "rate", "copies"
     )
 
 
@@ -125,6 +127,13 @@ class _Dual(NamedTuple):
     tilts: np.ndarray
 
 
+class _Rounding(NamedTuple):
+    """Per source: of the documents shorter than its limit, those below its cut are rounded up."""
+
+    size_limits: np.ndarray
+    cuts: np.ndarray
+
+
 class _Corpus:
     """The sources in order with their sizes, and the traits in units of their deviation."""
 
@@ -249,19 +258,51 @@ def _rounding_key() -> Column:
     return F.when(fraction > 1e-12, F.floor(against / (against + in_favour) * (2**_KEY_BITS - 1)))
 
 
-def _rounding_cuts(rated: DataFrame, corpus: _Corpus, targets: np.ndarray) -> np.ndarray:
-    """Per source, the key below which rounding up brings it closest to its target.
+def _with_copies(rated: DataFrame, corpus: _Corpus, roundings: Sequence[_Rounding]) -> DataFrame:
+    """Add ``copies``, by the last of the roundings that covers each document."""
+    values, cut = {}, F.lit(0)
+    for number, (size_limits, cuts) in enumerate(roundings):
+        values |= {f"size_limit_{number}": size_limits, f"cut_{number}": cuts}
+        is_covered = F.col("size") < F.col(f"size_limit_{number}")
+        cut = F.when(is_covered, F.col(f"cut_{number}")).otherwise(cut)
+    copies = F.floor("rate") + F.coalesce(_rounding_key() < cut, F.lit(False)).cast("int")
+    copies = F.when(F.col("size") > 0, copies).otherwise(0)
+    return corpus.attach(rated, **values).withColumn("copies", copies)
+
+
+def _roundings(rated: DataFrame, corpus: _Corpus, targets: np.ndarray) -> list[_Rounding]:
+    """Round all documents, then again those short enough to bring their source nearer."""
+
+    def lacking(roundings: Sequence[_Rounding]) -> np.ndarray:
+        words = F.sum(F.col("copies") * F.col("size"))
+        [taken] = corpus.aggregate(_with_copies(rated, corpus, roundings), words)
+        return targets - taken
+
+    roundings, size_limits = [], np.full(len(targets), math.inf)
+    while len(roundings) < _MAX_ROUNDINGS and size_limits.any():
+        all_down = _Rounding(size_limits, np.zeros(len(targets), np.int64))
+        cuts = _rounding_cuts(rated, corpus, size_limits, lacking([*roundings, all_down]))
+        roundings.append(_Rounding(size_limits, cuts))
+        missed = np.abs(lacking(roundings))
+        can_improve = (missed > _ROUNDING_TOLERANCE * targets) & (2 * missed < size_limits)
+        size_limits = np.where(can_improve, 2 * missed, 0.0)
+    return roundings
+
+
+def _rounding_cuts(
+    rated: DataFrame, corpus: _Corpus, size_limits: np.ndarray, lacking: np.ndarray
+) -> np.ndarray:
+    """Per source, the key below which rounding up comes closest to adding the ``lacking`` words.
 
     The key is found digit by digit from sums per digit, so no task sorts a source's documents.
     """
-    [certain] = corpus.aggregate(rated, F.sum(F.floor("rate") * F.col("size")))
-    cuts = np.zeros(len(targets), np.int64)
+    cuts = np.zeros(len(lacking), np.int64)
     for shift in reversed(range(0, _KEY_BITS, _DIGIT_BITS)):
         digit = F.greatest(F.shiftright(_rounding_key() - F.col("cut"), shift), F.lit(-1))
         so_far = F.sum("size").over(Window.partitionBy("source").orderBy("digit"))
         overshooting = (
-            corpus.attach(rated, cut=cuts, lacking=targets - certain)
-            .where(_rounding_key().isNotNull())
+            corpus.attach(rated, cut=cuts, lacking=lacking, size_limit=size_limits)
+            .where(_rounding_key().isNotNull() & (F.col("size") < F.col("size_limit")))
             .groupBy("source", "lacking", digit.alias("digit"))
             .agg(F.sum("size").alias("size"))
             .where(F.col("digit") < 2**_DIGIT_BITS)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,16 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, request,
         assert abs(own.taken.sum() - target) <= own["size"].max() / 2
 
 
+def test_short_documents_make_up_for_the_rounding_of_long_ones(spark):
+    sizes = [3_000] * 4 + [30] * 150
+    weights = dict.fromkeys("abcdef", 1)
+    pairs = enumerate(product(weights, sizes))
+    rows = [(n, "word " * size, "en", source) for n, (source, size) in pairs]
+    mixed = mix_sources(corpora.documents(spark, rows), weights, MixSettings(volume=1.5), [])
+    taken = mixed.groupBy("document.source").agg(F.sum(F.col("copies") * F.col("size")))
+    assert dict(taken.collect()) == pytest.approx(dict.fromkeys(weights, 1.5 * sum(sizes)), 0.01)
+
+
 def test_rates_tilt_to_keep_a_trait_that_the_weights_alone_would_shift(spark):
     rng, rows = random.Random(2), []
     for doc_id in range(3000):
