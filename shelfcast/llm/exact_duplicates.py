@@ -32,21 +32,59 @@ INDEX_SCHEMA = (
     "shard int, shard_count int, level_sizes array<bigint>, levels binary, "
     "slot_digests binary, slot_winners binary"
 )
+_PER_SHARD = 200_000
 
 
-def build_index(history: DataFrame, digest: Digest = sha256, per_shard: int = 200_000) -> DataFrame:
+def build_index(
+    history: DataFrame, digest: Digest = sha256, per_shard: int = _PER_SHARD
+) -> DataFrame:
     """Index the distinct texts of ``history``, each under the smallest id that has it.
 
     The result can be written as Parquet and used for any later batch. A task holds one shard of
     about ``per_shard`` digests at a time, however large the history is.
     """
-    winners = store(
-        _digests(identified_texts(history), digest)
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
+    return _index_digests(_digests(identified_texts(history), digest), per_shard)
+
+
+def find_exact_duplicates(
+    docs: DataFrame, history: DataFrame, index: DataFrame | None = None, digest: Digest = sha256
+) -> DataFrame:
+    """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's ``digest``.
+
+    A text that ``history`` has stays there. Of other equal texts, the one with the smallest id
+    stays. ``group_size`` counts the equal texts in ``docs``. Every repeat is compared byte by byte
+    with the text that stays, so a collision of digests removes nothing. ``index`` is that of
+    ``history``, if it has been built before. An id means the same document in both tables.
+
+    A null text is empty, and so equal to other empty ones. Rows without an id are left out, rows
+    that share one count once with their greatest text, and either table may be empty. Texts of any
+    length are compared whole, and other columns are ignored.
+    """
+    if index is None:
+        index = build_index(history, digest)
+    texts = identified_texts(docs)
+    return _group(texts, store(_digests(texts, digest)), index, identified_texts(history))
+
+
+def find_exact_duplicates_within(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
+    """``find_exact_duplicates`` for a corpus that has no separate history.
+
+    The lower half of its id range serves as the history, and every document is looked up. So of
+    equal texts the smallest id stays, whichever half it is in. The texts are read twice: for their
+    digests, and to check the repeats.
+    """
+    texts = identified_texts(docs)
+    digests = store(_digests(texts, digest))
+    first, last = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
+    middle = ((first or 0) + (last or 0)) // 2
+    index = _index_digests(digests.where(F.col("doc_id") <= middle), _PER_SHARD)
+    return _group(texts, digests, index)
+
+
+def _index_digests(digests: DataFrame, per_shard: int) -> DataFrame:
+    winners = store(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     shard_count = max(
-        shuffle_partitions(history.sparkSession), math.ceil(winners.count() / per_shard)
+        shuffle_partitions(digests.sparkSession), math.ceil(winners.count() / per_shard)
     )
 
     def build_shard(rows: pa.Table) -> pa.Table:
@@ -68,24 +106,10 @@ def build_index(history: DataFrame, digest: Digest = sha256, per_shard: int = 20
     return store(shards.applyInArrow(build_shard, INDEX_SCHEMA))
 
 
-def find_exact_duplicates(
-    docs: DataFrame, history: DataFrame, index: DataFrame | None = None, digest: Digest = sha256
+def _group(
+    texts: DataFrame, digests: DataFrame, index: DataFrame, history: DataFrame | None = None
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's ``digest``.
-
-    A text that ``history`` has stays there. Of other equal texts, the one with the smallest id
-    stays. ``group_size`` counts the equal texts in ``docs``. Every repeat is compared byte by byte
-    with the text that stays, so a collision of digests removes nothing. ``index`` is that of
-    ``history``, if it has been built before. An id means the same document in both tables.
-
-    A null text is empty, and so equal to other empty ones. Rows without an id are left out, rows
-    that share one count once with their greatest text, and either table may be empty. Texts of any
-    length are compared whole, and other columns are ignored.
-    """
-    if index is None:
-        index = build_index(history, digest)
-    texts = identified_texts(docs)
-    digests = store(_digests(texts, digest))
+    """Group ``texts`` by their stored digests. Without ``history``, the index points to them."""
     distinct = digests.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("count")
     )
@@ -98,7 +122,7 @@ def find_exact_duplicates(
         )
     )
     members = store(spread_join(digests, groups, ["digest"], counts=groups))
-    collided = store(_unequal_repeats(members, texts, identified_texts(history)))
+    collided = store(_unequal_repeats(members, texts, history))
     if not collided.isEmpty():
         members = _regroup(members, collided)
     return members.select(
@@ -110,17 +134,6 @@ def find_exact_duplicates(
     )
 
 
-def find_exact_duplicates_within(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
-    """``find_exact_duplicates`` for a corpus that has no separate history.
-
-    The lower half of its id range serves as the history, and every document is looked up. So of
-    equal texts the smallest id stays, whichever half it is in.
-    """
-    first, last = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    middle = ((first or 0) + (last or 0)) // 2
-    return find_exact_duplicates(docs, docs.where(F.col("doc_id") <= middle), digest=digest)
-
-
 def _digests(texts: DataFrame, digest: Digest) -> DataFrame:
     return texts.select("doc_id", digest(single_spaced("text")).alias("digest"))
 
@@ -157,23 +170,26 @@ def _look_up(distinct: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _unequal_repeats(members: DataFrame, texts: DataFrame, history: DataFrame) -> DataFrame:
-    """``doc_id`` and normalized ``text`` of the repeats that differ from their winner."""
+def _unequal_repeats(members: DataFrame, texts: DataFrame, history: DataFrame | None) -> DataFrame:
+    """``doc_id`` and normalized ``text`` of the repeats that differ from their winner.
 
-    def normalized(table: DataFrame, wanted: DataFrame) -> DataFrame:
-        return join_by_id(table, wanted).withColumn("text", single_spaced("text"))
+    One pass over ``texts`` fetches both the repeats and the winners that are among them.
+    """
 
-    repeats = members.where(F.col("doc_id") != F.col("keep_id"))
-    counts = store(repeats.groupBy("keep_id", "is_known").count())
-    locator = F.col("keep_id").alias("doc_id")
-    winners = (
-        normalized(history, counts.where("is_known").select(locator))
-        .union(normalized(texts, counts.where(~F.col("is_known")).select(locator)))
-        .toDF("keep_id", "winner_text")
-    )
-    repeat_texts = normalized(texts, repeats.select("doc_id", "keep_id"))
+    def fetch(table: DataFrame, wanted: DataFrame) -> DataFrame:
+        found = join_by_id(table, wanted.select("doc_id", "keep_id"))
+        return found.withColumn("text", single_spaced("text"))
+
+    is_repeat = F.col("doc_id") != F.col("keep_id")
+    is_elsewhere = F.col("is_known") & F.lit(history is not None)
+    fetched = store(fetch(texts, members.where(is_repeat | ((F.col("count") > 1) & ~is_elsewhere))))
+    repeats, winners = fetched.where(is_repeat), fetched.where(~is_repeat)
+    if history is not None:
+        locators = store(members.where(is_repeat & is_elsewhere).select("keep_id").distinct())
+        winners = winners.union(fetch(history, locators.withColumn("doc_id", F.col("keep_id"))))
+    winners = winners.select("keep_id", F.col("text").alias("winner_text"))
     return (
-        spread_join(repeat_texts, winners, ["keep_id"], counts=counts)
+        spread_join(repeats, winners, ["keep_id"])
         .where(F.col("text") != F.col("winner_text"))
         .select("doc_id", "text")
     )

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import frames
 from shelfcast.llm.exact_duplicates import (
     build_index,
     find_exact_duplicates,
@@ -11,6 +12,10 @@ from tests.comparing import assert_as_defined
 from tests.llm.corpora import documents
 
 
+def length_only(text):
+    return F.unhex(F.lpad(F.hex(F.length(text)), 16, "0"))
+
+
 def verdicts(result):
     return sorted(result.select("doc_id", "keep_id", "group_size", "kept").collect())
 
@@ -37,15 +42,20 @@ def test_a_stored_index_serves_a_later_batch(spark, tmp_path):
 
 
 def test_colliding_digests_remove_nothing_that_differs(spark):
-    def length_only(text):
-        return F.unhex(F.lpad(F.hex(F.length(text)), 16, "0"))
-
     docs = documents(spark, enumerate(["ab", "cd", "ab", "cd", "ef", "xyz", "uvw", "uvw"]))
     found = verdicts(find_exact_duplicates_within(docs, digest=length_only))
     assert [row.keep_id for row in found] == [0, 1, 0, 1, 4, 5, 6, 6]
     assert [row.group_size for row in found] == [2, 2, 2, 2, 1, 1, 2, 2]
 
 
+def test_collisions_with_the_history_are_noticed_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ENTRIES", 0)
+    history = documents(spark, [(1, "ab"), (2, "four")])
+    batch = [(1, "ab"), (3, "ab"), (4, "cd"), (5, "five"), (6, "xyz"), (7, "uvw"), (8, "xyz")]
+    found = verdicts(find_exact_duplicates(documents(spark, batch), history, digest=length_only))
+    assert [row.keep_id for row in found] == [1, 1, 4, 5, 6, 7, 6]
+
+
 def test_null_and_repeated_ids(spark):
     docs = documents(spark, [(None, "b"), (1, "a"), (1, "b"), (2, "b"), (2, "b"), (3, "a")])
     expected = [(1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True)]
