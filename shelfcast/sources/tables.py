@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.folders import list_names, read_text, write_text
+from shelfcast.sources.outputs import write_partitioned
 from shelfcast.sources.scratch import small_table
 from shelfcast.sources.versions import PART, WHOLE, Version, VersionedFolder
 
@@ -188,7 +189,7 @@ class KeyedTable(_VersionedTable):
     def _write_whole(self, rows: DataFrame, version: int | None, others: dict[int, str]) -> None:
         with self._folder.commit(WHOLE, version) as target:
             numbered = rows.to(self._schema).withColumn("partition", self._partition)
-            numbered.write.parquet(target.path, partitionBy="partition")
+            write_partitioned(numbered, target.path, ["partition"])
             written = {
                 int(name.removeprefix("partition=")): target.path.rpartition("/")[2]
                 for name in list_names(self._spark, target.path)

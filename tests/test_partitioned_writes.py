@@ -5,8 +5,10 @@ import time
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.sources.outputs import publish_table
+from shelfcast.sources.tables import KeyedTable
 
 SCHEMA = "id bigint, year bigint"
 ROWS_BY_YEAR = {2022: 30_000, 2023: 30_000, 2024: 30_000}
@@ -33,3 +35,10 @@ def test_a_published_table_is_written_as_its_rows_come(spark, tmp_path):
     stored = publish_table(rows, str(tmp_path), partition_by=["year"])
     assert dict(stored.groupBy("year").count().collect()) == ROWS_BY_YEAR
     assert spark.conf.getAll == settings
+
+
+def test_a_keyed_table_is_written_as_its_rows_come(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "year"], partition=F.col("year"))
+    table.replace(rows_that_end_once_a_file_is_open(spark, str(tmp_path)))
+    assert dict(table.read().groupBy("year").count().collect()) == ROWS_BY_YEAR
+    assert table.read(partitions=[2023]).count() == ROWS_BY_YEAR[2023]
