@@ -79,6 +79,7 @@ def test_an_id_on_a_threshold_is_in_the_range_below_it(spark, tmp_path, feature,
         "forest_depth_tuning",
         "holdout_predictions",
         "walk_forward_validation",
+        "model_status",
     ],
 )
 def test_jobs_walk_the_trees_once_per_case(spark, tmp_path, monkeypatch, name):
