@@ -10,9 +10,10 @@ from shelfcast.operators.daily import PRODUCT_DAY, cataloged, dated_lines, resol
 from shelfcast.operators.history import load_history
 from shelfcast.parameters import HOLDOUT_YEAR
 from shelfcast.periods import Period
+from shelfcast.sizing import shuffles_sized_for
 from shelfcast.sources.inputs import Source, read_sales
 from shelfcast.sources.outputs import publish_table
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.scratch import materialize, output_folder
 
 
 def input_check(spark: SparkSession, source: Source, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
@@ -80,7 +81,8 @@ def excluded_lines(spark: SparkSession, source: Source, output_dir: str | None =
         .select(*tables.lines.columns, day.alias("day"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    return publish_table(excluded, f"{output_folder(spark, output_dir)}/quarantine")
+    with shuffles_sized_for(tables.lines):
+        return publish_table(excluded, f"{output_folder(spark, output_dir)}/quarantine")
 
 
 def cancelled_sale_days(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,7 +99,8 @@ def cancelled_sale_days(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where(is_sale(F.col("units_sold")) & ~is_sale(F.col("total_sold")))
     )
-    return cataloged(days, tables.products)
+    with shuffles_sized_for(tables.lines):
+        return materialize(cataloged(days, tables.products))
 
 
 def late_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +121,8 @@ def late_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("late_lines") > 0)
     )
-    return cataloged(days, tables.products)
+    with shuffles_sized_for(tables.lines):
+        return materialize(cataloged(days, tables.products))
 
 
 def product_sale_profile(spark: SparkSession, source: Source) -> DataFrame:

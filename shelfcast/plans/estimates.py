@@ -10,7 +10,9 @@ from shelfcast.operators.daily import cataloged, dated_lines, net_totals
 from shelfcast.operators.history import load_history
 from shelfcast.parameters import HORIZON_DAYS
 from shelfcast.plans.saved_model import saved_model_forecast
+from shelfcast.sizing import shuffles_sized_for
 from shelfcast.sources.inputs import Source, read_sales
+from shelfcast.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -78,11 +80,13 @@ def approx_quantity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many units each product sells on a day when it sells, to size its stock."""
     tables = read_sales(spark, source)
     totals = net_totals(tables.lines, tables.headers).where(is_sale(F.col("total_sold")))
-    return (
+    quantiles = (
         cataloged(totals, tables.products)
         .groupBy("product_id")
         .agg(F.count("*").alias("sale_days"), *_quantiles("total_sold"))
     )
+    with shuffles_sized_for(tables.lines):
+        return materialize(quantiles)
 
 
 def approx_probability_cutoffs(
