@@ -82,6 +82,7 @@ def test_an_id_on_a_threshold_is_in_the_range_below_it(spark, tmp_path, feature,
         "model_status",
         "retrain_and_serve",
         "train_and_evaluate",
+        "retrain_model",
     ],
 )
 def test_jobs_walk_the_trees_once_per_case(spark, tmp_path, monkeypatch, name):
