@@ -60,6 +60,7 @@ def test_a_session_with_smaller_tasks_keeps_them(spark, configure):
     [
         "cancelled_sale_days",
         "approx_active_products",
+        "calendar_days",
     ],
 )
 def test_the_tasks_of_the_join_follow_the_lines(spark, small_shop, join_tasks, name):
