@@ -61,6 +61,7 @@ def test_a_session_with_smaller_tasks_keeps_them(spark, configure):
         "cancelled_sale_days",
         "approx_active_products",
         "calendar_days",
+        "daily_panel",
     ],
 )
 def test_the_tasks_of_the_join_follow_the_lines(spark, small_shop, join_tasks, name):
