@@ -58,10 +58,12 @@ def test_a_session_with_smaller_tasks_keeps_them(spark, configure):
 @pytest.mark.parametrize(
     "name",
     [
+        "daily_sales",
         "cancelled_sale_days",
         "approx_active_products",
         "calendar_days",
         "daily_panel",
+        "daily_sales_in_zone",
     ],
 )
 def test_the_tasks_of_the_join_follow_the_lines(spark, small_shop, join_tasks, name):
