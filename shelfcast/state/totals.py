@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.changes import total_differences, total_increments
 from shelfcast.operators.daily import PRODUCT_DAY, TOTALS_SCHEMA, add_totals, net_totals
 from shelfcast.periods import Period
+from shelfcast.sizing import shuffles_sized_for
 from shelfcast.sources.inputs import read_sales
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import KeyedTable, StoredTable
@@ -84,17 +85,17 @@ class MaintainedTotals:
         self._reports = StoredTable(spark, f"{output_dir}/total_changes", _DIFFERENCES_SCHEMA)
         if not self.table.has_reached(self.journal.base_version):
             totals = net_totals(self._base.lines, self._base.headers)
-            self.table.reset(totals, self.journal.base_version)
+            with shuffles_sized_for(self._base.lines):
+                self.table.reset(totals, self.journal.base_version)
 
     def apply(self, changes: DataFrame) -> None:
         """Record combined change logs, and upsert and delete the totals that they alter."""
         self.journal.record(changes)
         reflected = self.table.version
         if reflected < self.journal.version:
-            increments = total_increments(
-                self._base, self.journal.changes(reflected), self.journal.changes_after(reflected)
-            )
-            self.table.add(increments, self.journal.version)
+            applied, fresh = self.journal.changes(reflected), self.journal.changes_after(reflected)
+            with shuffles_sized_for(self._base.lines, fresh.lines):
+                self.table.add(total_increments(self._base, applied, fresh), self.journal.version)
 
     def report(self) -> DataFrame:
         """Store and return the differences that no earlier report has listed."""
