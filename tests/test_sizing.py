@@ -66,6 +66,7 @@ def test_a_session_with_smaller_tasks_keeps_them(spark, configure):
         "daily_sales_in_zone",
         "daily_sales_refresh",
         "feature_drift",
+        "feature_sale_rates",
     ],
 )
 def test_the_tasks_of_the_join_follow_the_lines(spark, small_shop, join_tasks, name):
