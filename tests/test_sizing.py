@@ -67,6 +67,7 @@ def test_a_session_with_smaller_tasks_keeps_them(spark, configure):
         "daily_sales_refresh",
         "feature_drift",
         "feature_sale_rates",
+        "stream_change_totals",
     ],
 )
 def test_the_tasks_of_the_join_follow_the_lines(spark, small_shop, join_tasks, name):
