@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import recording_delay
 from shelfcast.functions.features import is_sale
 from shelfcast.operators.daily import dated_lines, net_totals, within_range
+from shelfcast.sizing import shuffles_sized_for
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.scratch import output_folder
@@ -71,7 +72,8 @@ def stream_daily_sales(
     totals = TotalsTable(spark, f"{folder}/daily_totals")
 
     def add_lines(lines: DataFrame, number: int) -> None:
-        totals.add(net_totals(lines, within_range(headers, of=lines)), number)
+        with shuffles_sized_for(lines):
+            totals.add(net_totals(lines, within_range(headers, of=lines)), number)
 
     lines = read_stream(spark, data_dir, "sale_details", pace).drop("line_id")
     run_stream(lines, add_lines, folder, pace)
