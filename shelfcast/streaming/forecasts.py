@@ -18,6 +18,7 @@ from shelfcast.operators.ranking import most_probable_first, with_position
 from shelfcast.operators.requests import answers_by_request, parse_requests
 from shelfcast.parameters import WIDEST_REQUEST
 from shelfcast.plans.saved_model import saved_model_lists
+from shelfcast.sizing import shuffles_sized_for
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.scratch import materialize, output_folder
 from shelfcast.sources.tables import AppendTable, StoredTable
@@ -53,7 +54,9 @@ def stream_next_day_scores(
 
     def rescore(lines: DataFrame, number: int) -> None:
         increments = net_totals(lines, within_range(headers, of=lines))
-        totals = materialize(add_totals(recent.read(number - 1), increments))
+        # A micro-batch has a session of its own, and a plan runs in that of its first table.
+        with shuffles_sized_for(lines):
+            totals = materialize(add_totals(increments, recent.read(number - 1)))
         history = SalesHistory.of_totals(totals, products)
         still_needed = history.calendar.tail(LOOK_BACK_DAYS).covers(F.col("day"))
         recent.replace(totals.where(still_needed), number)
