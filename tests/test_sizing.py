@@ -70,6 +70,7 @@ def test_a_session_with_smaller_tasks_keeps_them(spark, configure):
         "stream_change_totals",
         "stream_daily_sales",
         "stream_next_day_scores",
+        "training_sets",
     ],
 )
 def test_the_tasks_of_the_join_follow_the_lines(spark, small_shop, join_tasks, name):
