@@ -10,6 +10,7 @@ from shelfcast.cli import JOBS
 from shelfcast.operators.changes import latest_sales, total_increments
 from shelfcast.operators.daily import net_totals, resolved_lines, sales_since
 from shelfcast.periods import Period
+from shelfcast.sizing import shuffles_sized_for
 from shelfcast.sources.inputs import read_change_logs, read_sales
 from shelfcast.sources.tables import AppendTable
 from tests import shops
@@ -103,6 +104,15 @@ def test_joins_split_a_hot_sale_and_a_hot_product(spark, hot_shop):
     assert final_plan(resolved_lines(tables)).count("Join(skew=true)") == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_sized_join_sorts_no_lines_and_still_splits_a_hot_sale(spark, hot_shop):
+    tables = read_sales(spark, hot_shop)
+    with shuffles_sized_for(tables.lines):
+        plan = final_plan(net_totals(tables.lines, tables.headers))
+    assert "ShuffledHashJoin(skew=true)" in plan
+    assert "Sort" not in plan
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("logs_of", ["hot_shop", "five_day_shop"], ids=["changes", "no changes"])
 def test_a_hot_sale_is_still_split_after_change_logs(spark, request, hot_shop, logs_of):
