@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.cli import JOBS
 from shelfcast.functions.features import FEATURES, LAG_FEATURES
 from shelfcast.models import tree_arrays
 from shelfcast.models.cases import panel_cases
@@ -17,7 +18,7 @@ from shelfcast.operators.history import load_history
 from shelfcast.periods import Period
 from shelfcast.sources.inputs import read_sales
 from tests import shops
-from tests.test_cases import write_wide_shop
+from tests.test_cases import FEW_BINS, write_wide_shop
 
 
 def deep_trees(max_depth: int | None = None) -> TreeArrays:
@@ -77,3 +78,16 @@ def test_the_cases_of_a_day_and_its_lags_come_as_one_run(spark, tmp_path):
     runs = [[row.product_id for row in run] for _, run in groupby(rows, lambda row: row[:-1])]
     assert len(runs) == len({row[1:-1] for row in rows}) < len(rows)
     assert all(run == sorted(run) for run in runs)
+
+
+def test_training_at_start_up_scores_its_holdout_year_in_runs(spark, tmp_path, monkeypatch):
+    scored, score = [], Forest.score
+
+    def noting_rows(forest, rows):
+        scored.extend(rows.select("day", *LAG_FEATURES).collect())
+        return score(forest, rows)
+
+    monkeypatch.setattr(Forest, "score", noting_rows)
+    status = JOBS["model_status"](spark, write_wide_shop(tmp_path), settings=FEW_BINS)
+    assert status.where("is_trained").count() == 2
+    assert len(list(groupby(scored))) == len(set(scored)) < len(scored)
