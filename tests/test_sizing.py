@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from shelfcast import sizing
 from shelfcast.cli import JOBS
+from shelfcast.operators.history import load_history
+from shelfcast.sources.inputs import read_change_logs, read_sales
 from tests import shops
 from tests.comparing import assert_as_defined
 
@@ -80,3 +82,9 @@ def test_the_tasks_of_the_join_follow_the_lines(spark, small_shop, join_tasks, n
         assert [(row.active_7, row.active_30) for row in result.collect()] == [(4, 4)] * 5
     else:
         assert_as_defined(result, name, small_shop)
+
+
+def test_the_tasks_of_merging_changes_follow_the_headers(spark, small_shop, join_tasks):
+    history = load_history(read_sales(spark, small_shop), read_change_logs(spark, small_shop))
+    assert min(join_tasks) >= len(SALES) / 2
+    assert history.totals.count() == len(SALES) - 1
