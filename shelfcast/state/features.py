@@ -42,7 +42,8 @@ class FeatureTable(KeyedTable):
         if self.version is None:
             base_version = totals.journal.base_version
             self._catalog.replace(products, base_version)
-            self.replace(feature_rows(self._history(totals.table, base_version)), base_version)
+            stored = totals.table.read(base_version), self._catalog.read(base_version)
+            self.replace(feature_rows(SalesHistory.of_totals(*stored)), base_version)
         reflected, latest = self.version, totals.table.version
         if reflected == latest:
             change = F.lit(None).cast("string").alias("change")
