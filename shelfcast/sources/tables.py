@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.sizing import as_lookup
 from shelfcast.sources.folders import list_names, read_text, write_text
 from shelfcast.sources.outputs import write_partitioned
 from shelfcast.sources.scratch import small_table
@@ -231,4 +232,4 @@ class KeyedTable(_VersionedTable):
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
-        return rows.join(other_keys, same_key, how)
+        return rows.join(as_lookup(other_keys), same_key, how)
