@@ -6,6 +6,8 @@ import pytest
 
 from shelfcast import sizing
 from shelfcast.cli import JOBS
+from shelfcast.operators.history import load_history
+from shelfcast.sources.inputs import read_sales
 from tests import shops
 from tests.comparing import assert_as_defined
 from tests.test_query_plans import final_plan
@@ -37,3 +39,12 @@ def test_stored_totals_meet_their_changes_unsorted(spark, tmp_path, configure):
     assert "ShuffledHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert_as_defined(totals, "stream_change_totals", shop)
+
+
+def test_sale_days_meet_the_catalog_unsorted(spark, tmp_path, configure):
+    shop = shops.write_shop(tmp_path, shops.tables_of_sales([1, 2, 9], SALES))
+    configure(NO_BROADCASTS)
+    plan = final_plan(load_history(read_sales(spark, shop)).sale_days())
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan
+    assert_as_defined(JOBS["training_sets"](spark, shop), "training_sets", shop)
