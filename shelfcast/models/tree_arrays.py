history_scores: find each row's leaves with fewer lookups

Symptom: Scoring the whole history took 1,259 CPU seconds per input GB, 532 of them in the Python workers.
Evidence: In a profile of the scorer, about two thirds of the time went to fetching nine leaf masks per row and to turning each leaf first into a node and then into its share.
Fix: Features with few thresholds share one small table of masks, and a leaf's share is fetched in one step. Shares are added in the same order, so probabilities keep every bit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1194 -> 1156 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7161 -> 5528 s, shuffle 10.88 -> 10.88 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 5.31 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1565 -> 1047 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,7 +4,9 @@ A forest has thousands of branches, which is more than Spark can compile into on
 module imports nothing else of the package, so that it can travel to executors along with a task.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,15 +61,17 @@ class TreeArrays:
     def leaf_sums(self, rows: np.ndarray, node_values: np.ndarray) -> np.ndarray:
         """Per row of features, the sum of ``node_values`` over the leaves that it reaches."""
 
-        def sums(rows: np.ndarray, find_leaves: Callable, cells: int = _CHUNK_CELLS) -> np.ndarray:
+        def sums(
+            rows: np.ndarray, find_leaves: Callable, values: np.ndarray, cells: int = _CHUNK_CELLS
+        ) -> np.ndarray:
             chunks = np.array_split(rows, len(rows) * len(self.roots) // cells + 1)
-            return np.concatenate([node_values[find_leaves(chunk)].sum(axis=1) for chunk in chunks])
+            return np.concatenate([values[find_leaves(chunk)].sum(axis=1) for chunk in chunks])
 
-        if self._masks:
-            return sums(self._masks.intervals(rows), self._masks.leaves)
+        if masks := self._masks:
+            return sums(masks.intervals(rows), masks.leaves, node_values[masks.leaf_of_bit])
         if len(_run_starts(rows)) * _LEAST_ROWS_PER_RUN < len(rows):
-            return sums(rows, self._walk_runs, _CHUNK_CELLS * _LEAST_ROWS_PER_RUN)
-        return sums(rows, self._walk)
+            return sums(rows, self._walk_runs, node_values, _CHUNK_CELLS * _LEAST_ROWS_PER_RUN)
+        return sums(rows, self._walk, node_values)
 
     def path_credits(self) -> np.ndarray:
         """Per node and feature, how far that feature's tests moved the share on the way there."""
@@ -126,7 +130,8 @@ class _LeafMasks:
 
     A feature's thresholds cut its values into intervals, and each interval has a bit mask of the
     leaves that admit it. ANDing a row's masks leaves one bit per tree. A word holds up to 64
-    leaves, all of one tree.
+    leaves, all of one tree. Features with few intervals form a group, whose masks are ANDed
+    beforehand for every combination of intervals, so that a row needs only one mask per group.
     """
 
     @classmethod
@@ -153,25 +158,37 @@ class _LeafMasks:
             at_most[left, tested] = np.minimum(at_most[forks, tested], threshold)
             above[right, tested] = np.maximum(above[forks, tested], threshold)
 
-        self._cuts, self._tables = cuts, []
+        tables = []
         for feature, feature_cuts in enumerate(cuts):
             ends = np.append(feature_cuts, np.inf)[:, None]
             low, high = above[words.ravel(), feature], at_most[words.ravel(), feature]
             admitted = np.packbits((low < ends) & (ends <= high), axis=1, bitorder="little")
-            self._tables.append(admitted.view("<u8"))
-        self._leaf_of_bit = np.pad(words, ((0, 0), (0, 1)), constant_values=-1).ravel()
+            tables.append(admitted.view("<u8"))
+        self._cuts = cuts
+        self._groups = _groups_within([len(table) for table in tables], _CHUNK_CELLS // len(words))
+        self._tables = [reduce(_paired_masks, [tables[f] for f in group]) for group in self._groups]
+        self.leaf_of_bit = np.pad(words, ((0, 0), (0, 1)), constant_values=-1).ravel()
         self._word_starts = np.arange(len(words)) * (_WORD_BITS + 1)
 
     def intervals(self, rows: np.ndarray) -> np.ndarray:
-        """The rows with each value replaced by the number of its interval."""
-        return np.column_stack([np.searchsorted(*pair) for pair in zip(self._cuts, rows.T)])
+        """Per row and group of features, the number of its combination of intervals."""
+        numbers = np.zeros((len(self._groups), len(rows)), dtype=np.intp)
+        for number, group in zip(numbers, self._groups):
+            for feature in group:
+                number *= len(self._cuts[feature]) + 1
+                number += np.searchsorted(self._cuts[feature], rows[:, feature])
+        return numbers.T
 
     def leaves(self, intervals: np.ndarray) -> np.ndarray:
-        """Each row's leaf in each word, or -1 where its leaf is in another word of the tree."""
+        """Each row's leaf in each word, as its place in ``leaf_of_bit``.
+
+        That place holds node -1 where the leaf is in another word of the tree.
+        """
         masks = self._tables[0].take(intervals[:, 0], axis=0)
         for table, interval in zip(self._tables[1:], intervals.T[1:]):
             masks &= table.take(interval, axis=0)
-        return self._leaf_of_bit.take(self._word_starts + np.bitwise_count(masks - 1))
+        masks -= 1
+        return self._word_starts + np.bitwise_count(masks)
 
 
 def forecast_probabilities(
@@ -204,6 +221,24 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _groups_within(interval_counts: Sequence[int], limit: int) -> list[list[int]]:
+    """Groups of features with at most ``limit`` combinations of intervals, or single features."""
+    groups = []
+    for feature in np.argsort(interval_counts)[::-1]:
+        for group in groups:
+            if math.prod(interval_counts[f] for f in (*group, feature)) <= limit:
+                group.append(feature)
+                break
+        else:
+            groups.append([feature])
+    return groups
+
+
+def _paired_masks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Each mask of ``first`` ANDed with each of ``second`` in turn."""
+    return (first[:, None] & second).reshape(-1, first.shape[1])
+
+
 def _run_starts(rows: np.ndarray) -> np.ndarray:
     """Where the *runs* begin: neighbouring rows that differ only in a rising first feature."""
     goes_on = np.zeros(len(rows), dtype=bool)
