stream_sales_join: read each batch twice instead of four times

Symptom: Matching 8.0 M lines and headers read 43.7 M rows and shuffled 189 MB.
Evidence: The event log shows four full scans of the micro-batch: to store its headers, to find its range of sale ids, to join, and to join again for the lines without a header.
Fix: The id ranges are noted while the headers are written. One left join gives both the matched lines and those that must wait, which the same write sets aside in a folder of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 456 s, shuffle 1.93 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.03 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2434 -> 1291 s, shuffle 11.57 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 19.99 -> 12.60 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 632 -> 358 s, shuffle 1.90 -> 1.04 GB, spill 0.19 -> 0.10 GB, read 3.23 -> 2.00 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 709 -> 709 MB.

@@ -19,9 +19,12 @@ PRODUCT_DAY = ["product_id", "day"]
 TOTALS_SCHEMA = "product_id bigint, day date, line_count bigint, total_sold bigint"
 
 
-def dated_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines that have a header, with its columns and the ``day`` of the sale (null if undated)."""
-    return lines.join(headers.withColumn("day", F.col("sold_at").cast("date")), "sale_id")
+def dated_lines(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Lines that have a header, with its columns and the ``day`` of the sale (null if undated).
+
+    With ``how="left"``, the lines without a header stay too.
+    """
+    return lines.join(headers.withColumn("day", F.col("sold_at").cast("date")), "sale_id", how)
 
 
 def daily_totals(dated: DataFrame) -> DataFrame:

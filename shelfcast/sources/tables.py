@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sizing import as_lookup
-from shelfcast.sources.folders import list_names, read_text, write_text
+from shelfcast.sources.folders import exists, list_names, read_text, write_text
 from shelfcast.sources.outputs import write_partitioned
 from shelfcast.sources.scratch import small_table
 from shelfcast.sources.versions import PART, WHOLE, Version, VersionedFolder
 
+SET_ASIDE = "set_aside"
+
 _MERGED = "merged"
+# Spark passes over a subfolder whose name starts like this, unless it is asked for by name.
+_SPLIT = "_split"
 _PLACES = "_partitions.json"
 
 
@@ -79,6 +83,9 @@ class AppendTable(_VersionedTable):
     Every ``fan_in`` batches are merged into one folder, every ``fan_in`` of those again, and so on.
     The folders to read and the times that a row is rewritten thus grow only with the logarithm of
     the number of batches. A merge writes only the rows that ``keep`` lets through.
+
+    A batch may have the boolean column ``SET_ASIDE``. Rows in which that is true are stored beside
+    the batch and never become part of the table, so that one pass over a plan can give two results.
     """
 
     fan_in = 8
@@ -109,6 +116,28 @@ class AppendTable(_VersionedTable):
         """The rows that later versions than ``version`` appended."""
         return self._scan(self._parts_after(version))
 
+    def set_aside_after(self, version: int) -> DataFrame:
+        """The rows that later versions than ``version`` set aside."""
+        sides = [self._side(path, "true") for path in self._parts_after(version)]
+        return super()._scan([side for side in sides if side])
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> int:
+        if SET_ASIDE not in rows.columns:
+            return super()._write(rows, kind, version)
+        marked = rows.fillna(False, SET_ASIDE)
+        schema = StructType(list(self._schema)).add(SET_ASIDE, "boolean")
+        with self._folder.commit(kind, version) as target:
+            write_partitioned(marked.to(schema), f"{target.path}/{_SPLIT}", [SET_ASIDE])
+        return target.number
+
+    def _scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        return super()._scan([self._side(path, "false") or path for path in paths], schema)
+
+    def _side(self, path: str, set_aside: str) -> str | None:
+        """The folder of one side of a batch, if the batch was split and has such rows."""
+        side = f"{path}/{_SPLIT}/{SET_ASIDE}={set_aside}"
+        return side if exists(self._spark, side) else None
+
     def _tiers(self, version: int | None) -> dict[int, list[str]]:
         """The folders in use, by how often their rows were merged."""
         tiers: dict[int, list[str]] = {}

@@ -1,6 +1,6 @@
 """Streaming jobs that keep the sales themselves current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import recording_delay
@@ -9,8 +9,8 @@ from shelfcast.operators.daily import dated_lines, net_totals, within_range
 from shelfcast.sizing import shuffles_sized_for
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.schemas import SCHEMAS
-from shelfcast.sources.scratch import output_folder
-from shelfcast.sources.tables import AppendTable, KeyedTable
+from shelfcast.sources.scratch import output_folder, small_table
+from shelfcast.sources.tables import SET_ASIDE, AppendTable, KeyedTable
 from shelfcast.state.journal import combine_logs
 from shelfcast.state.totals import MaintainedTotals, TotalsTable
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -38,13 +38,20 @@ def stream_sales_join(
     waiting = AppendTable(spark, f"{folder}/waiting_lines", line_schema, keep=without_header)
 
     def match(batch: DataFrame, number: int) -> None:
-        seen.append(batch.where("is_header"), number)
+        sale_ids = _store_headers(batch, seen, number)
         new_headers = seen.appended_after(number - 1)
         new_lines = batch.where(~F.col("is_header")).drop("is_header", "sold_at")
-        headers = within_range(seen.read(), of=new_lines)
-        released = dated_lines(within_range(waiting.read(number - 1), of=new_headers), new_headers)
-        matched.append(dated_lines(new_lines, headers).unionByName(released), number)
-        waiting.append(new_lines.join(headers, "sale_id", "left_anti"), number)
+        if matched.has_reached(number):
+            # The job stopped after storing this batch's matches, so only the rest can be missing.
+            waiting.append(without_header(new_lines), number)
+            return
+        headers = within_range(seen.read(), of=sale_ids.where(~F.col("is_header")))
+        old_lines = within_range(waiting.read(number - 1), of=sale_ids.where("is_header"))
+        released = dated_lines(old_lines, new_headers)
+        must_wait = headers["sale_id"].isNull()
+        arrived = dated_lines(new_lines, headers, "left").withColumn(SET_ASIDE, must_wait)
+        matched.append(arrived.unionByName(released, allowMissingColumns=True), number)
+        waiting.append(matched.set_aside_after(number - 1), number)
 
     header_stream = read_stream(spark, data_dir, "sale_headers", pace).select(
         "sale_id", "sold_at", F.lit(True).alias("is_header")
@@ -59,6 +66,21 @@ def stream_sales_join(
     return matched.read()
 
 
+def _store_headers(batch: DataFrame, seen: AppendTable, number: int) -> DataFrame:
+    """Append a batch's headers, and return rows with its range of ``sale_id`` per ``is_header``.
+
+    Every use of a micro-batch reads all of its files, so the ranges are noted during the write.
+    """
+    if seen.has_reached(number):
+        return batch
+    is_header, ranges = F.col("is_header"), Observation()
+    ends = [(side, end) for side in (True, False) for end in (F.min, F.max)]
+    measures = [end(F.when(is_header == side, F.col("sale_id"))) for side, end in ends]
+    seen.append(batch.observe(ranges, F.array(*measures).alias("ids")).where(is_header), number)
+    rows = [(side, sale_id) for (side, _), sale_id in zip(ends, ranges.get["ids"])]
+    return small_table(batch.sparkSession, rows, "is_header boolean, sale_id bigint").coalesce(1)
+
+
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
