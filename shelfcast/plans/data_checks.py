@@ -104,25 +104,39 @@ def cancelled_sale_days(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def late_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late-recorded sales change the totals and labels known at the day's end."""
+    """Show how late-recorded sales change the totals and labels known at the day's end.
+
+    The shuffles carry values that repeat from row to row, and so compress well: a header's delay
+    rather than its time of recording, and a total's late part rather than the part on time.
+    """
     tables = read_sales(spark, data_dir)
-    delay = recording_delay(F.col("day"), F.col("recorded_at"))
-    is_late = delay > 0
-    on_time, final = sum_or_zero(F.when(~is_late, F.col("quantity"))), sum_or_zero("quantity")
+    headers = tables.headers.where(F.col("sold_at").isNotNull())
+    delay = recording_delay(F.col("sold_at").cast("date"), F.col("recorded_at"))
+    is_late = F.col("delay") > 0
     days = (
-        dated_lines(tables.lines, tables.headers.where(F.col("sold_at").isNotNull()))
-        .groupBy(PRODUCT_DAY)
+        dated_lines(tables.lines, headers.withColumn("delay", delay))
+        .groupBy("day", "product_id")
         .agg(
-            on_time.alias("total_on_time"),
-            final.alias("total_final"),
-            (is_sale(on_time) != is_sale(final)).alias("label_changed"),
+            sum_or_zero("quantity").alias("total_final"),
+            sum_or_zero(F.when(is_late, F.col("quantity"))).alias("total_late"),
             F.count_if(is_late).alias("late_lines"),
-            F.max(delay).alias("max_delay_days"),
+            F.max("delay").alias("max_delay_days"),
         )
         .where(F.col("late_lines") > 0)
     )
-    with shuffles_sized_for(tables.lines):
-        return materialize(cataloged(days, tables.products))
+    final = F.col("total_final")
+    on_time = final - F.col("total_late")
+    # Partitions are merged by their compressed size, but these rows are no smaller in memory.
+    with shuffles_sized_for(tables.lines, merge_share=2 / 3):
+        changes = cataloged(days, tables.products).select(
+            *PRODUCT_DAY,
+            on_time.alias("total_on_time"),
+            final,
+            (is_sale(on_time) != is_sale(final)).alias("label_changed"),
+            "late_lines",
+            "max_delay_days",
+        )
+        return materialize(changes)
 
 
 def product_sale_profile(spark: SparkSession, source: Source) -> DataFrame:
